@@ -195,16 +195,21 @@ def forest_type_mosaic(inp: Inputs, restrict: DataFrame | None = None) -> DataFr
 # ---------------------------------------------------------------- cluster pixels
 
 
-def cluster_pixels(inp: Inputs, cells: DataFrame | None = None, with_attrs: bool = False) -> DataFrame:
+def cluster_pixels(
+    inp: Inputs, cells: DataFrame | None = None, with_attrs: bool = False, clusters: DataFrame | None = None
+) -> DataFrame:
     """One row per cluster and covered terrain cell, plus one no-data row per empty cluster.
 
     Columns ``cluster_no, col, row, fcid`` (null class as the no-data id) and
     any further columns of ``cells``; with ``with_attrs`` also ``own_group,
-    haz_code``.  Clusters are small, so the cover join is keyed on row and
+    haz_code``.  ``clusters`` (a DataFrame of ``cluster_no``) restricts the
+    clusters.  Clusters are small, so the cover join is keyed on row and
     column block; overlapping clusters each get the shared cells.
     """
     grid = inp.grid
     cl = cluster_table(inp)
+    if clusters is not None:
+        cl = cl.join(clusters.select("cluster_no"), "cluster_no", "left_semi")
     runs = cluster_runs(cl, grid)
     if cells is None:
         cells = distinct_cells(inp.table("terrain_cells")).select("col", "row", "fcid")

@@ -14,6 +14,7 @@ def build_session(
     app: str = "timberline",
     shuffle_partitions: int | None = None,
     driver_memory: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """A session with the settings these jobs rely on.
 
@@ -33,6 +34,8 @@ def build_session(
     )
     if driver_memory:
         b = b.config("spark.driver.memory", driver_memory)
+    if checkpoint_dir:
+        b = b.config(CHECKPOINT_CONF, checkpoint_dir)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
@@ -41,17 +44,20 @@ def build_session(
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    This is ``spark.checkpoint.dir`` of the session.  When it is unset and the
-    session runs in local mode, a fresh private folder is created and
-    registered as the checkpoint folder; on a cluster an unset value is an
-    error, because a machine-local folder is not visible to every executor.
+    This is ``spark.checkpoint.dir`` of the session (or the folder set with
+    ``SparkContext.setCheckpointDir``).  When neither is set and the session
+    runs in local mode, a fresh private folder is created and registered as
+    the checkpoint folder; on a cluster an unset value is an error, because a
+    machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="timberline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
