@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.functions import forest
+from timberline.functions.geometry import polygon_area
 from timberline.functions.names import db_safe_names, short_band_name
-from timberline.operators import raster as rops
 from timberline.operators.spatial import CoverLayer, attach_cover
 from timberline.operators.table import bounded_broadcast
-from timberline.plans import batches, boundaries, clusters, forest_types, pixels, residue, stages
-from timberline.session import work_root
+from timberline.plans import batches, boundaries, clusters, forest_types, pixels, rasters, residue, stages
+from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
 
 CELL_ACRES = 900.0 / forest.SQUARE_METRES_PER_ACRE
@@ -29,14 +29,15 @@ def _inputs(spark: SparkSession, root: str) -> stages.Inputs:
     return stages.Inputs(spark, root)
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return f"{work_root(spark)}/{name}"
+def _out(spark: SparkSession, name: str, root: str) -> str:
+    """Output folder of a job for one dataset, under the session's shared work folder."""
+    return f"{work_root(spark)}/{dataset_key(root)}/{name}"
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str, sort_by=None) -> DataFrame:
-    path = _out(spark, name)
+def _written(spark: SparkSession, df: DataFrame, name: str, root: str, sort_by=None) -> DataFrame:
+    path = _out(spark, name, root)
     sinks.write_table(df, path, sort_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 # ------------------------------------------------------------------ residue
@@ -50,7 +51,7 @@ def residue_rates_clean(spark: SparkSession, root: str) -> DataFrame:
 def residue_rates_validation(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of residue CSV rows with reasons; the clean rows pass on."""
     inp = _inputs(spark, root)
-    return _written(spark, residue.residue_rates_validation(inp.table("residue_rates")), "residue_rates_quarantine")
+    return _written(spark, residue.residue_rates_validation(inp.table("residue_rates")), "residue_rates_quarantine", root)
 
 
 def cluster_pixels(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +70,7 @@ def residue_by_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Mean residue per cluster and treatment with centroid attributes, written sorted by cluster."""
     inp = _inputs(spark, root)
     df = residue.residue_by_treatment(inp)
-    path = _out(spark, "residue_by_treatment")
+    path = _out(spark, "residue_by_treatment", root)
     sinks.write_csv(df, path, ["cluster_no", "treatmentid"])
     return sinks.read_csv(spark, path, df.schema)
 
@@ -77,13 +78,13 @@ def residue_by_treatment(spark: SparkSession, root: str) -> DataFrame:
 def residue_batches_resumable(spark: SparkSession, root: str, batch_size: int = batches.DEFAULT_BATCH_SIZE, start_batch: int = 0) -> DataFrame:
     """Residue means computed and committed batch by batch; a rerun skips committed batches."""
     inp = _inputs(spark, root)
-    return batches.run_batches(inp, _out(spark, "residue_batches"), batch_size, start_batch)
+    return batches.run_batches(inp, _out(spark, "residue_batches", root), batch_size, start_batch)
 
 
 def combine_residue_batches(spark: SparkSession, root: str) -> DataFrame:
     """All committed batches, all-zero rows dropped, sorted by cluster, written as one table."""
     all_batches = residue_batches_resumable(spark, root)
-    return _written(spark, batches.combine_batches(all_batches), "residue_combined", ["cluster_no", "treat_name"])
+    return _written(spark, batches.combine_batches(all_batches), "residue_combined", root, ["cluster_no", "treat_name"])
 
 
 def residue_with_elevation(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,7 @@ def residue_with_elevation(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     combined = combine_residue_batches(spark, root)
     df = residue.residue_with_elevation(inp, combined)
-    return _written(spark, df, "residue_with_elevation", ["cluster_no", "treatmentid"])
+    return _written(spark, df, "residue_with_elevation", root, ["cluster_no", "treatmentid"])
 
 
 def centroid_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -164,10 +165,7 @@ def residue_supply_by_hazard(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_forest_classes(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    cells = stages.distinct_cells(inp.table("terrain_cells")).where(F.col("fcid").isNotNull())
-    counts = cells.groupBy("fcid").agg(F.count(F.lit(1)).alias("cells"))
-    known = inp.table("residue_rates").select(F.col("FCID2018").alias("fcid")).distinct()
-    return counts.join(known, "fcid", "left_anti")
+    return residue.unmatched_forest_classes(inp.table("terrain_cells"), inp.table("residue_rates"))
 
 
 # ------------------------------------------------------------------ pixels
@@ -175,45 +173,52 @@ def unmatched_forest_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def pixel_biomass_table(spark: SparkSession, root: str) -> DataFrame:
     df = pixels.pixel_biomass_table(_inputs(spark, root))
-    return _written(spark, df, "pixel_biomass_table")
+    return _written(spark, df, "pixel_biomass_table", root)
 
 
 def pixel_cluster_attributes(spark: SparkSession, root: str) -> DataFrame:
     df = pixels.pixel_cluster_attributes(_inputs(spark, root))
-    return _written(spark, df, "pixel_cluster_attributes")
+    return _written(spark, df, "pixel_cluster_attributes", root)
 
 
 def regional_pixel_table(spark: SparkSession, root: str) -> DataFrame:
     df = pixels.regional_pixel_table(_inputs(spark, root))
-    return _written(spark, df, "regional_pixel_table", [F.col("cluster_no").desc(), "row", "col"])
+    return _written(spark, df, "regional_pixel_table", root, [F.col("cluster_no").desc(), "row", "col"])
 
 
 def county_pixel_tables(spark: SparkSession, root: str, counties: Sequence[str] | None = None) -> DataFrame:
     """The regional pixel table written as one output per county; returns the rows written."""
     inp = _inputs(spark, root)
     df = pixels.select_counties(pixels.regional_pixel_table(inp), counties)
-    path = _out(spark, "county_pixel_tables")
+    path = _out(spark, "county_pixel_tables", root)
     sinks.write_by_region(df, path, "county_name", [F.col("cluster_no").desc()])
-    out = spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     if counties is not None:
         out = out.where(F.col("county_name").isin(*counties))
     return out.select(*pixels.REGIONAL_COLUMNS)
 
 
 def _default_county(inp: stages.Inputs) -> str:
-    """The county with the lowest fid, the default for single-county jobs."""
-    b = inp.table("boundary_polygons").where(F.col("layer") == "county")
-    return b.orderBy("fid").select("name").first()[0]
+    """The county with the largest polygon area, the default for single-county jobs.
+
+    The county layer is a small, fixed table; its areas are computed by Spark
+    and only the winning name comes back to the driver.
+    """
+    b = stages.projected(inp.table("boundary_polygons").where(F.col("layer") == "county"), inp.grid)
+    areas = b.select("fid", "name", polygon_area(F.col("geom")).alias("area"))
+    best = areas.agg(F.max_by("name", F.struct("area", "fid")).alias("name")).first()
+    return best["name"]
 
 
 def read_county_partition(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
     """One county's rows from the per-county outputs (written first when absent)."""
     inp = _inputs(spark, root)
-    path = _out(spark, "county_pixel_tables")
+    path = _out(spark, "county_pixel_tables", root)
     if not batches._exists(spark, path):
         county_pixel_tables(spark, root)
     county = county if county is not None else _default_county(inp)
-    return sinks.read_region(spark, path, "county_name", county, pixels.REGIONAL_COLUMNS)
+    schema = pixels.regional_pixel_table(inp).select(*pixels.REGIONAL_COLUMNS).schema
+    return sinks.read_region(spark, path, "county_name", county, pixels.REGIONAL_COLUMNS, schema)
 
 
 def single_county_pixel_table(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
@@ -222,12 +227,12 @@ def single_county_pixel_table(spark: SparkSession, root: str, county: str | None
     county = county if county is not None else _default_county(inp)
     df = pixels.select_counties(pixels.regional_pixel_table(inp), [county])
     df = pixels.zero_filled(df, inp.table("biomass_bands")).select(*pixels.REGIONAL_COLUMNS)
-    return _written(spark, df, "single_county_pixel_table", [F.col("cluster_no").desc(), "row", "col"])
+    return _written(spark, df, "single_county_pixel_table", root, [F.col("cluster_no").desc(), "row", "col"])
 
 
 def uncounted_forest_cells(spark: SparkSession, root: str) -> DataFrame:
     df = pixels.uncounted_forest_cells(_inputs(spark, root))
-    return _written(spark, df, "uncounted_forest_cells")
+    return _written(spark, df, "uncounted_forest_cells", root)
 
 
 def _county_biomass(spark: SparkSession, root: str) -> tuple[DataFrame, list[str], list[str]]:
@@ -323,7 +328,7 @@ def lookup_regional_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_type_mosaic(spark: SparkSession, root: str) -> DataFrame:
     df = forest_types.mosaic_with_coords(_inputs(spark, root))
-    return _written(spark, df, "forest_type_mosaic")
+    return _written(spark, df, "forest_type_mosaic", root)
 
 
 def raster_equal_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -355,56 +360,31 @@ def forest_class_share_by_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raster_to_lonlat_points(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    cells = stages.forest_cells(inp.table("terrain_cells")).select("col", "row")
-    return stages.with_centre_lonlat(cells, inp.grid, keep_xy=True).select("col", "row", "x", "y", "lng", "lat")
+    return rasters.lonlat_points(_inputs(spark, root))
 
 
 def overwrite_valid(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    terrain = stages.distinct_cells(inp.table("terrain_cells"))
-    return rops.overwrite_valid(terrain, "elevation_m", inp.table("biomass_bands"), "TotalG7v2_Stem9PlusBiomass_NoMGT_2016")
+    return rasters.overwrite_valid_band(_inputs(spark, root))
 
 
 def warp_to_coarse_grid(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    terrain = stages.distinct_cells(inp.table("terrain_cells")).where(F.col("elevation_m").isNotNull())
-    return rops.warp_nearest(terrain, "elevation_m", inp.grid, inp.coarse_grid())
+    return rasters.warp_to_coarse_grid(_inputs(spark, root))
 
 
-# The clip box of the crop job: longitude -125..-114, latitude 32..42 (WGS84).
-CROP_BOX = (-125.0, 32.0, -114.0, 42.0)
-
-
-def crop_to_extent(spark: SparkSession, root: str, box: tuple[float, float, float, float] = CROP_BOX) -> DataFrame:
-    inp = _inputs(spark, root)
-    grid = inp.grid
-    xmin, ymin, xmax, ymax = rops.projected_box(grid.projection, *box)
-    cells = rops.crop(inp.table("terrain_cells"), grid, xmin, ymin, xmax, ymax)
-    return stages.distinct_cells(cells)
+def crop_to_extent(spark: SparkSession, root: str, box: tuple[float, float, float, float] = rasters.CROP_BOX) -> DataFrame:
+    return rasters.crop_to_extent(_inputs(spark, root), box)
 
 
 def slope_degrees(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    return rops.slope_degrees(stages.distinct_cells(inp.table("terrain_cells")), "elevation_m", inp.grid)
+    return rasters.terrain_slope(_inputs(spark, root))
 
 
 def disaggregate_cells(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    cells = stages.forest_cells(inp.table("terrain_cells")).select("col", "row", "elevation_m")
-    return rops.disaggregate(cells, "elevation_m", 3)
+    return rasters.disaggregate_cells(_inputs(spark, root))
 
 
 def stack_biomass_layers(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
-    terrain = stages.distinct_cells(inp.table("terrain_cells"))
-    biomass = inp.table("biomass_bands")
-    bio = stages.biomass_with_map(biomass)
-    j = terrain.join(bio, ["col", "row"], "full")
-    return j.select(
-        "col", "row", F.col("elevation_m").alias("elevation"), "fcid",
-        F.coalesce(F.col("bands"), stages.null_bands_map(biomass)).alias("bands"), "site_class",
-    )
+    return rasters.stack_biomass_layers(_inputs(spark, root))
 
 
 def exclude_park_land(spark: SparkSession, root: str) -> DataFrame:
@@ -413,63 +393,20 @@ def exclude_park_land(spark: SparkSession, root: str) -> DataFrame:
 
 def terrain_cells_validation(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of failing terrain cells (outside, repeated, conflicting), written."""
-    inp = _inputs(spark, root)
-    grid = inp.grid
-    t = inp.table("terrain_cells")
-    g = t.groupBy("col", "row").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("elevation_m", "fcid")).alias("__variants"),
-    )
-    reasons = F.array_compact(
-        F.array(
-            F.when(~grid.on_grid(F.col("col"), F.col("row")), F.lit("outside")),
-            F.when((F.col("rows") > 1) & (F.col("__variants") == 1), F.lit("repeated")),
-            F.when(F.col("__variants") > 1, F.lit("conflicting")),
-        )
-    )
-    q = g.select("col", "row", "rows", F.explode(reasons).alias("reason")).select("col", "row", "reason", "rows")
-    return _written(spark, q, "terrain_cells_quarantine")
+    q = rasters.terrain_cells_checks(_inputs(spark, root))
+    return _written(spark, q, "terrain_cells_quarantine", root)
 
 
 def biomass_band_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, nulls, zeros and value range of every biomass layer in one scan."""
-    bio = _inputs(spark, root).table("biomass_bands")
-    cols = [c for c in bio.columns if c not in ("col", "row")]
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(F.when(v.isNull(), 1)).alias(f"n{i}"),
-            F.count(F.when(v == 0, 1)).alias(f"z{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-            F.avg(v).alias(f"m{i}"),
-        ]
-    one = bio.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("band"), F.col("__rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
-                F.col(f"z{i}").alias("zeros"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
-                F.col(f"m{i}").alias("mean"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return one.select(F.explode(rows).alias("r")).select("r.*")
+    return rasters.biomass_band_profile(_inputs(spark, root).table("biomass_bands"))
 
 
 def shorten_layer_names(spark: SparkSession, root: str) -> DataFrame:
-    bio = _inputs(spark, root).table("biomass_bands")
-    rows = [(c, short_band_name(c)) for c in bio.columns]
-    return spark.createDataFrame(rows, "raw_name string, short_name string")
+    return rasters.layer_short_names(_inputs(spark, root).table("biomass_bands"))
 
 
 def db_safe_layer_names(spark: SparkSession, root: str) -> DataFrame:
-    bio = _inputs(spark, root).table("biomass_bands")
-    safe = db_safe_names(bio.columns)
-    rows = [(i, c, s) for i, (c, s) in enumerate(zip(bio.columns, safe), start=1)]
-    return spark.createDataFrame(rows, "position int, raw_name string, safe_name string")
+    return rasters.layer_safe_names(_inputs(spark, root).table("biomass_bands"))
 
 
 # ------------------------------------------------------------------ clusters
@@ -494,7 +431,7 @@ def nearest_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_geometry_validation(spark: SparkSession, root: str) -> DataFrame:
     q = clusters.geometry_checks(_inputs(spark, root).table("harvest_clusters"))
-    return _written(spark, q, "cluster_quarantine")
+    return _written(spark, q, "cluster_quarantine", root)
 
 
 def cluster_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -549,4 +486,4 @@ def save_projected_polygons(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     df = boundaries.projected_boundaries(inp)
     df = df.withColumn("geom", F.col("geom").alias("geom", metadata={"crs": inp.grid.crs}))
-    return _written(spark, df, "projected_boundaries")
+    return _written(spark, df, "projected_boundaries", root)

@@ -72,7 +72,7 @@ def cover_intervals(polys: DataFrame, grid: Grid, id_cols: Sequence[str], geom:
     return runs.where(F.col("col_lo") <= F.col("col_hi"))
 
 
-def _blocked(runs: DataFrame, block: int) -> DataFrame:
+def blocked_runs(runs: DataFrame, block: int) -> DataFrame:
     """Split runs into the column blocks they touch, the equi-join key with cells."""
     return runs.withColumn(
         "__blk",
@@ -91,7 +91,7 @@ def covered_cells(
     no single key carries a whole polygon.
     """
     c = cells.withColumn("__blk", F.floor(F.col("col") / block).cast("int"))
-    r = _blocked(runs, block).select(
+    r = blocked_runs(runs, block).select(
         F.col("row").alias("__rrow"), F.col("__blk").alias("__rblk"), "col_lo", "col_hi", *id_cols
     )
     cond = (c["row"] == r["__rrow"]) & (c["__blk"] == r["__rblk"]) & c["col"].between(r["col_lo"], r["col_hi"])
@@ -155,7 +155,7 @@ def attach_cover(cells: DataFrame, layers: Sequence[CoverLayer], block: int = DE
     cell_cols = [c for c in cells.columns if c not in ("col", "row")]
     c = cells.select("col", "row", F.struct(*cell_cols).alias("__cell") if cell_cols else F.lit(None).alias("__cell"))
     c = c.withColumn("__blk", F.floor(F.col("col") / block).cast("int"))
-    r = _blocked(runs, block).select(
+    r = blocked_runs(runs, block).select(
         F.col("row").alias("__rrow"), F.col("__blk").alias("__rblk"), "col_lo", "col_hi", "__layer", "__order", "__payload"
     )
     cond = (c["row"] == r["__rrow"]) & (c["__blk"] == r["__rblk"]) & c["col"].between(r["col_lo"], r["col_hi"])

@@ -9,7 +9,14 @@ from timberline.functions import forest
 from timberline.functions.geometry import polygon_area
 from timberline.operators.nearest import nearest_neighbour
 from timberline.operators.raster import slope_degrees
-from timberline.operators.spatial import CoverLayer, attach_cover, covered_cells, points_in_polygons, rasterize
+from timberline.operators.spatial import (
+    DEFAULT_BLOCK,
+    CoverLayer,
+    attach_cover,
+    blocked_runs,
+    covered_cells,
+    points_in_polygons,
+)
 from timberline.operators.table import dense_ids
 from timberline.plans.stages import (
     Inputs,
@@ -94,18 +101,30 @@ def geometry_checks(clusters: DataFrame) -> DataFrame:
     return flagged.select("cluster_no", F.explode("__r").alias("reason")).distinct()
 
 
-def overlap_pairs(inp: Inputs) -> DataFrame:
+def overlap_pairs(inp: Inputs, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs of clusters sharing covered grid-cell centres, with the shared count.
 
-    Clusters are rasterized over the whole grid and self-joined on the cell
-    key: only clusters covering the same cell meet, so the pairs produced are
-    exactly the overlaps.
+    Works on cover runs, not cells: runs are cut at column-block borders and
+    joined on ``(row, block)``; two runs that intersect contribute the length
+    of their intersection.  Runs of one cluster in one row never overlap, so
+    the sum is the exact number of shared cell centres, and no cell is ever
+    materialised.
     """
-    cells = rasterize(cluster_runs(cluster_table(inp), inp.grid).select("cluster_no", "row", "col_lo", "col_hi"), ["cluster_no"])
-    a = cells.select(F.col("cluster_no").alias("cluster_a"), "col", "row")
-    b = cells.select(F.col("cluster_no").alias("cluster_b"), "col", "row")
-    j = a.join(b, ["col", "row"]).where(F.col("cluster_a") < F.col("cluster_b"))
-    return j.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("shared_cells"))
+    runs = cluster_runs(cluster_table(inp), inp.grid).select("cluster_no", "row", "col_lo", "col_hi")
+    cut = blocked_runs(runs, block).select(
+        "cluster_no",
+        "row",
+        "__blk",
+        F.greatest("col_lo", F.col("__blk") * block).alias("lo"),
+        F.least("col_hi", F.col("__blk") * block + (block - 1)).alias("hi"),
+    )
+    a = cut.select(F.col("cluster_no").alias("cluster_a"), "row", "__blk", F.col("lo").alias("alo"), F.col("hi").alias("ahi"))
+    b = cut.select(F.col("cluster_no").alias("cluster_b"), "row", "__blk", F.col("lo").alias("blo"), F.col("hi").alias("bhi"))
+    j = a.join(b, ["row", "__blk"]).where(
+        (F.col("cluster_a") < F.col("cluster_b")) & (F.col("alo") <= F.col("bhi")) & (F.col("blo") <= F.col("ahi"))
+    )
+    shared = F.least("ahi", "bhi") - F.greatest("alo", "blo") + 1
+    return j.groupBy("cluster_a", "cluster_b").agg(F.sum(shared).cast("long").alias("shared_cells"))
 
 
 def elevation_stats(inp: Inputs) -> DataFrame:
@@ -232,3 +251,9 @@ def covered_pairs(inp: Inputs) -> DataFrame:
     cells = distinct_cells(inp.table("terrain_cells")).select("col", "row")
     return covered_cells(cells, cluster_runs(cluster_table(inp), inp.grid), ["cluster_no"])
 
+
+
+DENSE_CLUSTER_IDS_SQL = """
+SELECT cluster_no, CAST(row_number() OVER (ORDER BY cluster_no) AS BIGINT) AS id
+FROM (SELECT DISTINCT cluster_no FROM harvest_clusters)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions import forest
+from timberline.functions.projection_sql import albers_inverse_sql
 from timberline.plans.stages import Inputs, forest_cells, forest_type_mosaic, labels_table, with_centre_lonlat
 
 
@@ -109,3 +110,92 @@ def mosaic_overlap_report(inp: Inputs) -> DataFrame:
     return exploded.groupBy("p.map_a", "p.map_b").agg(
         F.count(F.lit(1)).alias("shared_cells"), F.sum(F.col("p.differ").cast("long")).alias("differing")
     )
+
+
+# Reference SQL of the jobs above, over the input tables registered by name.
+
+CLASSIFY_FOREST_SQL = """
+SELECT map_name, value, regional_d,
+  CASE WHEN regional_d IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW') THEN 'pine'
+       WHEN regional_d IN ('MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF') THEN 'mixed_conifer'
+       ELSE 'other' END AS forest_class
+FROM forest_code_labels
+"""
+
+FOREST_TYPE_MASKS_SQL = """
+SELECT map_name, value, regional_d, 'pine' AS forest_type FROM forest_code_labels
+WHERE regional_d IS NULL OR regional_d IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW')
+UNION ALL
+SELECT map_name, value, regional_d, 'mixed_conifer' AS forest_type FROM forest_code_labels
+WHERE regional_d IS NULL OR regional_d IN ('MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF')
+UNION ALL
+SELECT map_name, value, regional_d, 'other' AS forest_type FROM forest_code_labels
+WHERE regional_d NOT IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW',
+                         'MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF')
+"""
+
+LOOKUP_REGIONAL_LABELS_SQL = """
+SELECT c.map_name, c.col, c.row, c.code,
+  CASE WHEN c.code IS NULL THEN 'other' ELSE l.regional_d END AS label
+FROM regional_forest_cells AS c
+LEFT JOIN forest_code_labels AS l ON l.map_name = c.map_name AND l.value = c.code
+"""
+
+RASTER_EQUAL_COVERAGE_SQL = """
+WITH forest AS (SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL),
+covered AS (SELECT DISTINCT col, row FROM regional_forest_cells WHERE code IS NOT NULL)
+SELECT f.col, f.row, CAST(CASE WHEN c.col IS NULL THEN 1 ELSE 0 END AS INTEGER) AS uncovered
+FROM forest AS f LEFT JOIN covered AS c ON c.col = f.col AND c.row = f.row
+"""
+
+MOSAIC_OVERLAP_REPORT_SQL = """
+WITH forest AS (SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL),
+lab AS (
+  SELECT r.map_name, r.col, r.row, l.regional_d AS label
+  FROM regional_forest_cells AS r
+  JOIN forest AS f ON f.col = r.col AND f.row = r.row
+  LEFT JOIN forest_code_labels AS l ON l.map_name = r.map_name AND l.value = r.code
+  WHERE r.code IS NOT NULL
+),
+pairs AS (SELECT * FROM (VALUES ('north', 'south'), ('north', 'north_interior'), ('south', 'north_interior')) AS p(a, b))
+SELECT p.a AS map_a, p.b AS map_b, COUNT(*) AS shared_cells,
+       SUM(CASE WHEN x.label IS NOT DISTINCT FROM y.label THEN 0 ELSE 1 END) AS differing
+FROM pairs AS p
+JOIN lab AS x ON x.map_name = p.a
+JOIN lab AS y ON y.map_name = p.b AND y.col = x.col AND y.row = x.row
+GROUP BY p.a, p.b
+"""
+
+# the mosaic label per forest cell, before coordinates
+MOSAIC_LABELS_SQL = """
+WITH forest AS (SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL),
+first_map AS (
+  SELECT col, row, map_name, code FROM (
+    SELECT col, row, map_name, code,
+      row_number() OVER (PARTITION BY col, row ORDER BY
+        CASE map_name WHEN 'north' THEN 1 WHEN 'south' THEN 2 WHEN 'north_interior' THEN 3 ELSE 4 END) AS k
+    FROM regional_forest_cells WHERE code IS NOT NULL
+  ) WHERE k = 1
+)
+SELECT f.col, f.row,
+  CASE WHEN m.col IS NULL THEN 'other' ELSE l.regional_d END AS REGIONAL_D
+FROM forest AS f
+LEFT JOIN first_map AS m ON m.col = f.col AND m.row = f.row
+LEFT JOIN forest_code_labels AS l ON l.map_name = m.map_name AND l.value = m.code
+WHERE m.col IS NULL OR l.regional_d IS NOT NULL
+"""
+
+FOREST_TYPE_MOSAIC_SQL = (
+    "SELECT col, row, lng AS xi, lat AS yi, REGIONAL_D FROM ("
+    + albers_inverse_sql(
+        f"""
+        SELECT m.col, m.row, m.REGIONAL_D, g.x0 + (m.col + 0.5) * g.dx AS x, g.y0 - (m.row + 0.5) * g.dy AS y
+        FROM ({MOSAIC_LABELS_SQL}) AS m
+        CROSS JOIN (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m') AS g
+        """,
+        "x",
+        "y",
+        "col, row, REGIONAL_D",
+    )
+    + ")"
+)

@@ -146,3 +146,65 @@ def residue_with_elevation(inp: Inputs, combined: DataFrame) -> DataFrame:
     """Combined batch means enriched with centroid attributes and elevation."""
     df = with_centroid_attributes(inp, combined)
     return finish_residue(df).select(*RESIDUE_TABLE_COLUMNS, "Elevation_m")
+
+
+def unmatched_forest_classes(terrain: DataFrame, rates: DataFrame) -> DataFrame:
+    """Class ids of the raster that the residue table lacks, with their distinct-cell counts."""
+    cells = terrain.select("col", "row", "fcid").dropDuplicates(["col", "row"]).where(F.col("fcid").isNotNull())
+    counts = cells.groupBy("fcid").agg(F.count(F.lit(1)).alias("cells"))
+    known = rates.select(F.col("FCID2018").alias("fcid")).distinct()
+    return counts.join(known, "fcid", "left_anti")
+
+
+# Reference SQL of the jobs above, over the input tables registered by name.
+
+_TREATMENT_VALUES = ", ".join(f"('{t}')" for t in forest.TREATMENTS)
+_TREATMENT_LIST = ", ".join(f"'{t}'" for t in forest.TREATMENTS)
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def _parsed(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_full_match({t}, '{_DECIMAL}') THEN TRY_CAST({t} AS DOUBLE) END AS {c}"
+
+
+RESIDUE_RATES_CLEAN_SQL = f"""
+SELECT DISTINCT CAST(FCID2018 AS INTEGER) AS FCID2018, {", ".join(_parsed(m) for m in MEASURES)}, treat_name
+FROM residue_rates
+UNION ALL
+SELECT CAST({forest.NODATA_CLASS} AS INTEGER), {", ".join("0.0" for _ in MEASURES)}, t
+FROM (VALUES {_TREATMENT_VALUES}) AS v(t)
+"""
+
+RESIDUE_RATES_VALIDATION_SQL = f"""
+WITH t AS (
+  SELECT row_name, FCID2018, treat_name,
+    list_transform([{", ".join(MEASURES)}], lambda m: {_TRIM.format(c="m")}) AS ms
+  FROM residue_rates
+),
+r AS (
+  SELECT row_name,
+    len(list_filter(ms, lambda m: m IS NOT NULL AND m NOT IN ('', 'NA') AND NOT regexp_full_match(m, '{_DECIMAL}'))) > 0
+      AS bad,
+    len(list_filter(ms, lambda m: m IS NULL OR m IN ('', 'NA'))) > 0 AS missing,
+    treat_name IS NULL OR treat_name NOT IN ({_TREATMENT_LIST}) AS unknown,
+    EXISTS (
+      SELECT 1 FROM residue_rates AS o
+      WHERE o.FCID2018 = t.FCID2018 AND o.treat_name = t.treat_name
+        AND TRY_CAST(o.row_name AS BIGINT) < TRY_CAST(t.row_name AS BIGINT)
+    ) AS repeated
+  FROM t
+)
+SELECT row_name, 'bad_number' AS reason FROM r WHERE bad
+UNION ALL SELECT row_name, 'missing' AS reason FROM r WHERE missing
+UNION ALL SELECT row_name, 'unknown_treatment' AS reason FROM r WHERE unknown
+UNION ALL SELECT row_name, 'repeated' AS reason FROM r WHERE repeated
+"""
+
+UNMATCHED_FOREST_CLASSES_SQL = """
+SELECT fcid, COUNT(*) AS cells
+FROM (SELECT DISTINCT col, row, fcid FROM terrain_cells WHERE fcid IS NOT NULL) AS c
+WHERE NOT EXISTS (SELECT 1 FROM residue_rates AS r WHERE r.FCID2018 = c.fcid)
+GROUP BY fcid
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,17 @@ def work_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="timberline-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def dataset_key(root: str) -> str:
+    """A short stable folder name for one input dataset.
+
+    Outputs of jobs (and the manifest of resumable runs) live under it, so two
+    datasets processed with the same work folder never see each other's
+    committed batches or tables.
+    """
+    norm = root.rstrip("/")
+    tail = norm.rsplit("/", 1)[-1] or "root"
+    digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
+    safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in tail)
+    return f"{safe}-{digest}"

@@ -48,9 +48,16 @@ def write_by_region(df: DataFrame, path: str, key: str, sort_by: Sequence | None
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
-def read_region(spark: SparkSession, path: str, key: str, value: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of one region from a :func:`write_by_region` table (partition pruning applies)."""
-    df = spark.read.parquet(path).where(F.col(key) == value)
+def read_region(
+    spark: SparkSession, path: str, key: str, value: str, columns: Sequence[str], schema=None
+) -> DataFrame:
+    """Rows of one region from a :func:`write_by_region` table (partition pruning applies).
+
+    With ``schema`` the partition column keeps its declared type instead of
+    one inferred from folder names.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(path).where(F.col(key) == value)
     return df.select(*columns)
 
 
