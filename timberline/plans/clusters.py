@@ -26,7 +26,7 @@ from timberline.plans.stages import (
     centroid_cells,
     cluster_centroids,
     cluster_pixels,
-    cluster_runs,
+    all_cluster_runs,
     cluster_table,
     distinct_cells,
     forest_type_mosaic,
@@ -110,7 +110,7 @@ def overlap_pairs(inp: Inputs, block: int = DEFAULT_BLOCK) -> DataFrame:
     the sum is the exact number of shared cell centres, and no cell is ever
     materialised.
     """
-    runs = cluster_runs(cluster_table(inp), inp.grid).select("cluster_no", "row", "col_lo", "col_hi")
+    runs = all_cluster_runs(inp).select("cluster_no", "row", "col_lo", "col_hi")
     cut = blocked_runs(runs, block).select(
         "cluster_no",
         "row",
@@ -249,7 +249,7 @@ def centroid_lookup(inp: Inputs) -> DataFrame:
 def covered_pairs(inp: Inputs) -> DataFrame:
     """``cluster_no, col, row`` for every cluster and covered terrain cell (no placeholder rows)."""
     cells = distinct_cells(inp.table("terrain_cells")).select("col", "row")
-    return covered_cells(cells, cluster_runs(cluster_table(inp), inp.grid), ["cluster_no"])
+    return covered_cells(cells, all_cluster_runs(inp), ["cluster_no"])
 
 
 

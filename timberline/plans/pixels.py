@@ -20,7 +20,7 @@ from timberline.plans.stages import (
     band_columns,
     biomass_with_map,
     boundary_runs,
-    cluster_runs,
+    all_cluster_runs,
     cluster_table,
     forest_cells,
     forest_type_mosaic,
@@ -53,7 +53,7 @@ def county_forest_cells(inp: Inputs, with_cluster: bool = False) -> DataFrame:
         layers.append(
             CoverLayer(
                 "cluster",
-                cluster_runs(cluster_table(inp), inp.grid),
+                all_cluster_runs(inp),
                 "cluster_no",
                 {"cluster_no": "cluster_no", "land_use": "own_group", "haz_class": "haz_code"},
             )

@@ -9,6 +9,7 @@ before any containment test.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from timberline.functions.names import short_band_name
 from timberline.operators.grid import Grid, load_grid
 from timberline.operators.spatial import CoverLayer, attach_cover, cover_intervals, covered_cells
 from timberline.operators.table import bands_map, bounded_broadcast
+from timberline.session import work_root
 from timberline.sources.tables import read_table
 
 CELL_GRID = "fl_ele_30m"
@@ -46,6 +48,21 @@ class Inputs:
     def coarse_grid(self) -> Grid:
         return load_grid(self.table("raster_grids"), COARSE_GRID)
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table that several branches of one job read, computed once.
+
+        The rows are checkpointed to the session's shared work folder
+        (``spark.checkpoint.dir``): later branches read them instead of
+        re-running the plan, the lineage is cut, and the rows survive the loss
+        of the executors that computed them.  Only small derived tables
+        (per polygon, per cluster) go through here, never cell tables.
+        """
+        memo = self.__dict__.setdefault("_shared", {})
+        if name not in memo:
+            work_root(self.spark)
+            memo[name] = build().checkpoint()
+        return memo[name]
+
 
 # ---------------------------------------------------------------- cells
 
@@ -98,20 +115,35 @@ def areas(polys_proj: DataFrame, id_cols: list[str]) -> DataFrame:
 
 
 def cluster_table(inp: Inputs) -> DataFrame:
-    """Distinct clusters with geometry projected to the grid CRS."""
-    return projected(distinct_clusters(inp.table("harvest_clusters")), inp.grid)
+    """Distinct clusters with geometry projected to the grid CRS (computed once per job)."""
+    return inp.shared("clusters", lambda: projected(distinct_clusters(inp.table("harvest_clusters")), inp.grid))
 
 
 def cluster_runs(clusters_proj: DataFrame, grid: Grid) -> DataFrame:
     return cover_intervals(clusters_proj, grid, ["cluster_no", "own_group", "haz_code"])
 
 
+def all_boundary_runs(inp: Inputs) -> DataFrame:
+    """Cover runs of every boundary polygon: ``fid, layer, name, code, row, col_lo, col_hi``.
+
+    Built once per job; every layer is a filter of these rows, so a job that
+    needs several layers scans, projects and pairs crossings of the boundary
+    table once.
+    """
+
+    def build() -> DataFrame:
+        b = inp.table("boundary_polygons").select("fid", "layer", "name", "code", "geom")
+        return cover_intervals(projected(b, inp.grid), inp.grid, ["fid", "layer", "name", "code"])
+
+    return inp.shared("boundary_runs", build)
+
+
 def boundary_runs(inp: Inputs, layer: str, where=None) -> DataFrame:
     """Cover runs of one layer of ``boundary_polygons`` (``fid, name, code``)."""
-    b = inp.table("boundary_polygons").where(F.col("layer") == layer)
+    r = all_boundary_runs(inp).where(F.col("layer") == layer)
     if where is not None:
-        b = b.where(where)
-    return cover_intervals(projected(b, inp.grid), inp.grid, ["fid", "name", "code"])
+        r = r.where(where)
+    return r.drop("layer")
 
 
 def county_layer(inp: Inputs) -> CoverLayer:
@@ -210,7 +242,9 @@ def cluster_pixels(
     cl = cluster_table(inp)
     if clusters is not None:
         cl = cl.join(clusters.select("cluster_no"), "cluster_no", "left_semi")
-    runs = cluster_runs(cl, grid)
+        runs = cluster_runs(cl, grid)
+    else:
+        runs = all_cluster_runs(inp)
     if cells is None:
         cells = distinct_cells(inp.table("terrain_cells")).select("col", "row", "fcid")
     ids = ["cluster_no", "own_group", "haz_code"]
@@ -227,8 +261,15 @@ def cluster_pixels(
 
 
 def cluster_centroids(inp: Inputs) -> DataFrame:
-    """``cluster_no, own_group, haz_code, x, y, lng, lat`` per distinct cluster."""
-    return centroids(cluster_table(inp), inp.grid, ["cluster_no", "own_group", "haz_code"])
+    """``cluster_no, own_group, haz_code, x, y, lng, lat`` per distinct cluster (computed once per job)."""
+    return inp.shared(
+        "centroids", lambda: centroids(cluster_table(inp), inp.grid, ["cluster_no", "own_group", "haz_code"])
+    )
+
+
+def all_cluster_runs(inp: Inputs) -> DataFrame:
+    """Cover runs of every distinct cluster (computed once per job)."""
+    return inp.shared("cluster_runs", lambda: cluster_runs(cluster_table(inp), inp.grid))
 
 
 def centroid_cells(cents: DataFrame, grid: Grid) -> DataFrame:
