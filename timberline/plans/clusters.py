@@ -20,7 +20,7 @@ from timberline.operators.spatial import (
 from timberline.operators.table import dense_ids
 from timberline.plans.stages import (
     Inputs,
-    biomass_with_map,
+    bands_of,
     boundary_runs,
     centroid_attributes,
     centroid_cells,
@@ -30,7 +30,6 @@ from timberline.plans.stages import (
     cluster_table,
     distinct_cells,
     forest_type_mosaic,
-    null_bands_map,
     projected,
 )
 
@@ -169,14 +168,18 @@ def ownership_mix(inp: Inputs) -> DataFrame:
 
 
 def centroid_biomass(inp: Inputs) -> DataFrame:
-    """The 60 layers (as a map) and site class at each cluster centroid's cell."""
+    """The 60 layers (as a map) and site class at each cluster centroid's cell.
+
+    The biomass table is first cut to the centroid cells with a semi join
+    (the small side is broadcast when AQE measures it small), so the large
+    table is never shuffled whole for a lookup of one cell per cluster.
+    """
     cells = centroid_cells(cluster_centroids(inp), inp.grid).select("cluster_no", "col", "row")
     biomass = inp.table("biomass_bands")
-    bio = biomass_with_map(biomass).join(cells.select("col", "row").where(F.col("col").isNotNull()).distinct(), ["col", "row"], "left_semi")
+    keys = cells.select("col", "row").where(F.col("col").isNotNull()).distinct()
+    bio = biomass.join(keys, ["col", "row"], "left_semi")
     j = cells.join(bio, ["col", "row"], "left")
-    return j.select(
-        "cluster_no", F.coalesce(F.col("bands"), null_bands_map(biomass)).alias("bands"), "site_class"
-    )
+    return j.select("cluster_no", bands_of(biomass).alias("bands"), F.col("Fl_sit").alias("site_class"))
 
 
 def forest_types_at_centroids(inp: Inputs) -> DataFrame:

@@ -18,7 +18,7 @@ from timberline.operators.spatial import CoverLayer, attach_cover
 from timberline.plans.stages import (
     Inputs,
     band_columns,
-    biomass_with_map,
+    bands_of,
     boundary_runs,
     all_cluster_runs,
     cluster_table,
@@ -66,9 +66,8 @@ def pixel_biomass_table(inp: Inputs) -> DataFrame:
     """Elevation, county, the 60 biomass layers as a map and site class per forest pixel in a county."""
     base = county_forest_cells(inp)
     biomass = inp.table("biomass_bands")
-    bio = biomass_with_map(biomass)
-    out = base.join(bio, ["col", "row"], "left").withColumn(
-        "bands", F.coalesce(F.col("bands"), null_bands_map(biomass))
+    out = base.join(biomass, ["col", "row"], "left").select(
+        *base.columns, bands_of(biomass).alias("bands"), F.col("Fl_sit").alias("site_class")
     )
     return with_centre_lonlat(out, inp.grid).select(*PIXEL_BIOMASS_COLUMNS)
 
@@ -85,21 +84,20 @@ def regional_pixel_table(inp: Inputs) -> DataFrame:
 
     The three per-pixel inputs describe the same cells, so they are joined on
     the cell key; their rounded centre coordinates are distinct per cell, which
-    makes this the same match as a join on rounded longitude/latitude.
+    makes this the same match as a join on rounded longitude/latitude.  A
+    clustered pixel always lies in the biomass pixel table, whose nulls are
+    zeros here: a cell without a biomass row gets all 60 layers and the site
+    class as 0.
     """
     base = county_forest_cells(inp, with_cluster=True).dropna(
         subset=["elevation", "county_name", "cluster_no", "land_use", "haz_class"]
     )
     biomass = inp.table("biomass_bands")
-    bio = biomass_with_map(biomass, fill=0.0).withColumn("site_class", F.coalesce("site_class", F.lit(0)))
     mosaic = forest_type_mosaic(inp).withColumnRenamed("REGIONAL_D", "reg_d")
-    # a forest pixel in a county always has a biomass-table row; cells without
-    # a biomass row get all 60 layers as 0 and site class 0
-    out = base.join(bio, ["col", "row"], "left").withColumns(
-        {
-            "bands": F.coalesce(F.col("bands"), null_bands_map(biomass, 0.0)),
-            "site_class": F.coalesce(F.col("site_class"), F.lit(0)),
-        }
+    out = base.join(biomass, ["col", "row"], "left").select(
+        *base.columns,
+        bands_of(biomass, fill=0.0).alias("bands"),
+        F.coalesce(F.col("Fl_sit"), F.lit(0)).alias("site_class"),
     )
     out = out.join(mosaic, ["col", "row"], "left").withColumn("year", F.lit(YEAR))
     return with_centre_lonlat(out, inp.grid).select(*REGIONAL_COLUMNS)

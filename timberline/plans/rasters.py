@@ -16,10 +16,9 @@ from timberline.functions.projection_sql import albers_inverse_sql
 from timberline.operators import raster as rops
 from timberline.plans.stages import (
     Inputs,
-    biomass_with_map,
+    bands_of,
     distinct_cells,
     forest_cells,
-    null_bands_map,
     with_centre_lonlat,
 )
 
@@ -143,15 +142,14 @@ def stack_biomass_layers(inp: Inputs) -> DataFrame:
     """Elevation, forest class, the 60 layers (as a map under short names) and site class per cell."""
     terrain = distinct_cells(inp.table("terrain_cells"))
     biomass = inp.table("biomass_bands")
-    bio = biomass_with_map(biomass)
-    j = terrain.join(bio, ["col", "row"], "full")
+    j = terrain.join(biomass, ["col", "row"], "full")
     return j.select(
         "col",
         "row",
         F.col("elevation_m").alias("elevation"),
         "fcid",
-        F.coalesce(F.col("bands"), null_bands_map(biomass)).alias("bands"),
-        "site_class",
+        bands_of(biomass).alias("bands"),
+        F.col("Fl_sit").alias("site_class"),
     )
 
 

@@ -48,6 +48,13 @@ class Inputs:
     def coarse_grid(self) -> Grid:
         return load_grid(self.table("raster_grids"), COARSE_GRID)
 
+    def reused(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """One DataFrame object per derived plan, so identical branches share their exchanges."""
+        memo = self.__dict__.setdefault("_reused", {})
+        if name not in memo:
+            memo[name] = build()
+        return memo[name]
+
     def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A derived table that several branches of one job read, computed once.
 
@@ -126,16 +133,16 @@ def cluster_runs(clusters_proj: DataFrame, grid: Grid) -> DataFrame:
 def all_boundary_runs(inp: Inputs) -> DataFrame:
     """Cover runs of every boundary polygon: ``fid, layer, name, code, row, col_lo, col_hi``.
 
-    Built once per job; every layer is a filter of these rows, so a job that
-    needs several layers scans, projects and pairs crossings of the boundary
-    table once.
+    Every layer is a filter of this one plan, so a job that needs several
+    layers shares one exchange of the boundary crossings instead of
+    scanning, projecting and pairing them once per layer.
     """
 
     def build() -> DataFrame:
         b = inp.table("boundary_polygons").select("fid", "layer", "name", "code", "geom")
         return cover_intervals(projected(b, inp.grid), inp.grid, ["fid", "layer", "name", "code"])
 
-    return inp.shared("boundary_runs", build)
+    return inp.reused("boundary_runs", build)
 
 
 def boundary_runs(inp: Inputs, layer: str, where=None) -> DataFrame:
@@ -172,11 +179,19 @@ def band_columns(biomass: DataFrame) -> list[str]:
 
 def biomass_with_map(biomass: DataFrame, fill: float | None = None) -> DataFrame:
     """``col, row, bands, site_class`` with bands keyed by short layer names."""
+    return biomass.select("col", "row", bands_of(biomass, fill).alias("bands"), F.col("Fl_sit").alias("site_class"))
+
+
+def bands_of(biomass: DataFrame, fill: float | None = None):
+    """The 60 layer columns of ``biomass`` as one map under short names.
+
+    Evaluate it after joins, on the joined rows: the raw doubles shuffle in a
+    third of the bytes of a map that repeats its 60 keys on every row, and
+    the map is built on the many post-shuffle partitions.  Missing rows give
+    every key a null value (or ``fill``).
+    """
     bands = band_columns(biomass)
-    keys = [short_band_name(b) for b in bands]
-    return biomass.select(
-        "col", "row", bands_map(bands, keys, fill).alias("bands"), F.col("Fl_sit").alias("site_class")
-    )
+    return bands_map(bands, [short_band_name(b) for b in bands], fill)
 
 
 def null_bands_map(biomass: DataFrame, fill: float | None = None):
@@ -268,8 +283,8 @@ def cluster_centroids(inp: Inputs) -> DataFrame:
 
 
 def all_cluster_runs(inp: Inputs) -> DataFrame:
-    """Cover runs of every distinct cluster (computed once per job)."""
-    return inp.shared("cluster_runs", lambda: cluster_runs(cluster_table(inp), inp.grid))
+    """Cover runs of every distinct cluster."""
+    return inp.reused("cluster_runs", lambda: cluster_runs(cluster_table(inp), inp.grid))
 
 
 def centroid_cells(cents: DataFrame, grid: Grid) -> DataFrame:

@@ -16,12 +16,17 @@ def build_session(
     shuffle_partitions: int | None = None,
     driver_memory: str | None = None,
     checkpoint_dir: str | None = None,
+    min_partition_size: str | None = None,
 ) -> SparkSession:
     """A session with the settings these jobs rely on.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes
     (a broadcast happens only when the measured side is below the threshold),
     and skew-join splitting guards the hot forest classes and counties.
+    ``min_partition_size`` bounds how far adaptive execution merges small
+    shuffle partitions; lower it for small inputs whose per-row work
+    (projection, band maps) is CPU-heavy, so that work still spreads over
+    all cores.
     """
     b = SparkSession.builder.appName(app)
     if master:
@@ -37,6 +42,8 @@ def build_session(
         b = b.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         b = b.config(CHECKPOINT_CONF, checkpoint_dir)
+    if min_partition_size:
+        b = b.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", min_partition_size)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
