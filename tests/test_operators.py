@@ -53,6 +53,24 @@ def test_nearest_neighbour_matches_brute_force(spark):
     assert got[10_000] == (None, None)
 
 
+def test_nearest_neighbour_with_a_dense_spot_and_copies(spark):
+    rng = np.random.default_rng(12)
+    sparse = rng.uniform(0, 10_000, size=(150, 2))
+    dense = 5000 + rng.uniform(0, 1e-3, size=(200, 2))  # a third of the points in one tiny spot
+    copies = np.repeat([[2500.0, 2500.0]], 5, axis=0)  # the same point five times
+    pts = np.vstack([sparse, dense, copies])
+    order = rng.permutation(len(pts))
+    ids = np.arange(1, len(pts) + 1)[order]
+    df = spark.createDataFrame([(int(i), float(x), float(y)) for i, (x, y) in zip(ids, pts)], "id long, x double, y double")
+    got = {r["id"]: (r["nearest_id"], r["d2"]) for r in nearest_neighbour(df, "id", max_tile_points=8).collect()}
+    d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
+    np.fill_diagonal(d2, np.inf)
+    for a in range(len(pts)):
+        best = d2[a].min()
+        cands = ids[np.nonzero(d2[a] == best)[0]]
+        assert got[int(ids[a])] == (int(cands.min()), pytest.approx(best, abs=1e-12)), a
+
+
 def test_lone_point_has_no_neighbour(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0)], "id long, x double, y double")
     assert [tuple(r) for r in nearest_neighbour(df, "id").collect()] == [(1, None, None)]

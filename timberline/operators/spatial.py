@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from timberline.functions.geometry import ring_edges
 from timberline.operators.grid import Grid
+from timberline.operators.table import BROADCAST_ROW_LIMIT
 
 DEFAULT_BLOCK = 256
 
@@ -182,6 +183,8 @@ def points_in_polygons(
     id_cols: Sequence[str],
     band: float,
     geom: str = "geom",
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    salt: int = 32,
 ) -> DataFrame:
     """Exact even-odd point-in-polygon test for arbitrary points.
 
@@ -190,6 +193,11 @@ def points_in_polygons(
     that polygon's edges cross the horizontal ray to its right.  Returns one
     row per point and containing polygon: ``point_id, id_cols``.  Points and
     polygons share a CRS.
+
+    The banded edge table of a reference layer is small and fixed, so after a
+    row-count check it is broadcast and the points never move.  Above the
+    bound, points are spread over ``salt`` sub-keys per band (and the edges
+    copied to each), so a band holding many points is not one task.
     """
     ids = list(id_cols)
     pid = list(point_id)
@@ -201,9 +209,14 @@ def points_in_polygons(
         F.col("__px").isNotNull() & F.col("__py").isNotNull()
     )
     p = p.withColumn("__band", F.floor(F.col("__py") / F.lit(band)).cast("long"))
-    j = p.join(e, "__band").where(
-        (F.least("y1", "y2") <= F.col("__py")) & (F.col("__py") < F.greatest("y1", "y2"))
-    )
+    n_edges = e.count()
+    if n_edges <= max_broadcast_rows:
+        j = p.join(F.broadcast(e), "__band")
+    else:
+        p = p.withColumn("__salt", F.pmod(F.xxhash64(*pid), F.lit(salt)).cast("int"))
+        e = e.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        j = p.join(e, ["__band", "__salt"])
+    j = j.where((F.least("y1", "y2") <= F.col("__py")) & (F.col("__py") < F.greatest("y1", "y2")))
     j = j.where(_crossing_x(F.col("__py")) > F.col("__px"))
     counts = j.groupBy(*pid, *ids).count()
     return counts.where(F.col("count") % 2 == 1).select(*pid, *ids)

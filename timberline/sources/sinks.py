@@ -31,15 +31,16 @@ def write_by_region(df: DataFrame, path: str, key: str, sort_by: Sequence | None
     """One output folder per value of ``key``; rewriting a value replaces only its folder.
 
     Uses dynamic partition overwrite, so partitions absent from ``df`` stay as
-    they are.  Rows are sorted within each output.
+    they are.  Rows are range-partitioned on ``key`` and the sort columns, so
+    a region holding a large share of all rows is split over several tasks
+    (each writing one sorted file of it) instead of landing in one task.
     """
     spark = df.sparkSession
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out = df.repartition(key)
-        if sort_by:
-            out = out.sortWithinPartitions(key, *sort_by)
+        order = [F.col(key), *[F.col(c) if isinstance(c, str) else c for c in (sort_by or [])]]
+        out = df.repartitionByRange(*order).sortWithinPartitions(*order)
         out.write.mode("overwrite").partitionBy(key).parquet(path)
     finally:
         if prev is None:
