@@ -113,3 +113,35 @@ def test_disaggregate(spark):
     got = sorted(tuple(r) for r in disaggregate(df, "v", 3).collect())
     assert got == sorted((6 + i, 3 + j, 5.0) for i in range(3) for j in range(3))
     assert disaggregate(df, "v", 3).where(F.col("v") != 5.0).count() == 0
+
+
+def test_join_on_rounded_coords(spark):
+    from timberline.operators.table import join_on_rounded_coords
+
+    a = spark.createDataFrame([(1, -120.12344, 40.123456), (2, -120.5, 40.5)], "id int, lng double, lat double")
+    b = spark.createDataFrame([("x", -120.12341, 40.123458), ("y", -120.1234, 40.12346)], "tag string, lng double, lat double")
+    got = sorted((r["id"], r["tag"]) for r in join_on_rounded_coords(a, b).collect())
+    assert got == [(1, "x"), (1, "y"), (2, None)]
+
+
+def test_dedupe_first_keeps_smallest_priority(spark):
+    from timberline.operators.table import dedupe_first
+
+    df = spark.createDataFrame([(1, 1, "south", 2), (1, 1, "north", 1), (2, 1, "ni", 3)], "col int, row int, m string, p int")
+    got = sorted(tuple(r) for r in dedupe_first(df, ["col", "row"], F.col("p")).collect())
+    assert got == [(1, 1, "north", 1), (2, 1, "ni", 3)]
+
+
+def test_sample_at_points_and_masks(spark):
+    from timberline.operators.grid import mask, raster_to_points, sample_at_points
+
+    grid = Grid("g", "EPSG:3310", 0.0, 100.0, 10.0, 10.0, 10, 10)
+    cells = spark.createDataFrame([(0, 0, 1.0), (3, 2, 2.0), (9, 9, None)], "col int, row int, v double")
+    pts = spark.createDataFrame([(1, 5.0, 95.0), (2, 35.0, 75.0), (3, 35.0, 5.0), (4, -1.0, 50.0)], "id int, x double, y double")
+    got = {r["id"]: r["v"] for r in sample_at_points(pts, cells, grid).collect()}
+    assert got == {1: 1.0, 2: 2.0, 3: None, 4: None}
+    centres = {(r["col"], r["row"]): (r["x"], r["y"]) for r in raster_to_points(cells, grid).collect()}
+    assert centres[(3, 2)] == (35.0, 75.0)
+    by = spark.createDataFrame([(0, 0)], "col int, row int")
+    assert [(r["col"], r["row"]) for r in mask(cells, by).collect()] == [(0, 0)]
+    assert sorted((r["col"], r["row"]) for r in mask(cells, by, inverse=True).collect()) == [(3, 2), (9, 9)]

@@ -6,7 +6,7 @@ import pytest
 
 from frames import assert_same_rows, sql_rows
 from timberline import jobs
-from timberline.plans import clusters, forest_types, rasters, residue
+from timberline.plans import boundaries, clusters, forest_types, rasters, residue
 
 CASES = {
     "residue_rates_clean": (jobs.residue_rates_clean, residue.RESIDUE_RATES_CLEAN_SQL),
@@ -27,6 +27,18 @@ CASES = {
     "biomass_band_profile": (jobs.biomass_band_profile, rasters.BIOMASS_BAND_PROFILE_SQL),
     "shorten_layer_names": (jobs.shorten_layer_names, rasters.SHORTEN_LAYER_NAMES_SQL),
     "dense_cluster_ids": (jobs.dense_cluster_ids, clusters.DENSE_CLUSTER_IDS_SQL),
+    "cluster_centroids": (jobs.cluster_centroids, clusters.CLUSTER_CENTROIDS_SQL),
+    "cluster_area_hectares": (jobs.cluster_area_hectares, clusters.CLUSTER_AREA_HECTARES_SQL),
+    "round_coords": (jobs.round_coords, clusters.ROUND_COORDS_SQL),
+    "cluster_pixels": (jobs.cluster_pixels, clusters.CLUSTER_PIXELS_SQL),
+    "class_coverage_by_cluster": (jobs.class_coverage_by_cluster, clusters.CLASS_COVERAGE_BY_CLUSTER_SQL),
+    "cluster_elevation_stats": (jobs.cluster_elevation_stats, clusters.CLUSTER_ELEVATION_STATS_SQL),
+    "rasterize_boundaries": (jobs.rasterize_boundaries, boundaries.RASTERIZE_BOUNDARIES_SQL),
+    "uncounted_forest_cells": (jobs.uncounted_forest_cells, boundaries.UNCOUNTED_FOREST_CELLS_SQL),
+    "hazard_ownership_forest_area": (jobs.hazard_ownership_forest_area, boundaries.HAZARD_OWNERSHIP_FOREST_AREA_SQL),
+    "exclude_park_land": (jobs.exclude_park_land, boundaries.EXCLUDE_PARK_LAND_SQL),
+    "county_area_check": (jobs.county_area_check, boundaries.COUNTY_AREA_CHECK_SQL),
+    "forest_type_area_by_county": (jobs.forest_type_area_by_county, boundaries.FOREST_TYPE_AREA_BY_COUNTY_SQL),
 }
 
 

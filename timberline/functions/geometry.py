@@ -40,8 +40,8 @@ def project_geometry(geom: Column, crs: AlbersEqualArea) -> Column:
 def _ring_moments(ring: Column) -> Column:
     """Signed area and first moments of one ring, as ``struct(a, mx, my)``.
 
-    Vertices are taken relative to the ring's first vertex, which keeps the
-    shoelace products small for projected coordinates far from the origin;
+    The ring is closed implicitly.  Vertices are taken relative to the ring's
+    first vertex, which keeps the shoelace products small for projected coordinates far from the origin;
     the moments are shifted back to absolute coordinates at the end.
     """
 
@@ -60,9 +60,11 @@ def _ring_moments(ring: Column) -> Column:
                 ),
             )
 
+        # every vertex with its successor, the last one with the first: an open
+        # ring is closed implicitly, a closed ring adds one zero-length pair
         pairs = F.zip_with(
-            F.slice(ring, 1, F.greatest(n - 1, F.lit(0))),
-            F.slice(ring, 2, F.greatest(n - 1, F.lit(0))),
+            ring,
+            F.concat(F.slice(ring, 2, F.greatest(n - 1, F.lit(1))), F.slice(ring, 1, 1)),
             lambda p, q: F.struct(p.alias("p"), q.alias("q")),
         )
         zero = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))

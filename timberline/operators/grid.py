@@ -76,3 +76,38 @@ def load_grid(raster_grids: DataFrame, name: str) -> Grid:
     if name not in grids:
         raise KeyError(f"grid {name!r} not in raster_grids (have {sorted(grids)})")
     return grids[name]
+
+
+def raster_to_points(cells: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> DataFrame:
+    """Add the centre of each cell in the grid's CRS."""
+    return cells.withColumns({x: grid.centre_x(F.col("col")), y: grid.centre_y(F.col("row"))})
+
+
+def sample_at_points(points: DataFrame, cells: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> DataFrame:
+    """Values of the cell containing each point (floor of the offsets from the origin).
+
+    ``cells`` is keyed by ``(col, row)`` and distinct on it; every point is
+    kept, with nulls when it lies off the grid or its cell has no row.  The
+    cell table is first cut to the cells that points fall in (a semi join
+    whose small side is broadcast when measured small), so a large raster is
+    not shuffled whole for a few lookups.
+    """
+    col = grid.col_of(F.col(x))
+    row = grid.row_of(F.col(y))
+    ok = grid.on_grid(col, row)
+    p = points.withColumns({"__col": F.when(ok, col).cast("int"), "__row": F.when(ok, row).cast("int")})
+    keys = p.select(F.col("__col").alias("col"), F.col("__row").alias("row")).where(F.col("col").isNotNull()).distinct()
+    hit = cells.join(keys, ["col", "row"], "left_semi")
+    values = [c for c in cells.columns if c not in ("col", "row")]
+    h = hit.select(F.col("col").alias("__col"), F.col("row").alias("__row"), *values)
+    return p.join(h, ["__col", "__row"], "left").drop("__col", "__row")
+
+
+def mask(cells: DataFrame, by: DataFrame, inverse: bool = False) -> DataFrame:
+    """Cells of ``cells`` where ``by`` has a cell (or, with ``inverse``, where it has none)."""
+    return cells.join(by.select("col", "row"), ["col", "row"], "left_anti" if inverse else "left_semi")
+
+
+def crop_cells(cells: DataFrame, col_lo: int, col_hi: int, row_lo: int, row_hi: int) -> DataFrame:
+    """Cells inside an inclusive column and row window (pushed down to the scan)."""
+    return cells.where(F.col("col").between(col_lo, col_hi) & F.col("row").between(row_lo, row_hi))

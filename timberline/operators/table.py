@@ -68,3 +68,50 @@ def dense_ids(df: DataFrame, key: str, id_col: str = "id", buckets: int = 64) ->
     return ranked.join(F.broadcast(offsets), "__bucket").select(
         key, (F.col("__off") + F.col("__rn")).cast("long").alias(id_col)
     )
+
+
+def join_on_rounded_coords(
+    left: DataFrame,
+    right: DataFrame,
+    lon: str = "lng",
+    lat: str = "lat",
+    lon_digits: int = 4,
+    lat_digits: int = 5,
+    how: str = "left",
+) -> DataFrame:
+    """Join two point tables on longitude and latitude rounded half-to-even.
+
+    The keys are the rounded values scaled to integers, so the join is an
+    exact equi-join (hash partitioned on both keys) with no floating-point
+    comparison.  Points whose rounded keys collide all match each other, so
+    the output can have more rows than ``left``; ``right``'s coordinate
+    columns are dropped.
+    """
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns(
+            {
+                "__klon": F.bround(F.col(lon) * F.lit(10.0**lon_digits), 0).cast("long"),
+                "__klat": F.bround(F.col(lat) * F.lit(10.0**lat_digits), 0).cast("long"),
+            }
+        )
+
+    r = keyed(right).drop(lon, lat)
+    return keyed(left).join(r, ["__klon", "__klat"], how).drop("__klon", "__klat")
+
+
+def dedupe_first(df: DataFrame, keys: Sequence[str], priority: Column) -> DataFrame:
+    """One row per ``keys``: the row with the smallest ``priority`` (ties: any one of them).
+
+    A ``min_by`` aggregation, so each key's rows are reduced map-side before
+    the shuffle and no key's rows are ever gathered in one place.
+    """
+    others = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*others), priority).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others])
+
+
+def rename_drop(df: DataFrame, names: dict[str, str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Rename columns (old -> new) and remove others."""
+    out = df.withColumnsRenamed(names or {})
+    return out.drop(*drop) if drop else out

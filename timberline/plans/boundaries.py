@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions.geometry import polygon_area
+from timberline.functions.geometry_sql import (
+    CELL_GRID_SQL,
+    all_grid_cells_sql,
+    cells_inside_sql,
+    edges_sql,
+    moments_sql,
+    vertices_sql,
+)
+from timberline.functions.projection_sql import albers_inverse_sql
 from timberline.operators.spatial import CoverLayer, attach_cover, rasterize
+from timberline.plans.forest_types import MOSAIC_LABELS_SQL
 from timberline.plans.stages import Inputs, boundary_runs, forest_cells, projected
 
 LAYERS = ("county", "fire_hazard", "ownership")
@@ -69,3 +79,82 @@ def projected_boundaries(inp: Inputs) -> DataFrame:
     """Boundary polygons with every vertex projected to the grid CRS."""
     b = inp.table("boundary_polygons").select("fid", "layer", "name", "code", "geom")
     return projected(b, inp.grid)
+
+
+# Reference SQL of the boundary jobs, over the input tables registered by name.
+
+_POLYGONS = "SELECT fid, layer, name, code, geom FROM boundary_polygons"
+_POLYGON_EDGES = edges_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])
+_FOREST = "SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL"
+
+
+def _owners_sql(cells: str, layer: str) -> str:
+    """``col, row, fid``: the highest-fid polygon of one layer containing each cell centre."""
+    edges = f"SELECT e.* FROM ({_POLYGON_EDGES}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid WHERE b.layer = '{layer}'"
+    return f"SELECT col, row, MAX(fid) AS fid FROM ({cells_inside_sql(cells, edges, ['fid'])}) GROUP BY col, row"
+
+
+RASTERIZE_BOUNDARIES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{layer}' AS layer, o.col, o.row, o.fid,
+      {"CAST(b.code AS VARCHAR)" if layer == "fire_hazard" else "b.name"} AS value
+    FROM ({_owners_sql(all_grid_cells_sql(), layer)}) AS o JOIN boundary_polygons AS b ON b.fid = o.fid
+    """
+    for layer in LAYERS
+)
+
+UNCOUNTED_FOREST_CELLS_SQL = albers_inverse_sql(
+    f"""
+    SELECT f.col, f.row, g.x0 + (f.col + 0.5) * g.dx AS x, g.y0 - (f.row + 0.5) * g.dy AS y
+    FROM ({_FOREST}) AS f CROSS JOIN ({CELL_GRID_SQL}) AS g
+    WHERE NOT EXISTS (
+      SELECT 1 FROM ({_owners_sql(_FOREST, "county")}) AS o WHERE o.col = f.col AND o.row = f.row
+    )
+    """,
+    "x",
+    "y",
+    "col, row",
+)
+
+HAZARD_OWNERSHIP_FOREST_AREA_SQL = f"""
+WITH h AS ({_owners_sql(_FOREST, "fire_hazard")}),
+o AS ({_owners_sql(_FOREST, "ownership")})
+SELECT hb.code AS hazard, ob.name AS owner, COUNT(*) AS cells, COUNT(*) * {CELL_HECTARES} AS hectares
+FROM ({_FOREST}) AS f
+LEFT JOIN h ON h.col = f.col AND h.row = f.row LEFT JOIN boundary_polygons AS hb ON hb.fid = h.fid
+LEFT JOIN o ON o.col = f.col AND o.row = f.row LEFT JOIN boundary_polygons AS ob ON ob.fid = o.fid
+GROUP BY hb.code, ob.name
+"""
+
+EXCLUDE_PARK_LAND_SQL = f"""
+WITH park_edges AS (
+  SELECT e.* FROM ({_POLYGON_EDGES}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid
+  WHERE b.layer = 'ownership' AND b.name = 'FED_PARK'
+),
+t AS (SELECT DISTINCT col, row, elevation_m, fcid FROM terrain_cells WHERE elevation_m IS NOT NULL),
+parked AS ({cells_inside_sql("SELECT col, row FROM t", "SELECT * FROM park_edges", ["fid"])})
+SELECT col, row, elevation_m, fcid FROM t
+WHERE NOT EXISTS (SELECT 1 FROM parked AS p WHERE p.col = t.col AND p.row = t.row)
+"""
+
+COUNTY_AREA_CHECK_SQL = f"""
+WITH m AS ({moments_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])}),
+owned AS ({_owners_sql(all_grid_cells_sql(), "county")}),
+n AS (SELECT fid, COUNT(*) AS cells FROM owned GROUP BY fid)
+SELECT b.fid, b.name, m.area / 10000 AS polygon_ha, COALESCE(n.cells, 0) AS cells,
+       COALESCE(n.cells, 0) * {CELL_HECTARES} AS cell_ha
+FROM boundary_polygons AS b LEFT JOIN m ON m.fid = b.fid LEFT JOIN n ON n.fid = b.fid
+WHERE b.layer = 'county'
+"""
+
+FOREST_TYPE_AREA_BY_COUNTY_SQL = f"""
+WITH o AS ({_owners_sql(_FOREST, "county")})
+SELECT b.name AS county_name,
+  CASE WHEN m.REGIONAL_D IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW') THEN 'pine'
+       WHEN m.REGIONAL_D IN ('MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF') THEN 'mixed_conifer'
+       ELSE 'other' END AS forest_class,
+  COUNT(*) AS cells, COUNT(*) * {CELL_HECTARES} AS hectares
+FROM ({MOSAIC_LABELS_SQL}) AS m
+LEFT JOIN o ON o.col = m.col AND o.row = m.row LEFT JOIN boundary_polygons AS b ON b.fid = o.fid
+GROUP BY 1, 2
+"""

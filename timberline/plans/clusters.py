@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.functions import forest
+from timberline.functions.geometry_sql import cells_inside_sql, edges_sql, moments_sql, vertices_sql
+from timberline.functions.projection_sql import albers_inverse_sql
 from timberline.functions.geometry import polygon_area
+from timberline.operators.grid import sample_at_points
 from timberline.operators.nearest import nearest_neighbour
 from timberline.operators.raster import slope_degrees
 from timberline.operators.spatial import (
@@ -168,18 +171,11 @@ def ownership_mix(inp: Inputs) -> DataFrame:
 
 
 def centroid_biomass(inp: Inputs) -> DataFrame:
-    """The 60 layers (as a map) and site class at each cluster centroid's cell.
-
-    The biomass table is first cut to the centroid cells with a semi join
-    (the small side is broadcast when AQE measures it small), so the large
-    table is never shuffled whole for a lookup of one cell per cluster.
-    """
-    cells = centroid_cells(cluster_centroids(inp), inp.grid).select("cluster_no", "col", "row")
+    """The 60 layers (as a map) and site class at each cluster centroid's cell."""
+    cents = cluster_centroids(inp).select("cluster_no", "x", "y")
     biomass = inp.table("biomass_bands")
-    keys = cells.select("col", "row").where(F.col("col").isNotNull()).distinct()
-    bio = biomass.join(keys, ["col", "row"], "left_semi")
-    j = cells.join(bio, ["col", "row"], "left")
-    return j.select("cluster_no", bands_of(biomass).alias("bands"), F.col("Fl_sit").alias("site_class"))
+    sampled = sample_at_points(cents, biomass, inp.grid)
+    return sampled.select("cluster_no", bands_of(biomass).alias("bands"), F.col("Fl_sit").alias("site_class"))
 
 
 def forest_types_at_centroids(inp: Inputs) -> DataFrame:
@@ -260,3 +256,64 @@ DENSE_CLUSTER_IDS_SQL = """
 SELECT cluster_no, CAST(row_number() OVER (ORDER BY cluster_no) AS BIGINT) AS id
 FROM (SELECT DISTINCT cluster_no FROM harvest_clusters)
 """
+
+
+# Reference SQL of the cluster jobs, over the input tables registered by name.
+
+_CLUSTERS = "SELECT DISTINCT cluster_no, own_group, haz_code, geom FROM harvest_clusters"
+_CLUSTER_VERTICES = vertices_sql(_CLUSTERS, "cluster_no")
+_CLUSTER_EDGES = edges_sql(_CLUSTER_VERTICES, ["cluster_no"])
+_CLUSTER_MOMENTS = moments_sql(_CLUSTER_VERTICES, ["cluster_no"])
+
+CLUSTER_CENTROIDS_SQL = albers_inverse_sql(
+    f"""
+    SELECT d.cluster_no, m.cx AS x, m.cy AS y
+    FROM (SELECT DISTINCT cluster_no FROM harvest_clusters) AS d
+    LEFT JOIN ({_CLUSTER_MOMENTS}) AS m ON m.cluster_no = d.cluster_no
+    """,
+    "x",
+    "y",
+    "cluster_no, x, y",
+)
+
+CLUSTER_AREA_HECTARES_SQL = f"""
+SELECT d.cluster_no, CASE WHEN d.geom IS NULL THEN NULL ELSE COALESCE(m.area, 0.0) / 10000 END AS hectares
+FROM ({_CLUSTERS}) AS d
+LEFT JOIN ({_CLUSTER_MOMENTS}) AS m ON m.cluster_no = d.cluster_no
+"""
+
+ROUND_COORDS_SQL = f"""
+SELECT cluster_no, round_even(lng, 2) AS lng, round_even(lat, 2) AS lat FROM ({CLUSTER_CENTROIDS_SQL})
+"""
+
+# one row per cluster and covered terrain cell; a cluster covering no centre keeps one no-data row
+_CLUSTER_CELLS = f"""
+WITH terr AS (SELECT DISTINCT col, row, fcid FROM terrain_cells),
+inside AS ({cells_inside_sql("SELECT col, row FROM terr", _CLUSTER_EDGES, ["cluster_no"])})
+SELECT i.cluster_no, i.col, i.row, COALESCE(t.fcid, -2147483648) AS fcid
+FROM inside AS i JOIN terr AS t ON t.col = i.col AND t.row = i.row
+UNION ALL
+SELECT d.cluster_no, NULL, NULL, -2147483648
+FROM (SELECT DISTINCT cluster_no FROM harvest_clusters) AS d
+WHERE d.cluster_no NOT IN (SELECT cluster_no FROM inside)
+"""
+
+CLUSTER_PIXELS_SQL = f"""
+SELECT p.cluster_no, CAST(p.col AS INTEGER) AS col, CAST(p.row AS INTEGER) AS row, CAST(p.fcid AS INTEGER) AS fcid,
+       c.lng, c.lat
+FROM ({_CLUSTER_CELLS}) AS p JOIN ({CLUSTER_CENTROIDS_SQL}) AS c ON c.cluster_no = p.cluster_no
+"""
+
+CLASS_COVERAGE_BY_CLUSTER_SQL = f"""
+SELECT cluster_no, CAST(fcid AS INTEGER) AS fcid, COUNT(*) AS pixels,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY cluster_no) AS share
+FROM ({_CLUSTER_CELLS}) GROUP BY cluster_no, fcid
+"""
+
+CLUSTER_ELEVATION_STATS_SQL = f"""
+WITH terr AS (SELECT DISTINCT col, row, elevation_m FROM terrain_cells)
+SELECT p.cluster_no, COUNT(p.col) AS pixels, COUNT(t.elevation_m) AS valued,
+       MIN(t.elevation_m) AS min_m, MAX(t.elevation_m) AS max_m, AVG(t.elevation_m) AS mean_m
+FROM ({_CLUSTER_CELLS}) AS p LEFT JOIN terr AS t ON t.col = p.col AND t.row = p.row
+GROUP BY p.cluster_no
+"""
