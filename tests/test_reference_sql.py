@@ -39,6 +39,18 @@ CASES = {
     "exclude_park_land": (jobs.exclude_park_land, boundaries.EXCLUDE_PARK_LAND_SQL),
     "county_area_check": (jobs.county_area_check, boundaries.COUNTY_AREA_CHECK_SQL),
     "forest_type_area_by_county": (jobs.forest_type_area_by_county, boundaries.FOREST_TYPE_AREA_BY_COUNTY_SQL),
+    "residue_by_treatment": (jobs.residue_by_treatment, residue.RESIDUE_BY_TREATMENT_SQL),
+    "residue_batches_resumable": (jobs.residue_batches_resumable, residue.RESIDUE_MEANS_SQL),
+    "combine_residue_batches": (jobs.combine_residue_batches, residue.COMBINED_RESIDUE_SQL),
+    "residue_with_elevation": (jobs.residue_with_elevation, residue.RESIDUE_WITH_ELEVATION_SQL),
+    "centroid_attributes": (jobs.centroid_attributes, residue.CENTROID_ATTRIBUTES_SQL),
+    "residue_by_county_treatment": (jobs.residue_by_county_treatment, residue.RESIDUE_BY_COUNTY_TREATMENT_SQL),
+    "residue_by_forest_type_treatment": (
+        jobs.residue_by_forest_type_treatment, residue.RESIDUE_BY_FOREST_TYPE_TREATMENT_SQL
+    ),
+    "best_treatment_per_cluster": (jobs.best_treatment_per_cluster, residue.BEST_TREATMENT_PER_CLUSTER_SQL),
+    "residue_supply_by_hazard": (jobs.residue_supply_by_hazard, residue.RESIDUE_SUPPLY_BY_HAZARD_SQL),
+    "profile_stages": (jobs.profile_stages, residue.PROFILE_STAGES_SQL),
 }
 
 

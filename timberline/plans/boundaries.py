@@ -88,7 +88,7 @@ _POLYGON_EDGES = edges_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])
 _FOREST = "SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL"
 
 
-def _owners_sql(cells: str, layer: str) -> str:
+def polygon_owner_sql(cells: str, layer: str) -> str:
     """``col, row, fid``: the highest-fid polygon of one layer containing each cell centre."""
     edges = f"SELECT e.* FROM ({_POLYGON_EDGES}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid WHERE b.layer = '{layer}'"
     return f"SELECT col, row, MAX(fid) AS fid FROM ({cells_inside_sql(cells, edges, ['fid'])}) GROUP BY col, row"
@@ -98,7 +98,7 @@ RASTERIZE_BOUNDARIES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{layer}' AS layer, o.col, o.row, o.fid,
       {"CAST(b.code AS VARCHAR)" if layer == "fire_hazard" else "b.name"} AS value
-    FROM ({_owners_sql(all_grid_cells_sql(), layer)}) AS o JOIN boundary_polygons AS b ON b.fid = o.fid
+    FROM ({polygon_owner_sql(all_grid_cells_sql(), layer)}) AS o JOIN boundary_polygons AS b ON b.fid = o.fid
     """
     for layer in LAYERS
 )
@@ -108,7 +108,7 @@ UNCOUNTED_FOREST_CELLS_SQL = albers_inverse_sql(
     SELECT f.col, f.row, g.x0 + (f.col + 0.5) * g.dx AS x, g.y0 - (f.row + 0.5) * g.dy AS y
     FROM ({_FOREST}) AS f CROSS JOIN ({CELL_GRID_SQL}) AS g
     WHERE NOT EXISTS (
-      SELECT 1 FROM ({_owners_sql(_FOREST, "county")}) AS o WHERE o.col = f.col AND o.row = f.row
+      SELECT 1 FROM ({polygon_owner_sql(_FOREST, "county")}) AS o WHERE o.col = f.col AND o.row = f.row
     )
     """,
     "x",
@@ -117,8 +117,8 @@ UNCOUNTED_FOREST_CELLS_SQL = albers_inverse_sql(
 )
 
 HAZARD_OWNERSHIP_FOREST_AREA_SQL = f"""
-WITH h AS ({_owners_sql(_FOREST, "fire_hazard")}),
-o AS ({_owners_sql(_FOREST, "ownership")})
+WITH h AS ({polygon_owner_sql(_FOREST, "fire_hazard")}),
+o AS ({polygon_owner_sql(_FOREST, "ownership")})
 SELECT hb.code AS hazard, ob.name AS owner, COUNT(*) AS cells, COUNT(*) * {CELL_HECTARES} AS hectares
 FROM ({_FOREST}) AS f
 LEFT JOIN h ON h.col = f.col AND h.row = f.row LEFT JOIN boundary_polygons AS hb ON hb.fid = h.fid
@@ -139,7 +139,7 @@ WHERE NOT EXISTS (SELECT 1 FROM parked AS p WHERE p.col = t.col AND p.row = t.ro
 
 COUNTY_AREA_CHECK_SQL = f"""
 WITH m AS ({moments_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])}),
-owned AS ({_owners_sql(all_grid_cells_sql(), "county")}),
+owned AS ({polygon_owner_sql(all_grid_cells_sql(), "county")}),
 n AS (SELECT fid, COUNT(*) AS cells FROM owned GROUP BY fid)
 SELECT b.fid, b.name, m.area / 10000 AS polygon_ha, COALESCE(n.cells, 0) AS cells,
        COALESCE(n.cells, 0) * {CELL_HECTARES} AS cell_ha
@@ -148,7 +148,7 @@ WHERE b.layer = 'county'
 """
 
 FOREST_TYPE_AREA_BY_COUNTY_SQL = f"""
-WITH o AS ({_owners_sql(_FOREST, "county")})
+WITH o AS ({polygon_owner_sql(_FOREST, "county")})
 SELECT b.name AS county_name,
   CASE WHEN m.REGIONAL_D IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW') THEN 'pine'
        WHEN m.REGIONAL_D IN ('MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF') THEN 'mixed_conifer'

@@ -287,7 +287,7 @@ SELECT cluster_no, round_even(lng, 2) AS lng, round_even(lat, 2) AS lat FROM ({C
 """
 
 # one row per cluster and covered terrain cell; a cluster covering no centre keeps one no-data row
-_CLUSTER_CELLS = f"""
+CLUSTER_CELLS_SQL = f"""
 WITH terr AS (SELECT DISTINCT col, row, fcid FROM terrain_cells),
 inside AS ({cells_inside_sql("SELECT col, row FROM terr", _CLUSTER_EDGES, ["cluster_no"])})
 SELECT i.cluster_no, i.col, i.row, COALESCE(t.fcid, -2147483648) AS fcid
@@ -301,19 +301,19 @@ WHERE d.cluster_no NOT IN (SELECT cluster_no FROM inside)
 CLUSTER_PIXELS_SQL = f"""
 SELECT p.cluster_no, CAST(p.col AS INTEGER) AS col, CAST(p.row AS INTEGER) AS row, CAST(p.fcid AS INTEGER) AS fcid,
        c.lng, c.lat
-FROM ({_CLUSTER_CELLS}) AS p JOIN ({CLUSTER_CENTROIDS_SQL}) AS c ON c.cluster_no = p.cluster_no
+FROM ({CLUSTER_CELLS_SQL}) AS p JOIN ({CLUSTER_CENTROIDS_SQL}) AS c ON c.cluster_no = p.cluster_no
 """
 
 CLASS_COVERAGE_BY_CLUSTER_SQL = f"""
 SELECT cluster_no, CAST(fcid AS INTEGER) AS fcid, COUNT(*) AS pixels,
        COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY cluster_no) AS share
-FROM ({_CLUSTER_CELLS}) GROUP BY cluster_no, fcid
+FROM ({CLUSTER_CELLS_SQL}) GROUP BY cluster_no, fcid
 """
 
 CLUSTER_ELEVATION_STATS_SQL = f"""
 WITH terr AS (SELECT DISTINCT col, row, elevation_m FROM terrain_cells)
 SELECT p.cluster_no, COUNT(p.col) AS pixels, COUNT(t.elevation_m) AS valued,
        MIN(t.elevation_m) AS min_m, MAX(t.elevation_m) AS max_m, AVG(t.elevation_m) AS mean_m
-FROM ({_CLUSTER_CELLS}) AS p LEFT JOIN terr AS t ON t.col = p.col AND t.row = p.row
+FROM ({CLUSTER_CELLS_SQL}) AS p LEFT JOIN terr AS t ON t.col = p.col AND t.row = p.row
 GROUP BY p.cluster_no
 """

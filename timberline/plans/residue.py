@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from timberline.functions import forest
 from timberline.functions.measures import is_decimal, is_missing, parse_measure
 from timberline.operators.table import all_zero_or_null, bounded_broadcast
+from timberline.plans.boundaries import polygon_owner_sql
+from timberline.plans.clusters import CLUSTER_CELLS_SQL, CLUSTER_CENTROIDS_SQL
+from timberline.plans.forest_types import MOSAIC_LABELS_SQL
 from timberline.plans.stages import Inputs, centroid_attributes, centroid_cells, cluster_centroids, cluster_pixels
 
 MEASURES = list(forest.MEASURES)
@@ -208,3 +211,106 @@ FROM (SELECT DISTINCT col, row, fcid FROM terrain_cells WHERE fcid IS NOT NULL)
 WHERE NOT EXISTS (SELECT 1 FROM residue_rates AS r WHERE r.FCID2018 = c.fcid)
 GROUP BY fcid
 """
+
+
+def _residue_sql() -> dict[str, str]:
+    """The residue chain's reference SQL, built on the cluster, boundary and mosaic SQL."""
+    owner, cells, centroids, mosaic = polygon_owner_sql, CLUSTER_CELLS_SQL, CLUSTER_CENTROIDS_SQL, MOSAIC_LABELS_SQL
+    means_cols = ", ".join(f"CASE WHEN COUNT({m}) = COUNT(*) THEN AVG({m}) END AS {m}" for m in MEASURES)
+    means = f"""
+    WITH px AS ({cells}), rates AS ({RESIDUE_RATES_CLEAN_SQL}),
+    m AS (
+      SELECT px.cluster_no, r.treat_name, {means_cols}
+      FROM px JOIN rates AS r ON r.FCID2018 = px.fcid
+      GROUP BY px.cluster_no, r.treat_name
+    )
+    SELECT m.cluster_no, c.lng, c.lat, m.treat_name, {", ".join(f"m.{x}" for x in MEASURES)}
+    FROM m JOIN ({centroids}) AS c ON c.cluster_no = m.cluster_no
+    """
+    nonzero = " OR ".join(f"COALESCE({m}, 0) <> 0" for m in MEASURES)
+    ids = " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(sorted(forest.TREATMENTS), start=1))
+    at_centroid = f"""
+    WITH g AS (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m'),
+    cc AS (
+      SELECT c.cluster_no, c.lng, c.lat,
+        CAST(floor((c.x - g.x0) / g.dx) AS INTEGER) AS col, CAST(floor((g.y0 - c.y) / g.dy) AS INTEGER) AS row
+      FROM ({centroids}) AS c CROSS JOIN g
+      WHERE floor((c.x - g.x0) / g.dx) BETWEEN 0 AND g.ncol - 1 AND floor((g.y0 - c.y) / g.dy) BETWEEN 0 AND g.nrow - 1
+    ),
+    cells AS (SELECT DISTINCT col, row FROM cc),
+    co AS ({owner("SELECT * FROM cells", "county")}),
+    ha AS ({owner("SELECT * FROM cells", "fire_hazard")}),
+    ow AS ({owner("SELECT * FROM cells", "ownership")}),
+    terr AS (SELECT DISTINCT col, row, elevation_m FROM terrain_cells)
+    SELECT cc.cluster_no, cc.lng, cc.lat, cb.name AS County, hb.code AS Hazard_Class, ob.name AS Land_Ownership,
+           mo.REGIONAL_D AS Forest_type, t.elevation_m AS Elevation_m
+    FROM cc
+    LEFT JOIN co ON co.col = cc.col AND co.row = cc.row LEFT JOIN boundary_polygons AS cb ON cb.fid = co.fid
+    LEFT JOIN ha ON ha.col = cc.col AND ha.row = cc.row LEFT JOIN boundary_polygons AS hb ON hb.fid = ha.fid
+    LEFT JOIN ow ON ow.col = cc.col AND ow.row = cc.row LEFT JOIN boundary_polygons AS ob ON ob.fid = ow.fid
+    LEFT JOIN ({mosaic}) AS mo ON mo.col = cc.col AND mo.row = cc.row
+    LEFT JOIN terr AS t ON t.col = cc.col AND t.row = cc.row
+    """
+    table = f"""
+    SELECT m.*, a.County, a.Hazard_Class, a.Land_Ownership, a.Forest_type,
+           CAST(CASE m.treat_name {ids} END AS INTEGER) AS treatmentid, a.Elevation_m
+    FROM ({means}) AS m LEFT JOIN ({at_centroid}) AS a ON a.cluster_no = m.cluster_no
+    WHERE {nonzero}
+    """
+    by_treatment = f"SELECT * EXCLUDE (Elevation_m) FROM ({table})"
+    avg_cols = ", ".join(f"AVG({m}) AS {m}" for m in MEASURES)
+    total = " + ".join(f"COALESCE({m}, 0)" for m in MEASURES)
+    per_acre = " + ".join(f"COALESCE(r.{m}, 0)" for m in MEASURES)
+    acres = 900.0 / forest.SQUARE_METRES_PER_ACRE
+    return {
+        "means": means,
+        "combined": f"SELECT * FROM ({means}) WHERE {nonzero}",
+        "by_treatment": by_treatment,
+        "with_elevation": table,
+        "centroid_attributes": f"""
+            SELECT DISTINCT c.lng, c.lat, a.County, a.Hazard_Class, a.Land_Ownership, a.Forest_type, a.Elevation_m
+            FROM ({centroids}) AS c LEFT JOIN ({at_centroid}) AS a ON a.cluster_no = c.cluster_no
+        """,
+        "by_county": f"""
+            SELECT County, treat_name, COUNT(*) AS clusters, {avg_cols} FROM ({by_treatment}) GROUP BY County, treat_name
+        """,
+        "by_forest_type": f"""
+            SELECT Forest_type, treat_name, COUNT(*) AS clusters, {avg_cols}
+            FROM ({by_treatment}) GROUP BY Forest_type, treat_name
+        """,
+        "best": f"""
+            SELECT cluster_no, treat_name, treatmentid, total FROM (
+              SELECT cluster_no, treat_name, treatmentid, {total} AS total,
+                row_number() OVER (PARTITION BY cluster_no ORDER BY {total} DESC, treatmentid) AS k
+              FROM ({by_treatment})
+            ) WHERE k = 1
+        """,
+        "supply": f"""
+            WITH px AS ({cells}),
+            cl AS (SELECT DISTINCT cluster_no, haz_code FROM harvest_clusters),
+            rates AS ({RESIDUE_RATES_CLEAN_SQL})
+            SELECT cl.haz_code, r.treat_name, COUNT(*) AS pixels, SUM({per_acre}) * {acres!r} AS tons
+            FROM px JOIN cl ON cl.cluster_no = px.cluster_no JOIN rates AS r ON r.FCID2018 = px.fcid
+            GROUP BY cl.haz_code, r.treat_name
+        """,
+        "profile": f"""
+            SELECT 'clusters' AS stage, (SELECT COUNT(DISTINCT cluster_no) FROM harvest_clusters) AS rows
+            UNION ALL SELECT 'pixels', (SELECT COUNT(*) FROM ({cells}))
+            UNION ALL SELECT 'residue', (SELECT COUNT(*) FROM ({RESIDUE_RATES_CLEAN_SQL}))
+            UNION ALL SELECT 'aggregated', (SELECT COUNT(*) FROM ({means}))
+            UNION ALL SELECT 'final', (SELECT COUNT(*) FROM ({by_treatment}))
+        """,
+    }
+
+
+_RESIDUE_SQL = _residue_sql()
+RESIDUE_MEANS_SQL = _RESIDUE_SQL["means"]
+COMBINED_RESIDUE_SQL = _RESIDUE_SQL["combined"]
+RESIDUE_BY_TREATMENT_SQL = _RESIDUE_SQL["by_treatment"]
+RESIDUE_WITH_ELEVATION_SQL = _RESIDUE_SQL["with_elevation"]
+CENTROID_ATTRIBUTES_SQL = _RESIDUE_SQL["centroid_attributes"]
+RESIDUE_BY_COUNTY_TREATMENT_SQL = _RESIDUE_SQL["by_county"]
+RESIDUE_BY_FOREST_TYPE_TREATMENT_SQL = _RESIDUE_SQL["by_forest_type"]
+BEST_TREATMENT_PER_CLUSTER_SQL = _RESIDUE_SQL["best"]
+RESIDUE_SUPPLY_BY_HAZARD_SQL = _RESIDUE_SQL["supply"]
+PROFILE_STAGES_SQL = _RESIDUE_SQL["profile"]
