@@ -6,7 +6,7 @@ import pytest
 
 from frames import assert_same_rows, sql_rows
 from timberline import jobs
-from timberline.plans import boundaries, clusters, forest_types, rasters, residue
+from timberline.plans import boundaries, clusters, forest_types, pixels, rasters, residue
 
 CASES = {
     "residue_rates_clean": (jobs.residue_rates_clean, residue.RESIDUE_RATES_CLEAN_SQL),
@@ -51,6 +51,19 @@ CASES = {
     "best_treatment_per_cluster": (jobs.best_treatment_per_cluster, residue.BEST_TREATMENT_PER_CLUSTER_SQL),
     "residue_supply_by_hazard": (jobs.residue_supply_by_hazard, residue.RESIDUE_SUPPLY_BY_HAZARD_SQL),
     "profile_stages": (jobs.profile_stages, residue.PROFILE_STAGES_SQL),
+    "county_cluster_summary": (jobs.county_cluster_summary, clusters.COUNTY_CLUSTER_SUMMARY_SQL),
+    "polygon_forest_types": (jobs.polygon_forest_types, clusters.POLYGON_FOREST_TYPES_SQL),
+    "forest_class_share_by_cluster": (jobs.forest_class_share_by_cluster, clusters.FOREST_CLASS_SHARE_BY_CLUSTER_SQL),
+    "cluster_ownership_mix": (jobs.cluster_ownership_mix, clusters.CLUSTER_OWNERSHIP_MIX_SQL),
+    "cluster_overlap_pairs": (jobs.cluster_overlap_pairs, clusters.CLUSTER_OVERLAP_PAIRS_SQL),
+    "border_lookup_disagreements": (jobs.border_lookup_disagreements, clusters.BORDER_LOOKUP_DISAGREEMENTS_SQL),
+    "cluster_slope_mean": (jobs.cluster_slope_mean, clusters.CLUSTER_SLOPE_MEAN_SQL),
+    "pixel_cluster_attributes": (jobs.pixel_cluster_attributes, pixels.PIXEL_CLUSTER_ATTRIBUTES_SQL),
+    "biomass_totals_by_county": (jobs.biomass_totals_by_county, pixels.BIOMASS_TOTALS_BY_COUNTY_SQL),
+    "elevation_band_biomass": (jobs.elevation_band_biomass, pixels.ELEVATION_BAND_BIOMASS_SQL),
+    "site_class_distribution_by_county": (
+        jobs.site_class_distribution_by_county, pixels.SITE_CLASS_DISTRIBUTION_BY_COUNTY_SQL
+    ),
 }
 
 

@@ -84,13 +84,13 @@ def projected_boundaries(inp: Inputs) -> DataFrame:
 # Reference SQL of the boundary jobs, over the input tables registered by name.
 
 _POLYGONS = "SELECT fid, layer, name, code, geom FROM boundary_polygons"
-_POLYGON_EDGES = edges_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])
+POLYGON_EDGES_SQL = edges_sql(vertices_sql(_POLYGONS, "fid"), ["fid"])
 _FOREST = "SELECT DISTINCT col, row FROM terrain_cells WHERE elevation_m IS NOT NULL"
 
 
 def polygon_owner_sql(cells: str, layer: str) -> str:
     """``col, row, fid``: the highest-fid polygon of one layer containing each cell centre."""
-    edges = f"SELECT e.* FROM ({_POLYGON_EDGES}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid WHERE b.layer = '{layer}'"
+    edges = f"SELECT e.* FROM ({POLYGON_EDGES_SQL}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid WHERE b.layer = '{layer}'"
     return f"SELECT col, row, MAX(fid) AS fid FROM ({cells_inside_sql(cells, edges, ['fid'])}) GROUP BY col, row"
 
 
@@ -128,7 +128,7 @@ GROUP BY hb.code, ob.name
 
 EXCLUDE_PARK_LAND_SQL = f"""
 WITH park_edges AS (
-  SELECT e.* FROM ({_POLYGON_EDGES}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid
+  SELECT e.* FROM ({POLYGON_EDGES_SQL}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid
   WHERE b.layer = 'ownership' AND b.name = 'FED_PARK'
 ),
 t AS (SELECT DISTINCT col, row, elevation_m, fcid FROM terrain_cells WHERE elevation_m IS NOT NULL),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from timberline.functions import forest
 from timberline.functions.geometry_sql import cells_inside_sql, edges_sql, moments_sql, vertices_sql
 from timberline.functions.projection_sql import albers_inverse_sql
+from timberline.plans.boundaries import POLYGON_EDGES_SQL, polygon_owner_sql
+from timberline.plans.forest_types import MOSAIC_LABELS_SQL
+from timberline.plans.rasters import SLOPE_DEGREES_SQL
 from timberline.functions.geometry import polygon_area
 from timberline.operators.grid import sample_at_points
 from timberline.operators.nearest import nearest_neighbour
@@ -286,6 +289,9 @@ ROUND_COORDS_SQL = f"""
 SELECT cluster_no, round_even(lng, 2) AS lng, round_even(lat, 2) AS lat FROM ({CLUSTER_CENTROIDS_SQL})
 """
 
+# cells of ``{cells}`` (a query of col, row) with each cluster whose polygon holds the centre
+CLUSTER_INSIDE_SQL = cells_inside_sql("{cells}", _CLUSTER_EDGES.replace("{", "{{").replace("}", "}}"), ["cluster_no"])
+
 # one row per cluster and covered terrain cell; a cluster covering no centre keeps one no-data row
 CLUSTER_CELLS_SQL = f"""
 WITH terr AS (SELECT DISTINCT col, row, fcid FROM terrain_cells),
@@ -317,3 +323,108 @@ SELECT p.cluster_no, COUNT(p.col) AS pixels, COUNT(t.elevation_m) AS valued,
 FROM ({CLUSTER_CELLS_SQL}) AS p LEFT JOIN terr AS t ON t.col = p.col AND t.row = p.row
 GROUP BY p.cluster_no
 """
+
+_COVERED_CELLS = f"SELECT * FROM ({CLUSTER_CELLS_SQL}) WHERE col IS NOT NULL"
+_FOREST_CLASS = """
+  CASE WHEN {c} IN ('EP', 'JP', 'KP', 'LP', 'PP', 'PD', 'PL', 'WW', 'WB', 'PW') THEN 'pine'
+       WHEN {c} IN ('MB', 'MD', 'MF', 'MH', 'MP', 'RF', 'WF') THEN 'mixed_conifer'
+       ELSE 'other' END
+"""
+
+
+def _centroid_cells_sql() -> str:
+    return f"""
+    SELECT c.cluster_no, c.x, c.y, c.lng, c.lat,
+      CASE WHEN floor((c.x - g.x0) / g.dx) BETWEEN 0 AND g.ncol - 1 AND floor((g.y0 - c.y) / g.dy) BETWEEN 0 AND g.nrow - 1
+           THEN CAST(floor((c.x - g.x0) / g.dx) AS INTEGER) END AS col,
+      CASE WHEN floor((c.x - g.x0) / g.dx) BETWEEN 0 AND g.ncol - 1 AND floor((g.y0 - c.y) / g.dy) BETWEEN 0 AND g.nrow - 1
+           THEN CAST(floor((g.y0 - c.y) / g.dy) AS INTEGER) END AS row
+    FROM ({CLUSTER_CENTROIDS_SQL}) AS c CROSS JOIN (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m') AS g
+    """
+
+
+def _more_cluster_sql() -> dict[str, str]:
+    cc = _centroid_cells_sql()
+    county_at_cell = f"""
+    WITH cc AS ({cc}),
+    co AS ({polygon_owner_sql("SELECT DISTINCT col, row FROM cc WHERE col IS NOT NULL", "county")})
+    SELECT cc.cluster_no, b.name AS county
+    FROM cc LEFT JOIN co ON co.col = cc.col AND co.row = cc.row LEFT JOIN boundary_polygons AS b ON b.fid = co.fid
+    """
+    county_edges = (
+        f"SELECT e.* FROM ({POLYGON_EDGES_SQL}) AS e JOIN boundary_polygons AS b ON b.fid = e.fid "
+        "WHERE b.layer = 'county'"
+    )
+    exact = f"""
+    WITH p AS (SELECT cluster_no, x AS px, y AS py FROM ({CLUSTER_CENTROIDS_SQL}) WHERE x IS NOT NULL),
+    hits AS (
+      SELECT p.cluster_no, e.fid FROM p JOIN ({county_edges}) AS e
+        ON p.py >= least(e.y1, e.y2) AND p.py < greatest(e.y1, e.y2)
+      WHERE e.x1 + (p.py - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) > p.px
+      GROUP BY p.cluster_no, e.fid HAVING COUNT(*) % 2 = 1
+    )
+    SELECT h.cluster_no, b.name AS county FROM (SELECT cluster_no, MAX(fid) AS fid FROM hits GROUP BY cluster_no) AS h
+    JOIN boundary_polygons AS b ON b.fid = h.fid
+    """
+    grid_cells = f"""
+    WITH g AS (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m')
+    SELECT CAST(c.col AS INTEGER) AS col, CAST(r.row AS INTEGER) AS row FROM g
+    CROSS JOIN LATERAL (SELECT range AS col FROM range(g.ncol)) AS c
+    CROSS JOIN LATERAL (SELECT range AS row FROM range(g.nrow)) AS r
+    """
+    all_inside = cells_inside_sql(grid_cells, _CLUSTER_EDGES, ["cluster_no"])
+    return {
+        "county_summary": f"""
+            WITH px AS (SELECT cluster_no, COUNT(*) AS pixels FROM ({CLUSTER_CELLS_SQL}) GROUP BY cluster_no)
+            SELECT c.county AS County, COUNT(*) AS clusters, SUM(px.pixels) AS pixels
+            FROM ({county_at_cell}) AS c LEFT JOIN px ON px.cluster_no = c.cluster_no
+            GROUP BY c.county
+        """,
+        "polygon_forest_types": f"""
+            SELECT cc.cluster_no, cc.lng, cc.lat, m.REGIONAL_D AS reg_d, {_FOREST_CLASS.format(c="m.REGIONAL_D")} AS forest_class
+            FROM ({cc}) AS cc LEFT JOIN ({MOSAIC_LABELS_SQL}) AS m ON m.col = cc.col AND m.row = cc.row
+        """,
+        "forest_class_share": f"""
+            SELECT p.cluster_no,
+              CASE WHEN m.REGIONAL_D IS NULL THEN NULL ELSE {_FOREST_CLASS.format(c="m.REGIONAL_D")} END AS forest_class,
+              COUNT(*) AS cells
+            FROM ({_COVERED_CELLS}) AS p LEFT JOIN ({MOSAIC_LABELS_SQL}) AS m ON m.col = p.col AND m.row = p.row
+            GROUP BY 1, 2
+        """,
+        "ownership_mix": f"""
+            WITH p AS ({_COVERED_CELLS}),
+            o AS ({polygon_owner_sql("SELECT DISTINCT col, row FROM p", "ownership")})
+            SELECT p.cluster_no, b.name AS owner, COUNT(*) AS cells,
+                   COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY p.cluster_no) AS share
+            FROM p LEFT JOIN o ON o.col = p.col AND o.row = p.row LEFT JOIN boundary_polygons AS b ON b.fid = o.fid
+            GROUP BY p.cluster_no, b.name
+        """,
+        "overlap_pairs": f"""
+            WITH i AS ({all_inside})
+            SELECT a.cluster_no AS cluster_a, b.cluster_no AS cluster_b, COUNT(*) AS shared_cells
+            FROM i AS a JOIN i AS b ON a.col = b.col AND a.row = b.row AND a.cluster_no < b.cluster_no
+            GROUP BY 1, 2
+        """,
+        "border": f"""
+            SELECT g.cluster_no, g.county AS grid_county, e.county AS exact_county
+            FROM ({county_at_cell}) AS g LEFT JOIN ({exact}) AS e ON e.cluster_no = g.cluster_no
+            WHERE g.county IS DISTINCT FROM e.county
+        """,
+        "slope_mean": f"""
+            SELECT d.cluster_no, COUNT(s.slope_deg) AS cells, AVG(s.slope_deg) AS mean_slope_deg
+            FROM (SELECT DISTINCT cluster_no FROM harvest_clusters) AS d
+            LEFT JOIN ({_COVERED_CELLS}) AS p ON p.cluster_no = d.cluster_no
+            LEFT JOIN ({SLOPE_DEGREES_SQL}) AS s ON s.col = p.col AND s.row = p.row
+            GROUP BY d.cluster_no
+        """,
+    }
+
+
+_MORE = _more_cluster_sql()
+COUNTY_CLUSTER_SUMMARY_SQL = _MORE["county_summary"]
+POLYGON_FOREST_TYPES_SQL = _MORE["polygon_forest_types"]
+FOREST_CLASS_SHARE_BY_CLUSTER_SQL = _MORE["forest_class_share"]
+CLUSTER_OWNERSHIP_MIX_SQL = _MORE["ownership_mix"]
+CLUSTER_OVERLAP_PAIRS_SQL = _MORE["overlap_pairs"]
+BORDER_LOOKUP_DISAGREEMENTS_SQL = _MORE["border"]
+CLUSTER_SLOPE_MEAN_SQL = _MORE["slope_mean"]

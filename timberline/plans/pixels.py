@@ -13,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timberline.functions import forest
 from timberline.functions.names import short_band_name
+from timberline.functions.projection_sql import albers_inverse_sql
+from timberline.plans.boundaries import polygon_owner_sql
+from timberline.plans.clusters import CLUSTER_INSIDE_SQL
 from timberline.operators.spatial import CoverLayer, attach_cover
 from timberline.plans.stages import (
     Inputs,
@@ -30,6 +34,9 @@ from timberline.plans.stages import (
 
 YEAR = "2016"
 
+# acres in one 30 m cell, as SQL text
+CELL_ACRES_TEXT = repr(900.0 / forest.SQUARE_METRES_PER_ACRE)
+
 PIXEL_BIOMASS_COLUMNS = ["col", "row", "elevation", "county_name", "bands", "site_class", "lng", "lat"]
 PIXEL_CLUSTER_COLUMNS = [
     "col", "row", "elevation", "county_name", "cluster_no", "land_use", "haz_class", "lng", "lat",
@@ -132,3 +139,64 @@ def uncounted_forest_cells(inp: Inputs) -> DataFrame:
 
 def short_band_names(inp: Inputs) -> list[str]:
     return [short_band_name(b) for b in band_columns(inp.table("biomass_bands"))]
+
+
+# Reference SQL of the pixel jobs that return no map, over the input tables registered by name.
+
+_COUNTY_CELLS = f"""
+WITH f AS (SELECT DISTINCT col, row, elevation_m FROM terrain_cells WHERE elevation_m IS NOT NULL),
+o AS ({polygon_owner_sql("SELECT col, row FROM f", "county")})
+SELECT f.col, f.row, f.elevation_m AS elevation, b.name AS county_name
+FROM f JOIN o ON o.col = f.col AND o.row = f.row JOIN boundary_polygons AS b ON b.fid = o.fid
+"""
+
+PIXEL_CLUSTER_ATTRIBUTES_SQL = albers_inverse_sql(
+    f"""
+    WITH p AS ({_COUNTY_CELLS}),
+    k AS (SELECT col, row, MAX(cluster_no) AS cluster_no FROM ({CLUSTER_INSIDE_SQL.format(cells="SELECT col, row FROM p")}) GROUP BY col, row),
+    cl AS (SELECT DISTINCT cluster_no, own_group, haz_code FROM harvest_clusters)
+    SELECT p.col, p.row, p.elevation, p.county_name, k.cluster_no, cl.own_group AS land_use, cl.haz_code AS haz_class,
+           g.x0 + (p.col + 0.5) * g.dx AS x, g.y0 - (p.row + 0.5) * g.dy AS y
+    FROM p JOIN k ON k.col = p.col AND k.row = p.row JOIN cl ON cl.cluster_no = k.cluster_no
+    CROSS JOIN (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m') AS g
+    WHERE cl.own_group IS NOT NULL AND cl.haz_code IS NOT NULL
+    """,
+    "x",
+    "y",
+    "col, row, elevation, county_name, cluster_no, land_use, haz_class",
+)
+
+_SHORT = (
+    "CASE WHEN strpos(band, 'NoMGT') > 12 THEN lower(substr(band, 11, strpos(band, 'NoMGT') - 12)) "
+    "WHEN strpos(band, 'NoMGT') > 0 THEN '' ELSE lower(band) END"
+)
+
+BIOMASS_TOTALS_BY_COUNTY_SQL = f"""
+WITH p AS ({_COUNTY_CELLS}),
+u AS (
+  SELECT col, row, band, v FROM (SELECT * EXCLUDE (Fl_sit) FROM biomass_bands)
+  UNPIVOT INCLUDE NULLS (v FOR band IN (COLUMNS(* EXCLUDE (col, row))))
+),
+bands AS (SELECT DISTINCT band FROM u),
+agg AS (
+  SELECT p.county_name, u.band, COUNT(u.v) AS cells, AVG(u.v) AS mean, SUM(u.v) * {CELL_ACRES_TEXT} AS total
+  FROM p JOIN u ON u.col = p.col AND u.row = p.row GROUP BY p.county_name, u.band
+)
+SELECT c.county_name, {_SHORT.replace("band", "b.band")} AS band, COALESCE(a.cells, 0) AS cells, a.mean, a.total
+FROM (SELECT DISTINCT county_name FROM p) AS c CROSS JOIN bands AS b
+LEFT JOIN agg AS a ON a.county_name = c.county_name AND a.band = b.band
+"""
+
+ELEVATION_BAND_BIOMASS_SQL = f"""
+SELECT CAST(floor(p.elevation / 500) * 500 AS INTEGER) AS band_m, COUNT(*) AS cells,
+       AVG(b."TotalG7v2_Stem9PlusBiomass_NoMGT_2016") AS stem9plusbiomass,
+       AVG(b."TotalG7v2_BranchBiomass_NoMGT_2016") AS branchbiomass
+FROM ({_COUNTY_CELLS}) AS p LEFT JOIN biomass_bands AS b ON b.col = p.col AND b.row = p.row
+GROUP BY 1
+"""
+
+SITE_CLASS_DISTRIBUTION_BY_COUNTY_SQL = f"""
+SELECT p.county_name, b.Fl_sit AS site_class, COUNT(*) AS cells
+FROM ({_COUNTY_CELLS}) AS p LEFT JOIN biomass_bands AS b ON b.col = p.col AND b.row = p.row
+GROUP BY 1, 2
+"""
