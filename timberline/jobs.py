@@ -305,7 +305,7 @@ def site_class_distribution_by_county(spark: SparkSession, root: str) -> DataFra
 
 def approx_distinct_classes_by_county(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    cells = stages.forest_cells(inp.table("terrain_cells")).select("col", "row", "fcid")
+    cells = stages.cover_cells(inp.table("terrain_cells"), "fcid", forest_only=True)
     cov = attach_cover(cells, [CoverLayer("county", stages.boundary_runs(inp, "county"), "fid", {"county_name": "name", "__fid": "fid"})])
     cov = cov.where(F.col("__fid").isNotNull())
     return cov.groupBy("county_name").agg(F.approx_count_distinct("fcid", 0.01).alias("classes"))

@@ -81,6 +81,25 @@ def blocked_runs(runs: DataFrame, block: int) -> DataFrame:
     )
 
 
+def blocked_cells(cells: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Distinct cells, partitioned once by ``(row, column block)`` for cover joins.
+
+    ``cells`` may repeat a ``(col, row)`` with identical rows.  The rows are
+    hash-partitioned on ``(row, __blk)`` and deduplicated inside that
+    partitioning, so the deduplication, the join with polygon runs on the
+    same key and the per-cell aggregation after it all reuse this one
+    shuffle of the (large) cell table.  A key holds at most ``block`` cells.
+    """
+    b = cells.withColumn("__blk", F.floor(F.col("col") / block).cast("int")).repartition("row", "__blk")
+    return b.dropDuplicates(["row", "__blk", "col"])
+
+
+def _with_block(cells: DataFrame, block: int) -> DataFrame:
+    if "__blk" in cells.columns:
+        return cells
+    return cells.withColumn("__blk", F.floor(F.col("col") / block).cast("int"))
+
+
 def covered_cells(
     cells: DataFrame, runs: DataFrame, id_cols: Sequence[str], block: int = DEFAULT_BLOCK, how: str = "inner"
 ) -> DataFrame:
@@ -91,7 +110,7 @@ def covered_cells(
     with a range filter on ``col``; a run spanning many blocks is split, so
     no single key carries a whole polygon.
     """
-    c = cells.withColumn("__blk", F.floor(F.col("col") / block).cast("int"))
+    c = _with_block(cells, block)
     r = blocked_runs(runs, block).select(
         F.col("row").alias("__rrow"), F.col("__blk").alias("__rblk"), "col_lo", "col_hi", *id_cols
     )
@@ -127,7 +146,9 @@ def attach_cover(cells: DataFrame, layers: Sequence[CoverLayer], block: int = DE
     join.  The aggregation groups on the join key plus ``col``, so it reuses the
     join's partitioning instead of shuffling again.  Cells covered by no
     polygon of a layer get nulls for that layer; every input cell is kept.
-    ``cells`` must be distinct on ``(col, row)``.
+    ``cells`` must be distinct on ``(col, row)``; cells from
+    :func:`blocked_cells` keep their partitioning through the join and the
+    aggregation, so the cell table is shuffled once.
     """
     out_fields: list[tuple[str, object]] = []
     for layer in layers:
@@ -153,9 +174,9 @@ def attach_cover(cells: DataFrame, layers: Sequence[CoverLayer], block: int = DE
     for p in pieces[1:]:
         runs = runs.unionByName(p)
 
-    cell_cols = [c for c in cells.columns if c not in ("col", "row")]
-    c = cells.select("col", "row", F.struct(*cell_cols).alias("__cell") if cell_cols else F.lit(None).alias("__cell"))
-    c = c.withColumn("__blk", F.floor(F.col("col") / block).cast("int"))
+    cell_cols = [c for c in cells.columns if c not in ("col", "row", "__blk")]
+    c = _with_block(cells, block)
+    c = c.select("col", "row", "__blk", F.struct(*cell_cols).alias("__cell") if cell_cols else F.lit(None).alias("__cell"))
     r = blocked_runs(runs, block).select(
         F.col("row").alias("__rrow"), F.col("__blk").alias("__rblk"), "col_lo", "col_hi", "__layer", "__order", "__payload"
     )

@@ -17,7 +17,7 @@ from timberline.functions.geometry_sql import (
 from timberline.functions.projection_sql import albers_inverse_sql
 from timberline.operators.spatial import CoverLayer, attach_cover, rasterize
 from timberline.plans.forest_types import MOSAIC_LABELS_SQL
-from timberline.plans.stages import Inputs, boundary_runs, forest_cells, projected
+from timberline.plans.stages import Inputs, boundary_runs, cover_cells, projected
 
 LAYERS = ("county", "fire_hazard", "ownership")
 CELL_HECTARES = 0.09
@@ -54,7 +54,7 @@ def county_area_check(inp: Inputs) -> DataFrame:
 
 def hazard_ownership_forest_area(inp: Inputs) -> DataFrame:
     """Forest cells and hectares per fire hazard class and owner agency."""
-    cells = forest_cells(inp.table("terrain_cells")).select("col", "row")
+    cells = cover_cells(inp.table("terrain_cells"), forest_only=True)
     cov = attach_cover(
         cells,
         [
@@ -69,7 +69,7 @@ def hazard_ownership_forest_area(inp: Inputs) -> DataFrame:
 
 def exclude_park_land(inp: Inputs, park_name: str = "FED_PARK") -> DataFrame:
     """Forest cells whose centre lies in no park ownership polygon."""
-    cells = forest_cells(inp.table("terrain_cells"))
+    cells = cover_cells(inp.table("terrain_cells"), "elevation_m", "fcid", forest_only=True)
     runs = boundary_runs(inp, "ownership", where=F.col("name") == park_name)
     cov = attach_cover(cells, [CoverLayer("park", runs, "fid", {"__park": "fid"})])
     return cov.where(F.col("__park").isNull()).select("col", "row", "elevation_m", "fcid")

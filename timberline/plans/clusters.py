@@ -34,6 +34,7 @@ from timberline.plans.stages import (
     cluster_pixels,
     all_cluster_runs,
     cluster_table,
+    cover_cells,
     distinct_cells,
     forest_type_mosaic,
     projected,
@@ -133,7 +134,7 @@ def overlap_pairs(inp: Inputs, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def elevation_stats(inp: Inputs) -> DataFrame:
-    cells = distinct_cells(inp.table("terrain_cells")).select("col", "row", "fcid", "elevation_m")
+    cells = cover_cells(inp.table("terrain_cells"), "fcid", "elevation_m")
     px = cluster_pixels(inp, cells)
     e = F.col("elevation_m")
     return px.groupBy("cluster_no").agg(
@@ -250,7 +251,7 @@ def centroid_lookup(inp: Inputs) -> DataFrame:
 
 def covered_pairs(inp: Inputs) -> DataFrame:
     """``cluster_no, col, row`` for every cluster and covered terrain cell (no placeholder rows)."""
-    cells = distinct_cells(inp.table("terrain_cells")).select("col", "row")
+    cells = cover_cells(inp.table("terrain_cells"))
     return covered_cells(cells, all_cluster_runs(inp), ["cluster_no"])
 
 

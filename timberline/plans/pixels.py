@@ -26,6 +26,7 @@ from timberline.plans.stages import (
     boundary_runs,
     all_cluster_runs,
     cluster_table,
+    cover_cells,
     forest_cells,
     forest_type_mosaic,
     null_bands_map,
@@ -54,7 +55,9 @@ def county_forest_cells(inp: Inputs, with_cluster: bool = False) -> DataFrame:
     ``cluster_no, land_use, haz_class`` of the highest-numbered covering
     cluster (null when none).  One cover join serves both layers.
     """
-    cells = forest_cells(inp.table("terrain_cells")).select("col", "row", F.col("elevation_m").alias("elevation"))
+    cells = cover_cells(inp.table("terrain_cells"), "elevation_m", forest_only=True).withColumnRenamed(
+        "elevation_m", "elevation"
+    )
     layers = [CoverLayer("county", boundary_runs(inp, "county"), "fid", {"county_name": "name", "__county_fid": "fid"})]
     if with_cluster:
         layers.append(
@@ -132,7 +135,7 @@ def zero_filled(df: DataFrame, biomass: DataFrame) -> DataFrame:
 
 def uncounted_forest_cells(inp: Inputs) -> DataFrame:
     """Forest pixels in no county: ``col, row, lng, lat``."""
-    cells = forest_cells(inp.table("terrain_cells")).select("col", "row")
+    cells = cover_cells(inp.table("terrain_cells"), forest_only=True)
     cov = attach_cover(cells, [CoverLayer("county", boundary_runs(inp, "county"), "fid", {"__fid": "fid"})])
     return with_centre_lonlat(cov.where(F.col("__fid").isNull()).select("col", "row"), inp.grid)
 

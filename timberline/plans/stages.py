@@ -20,7 +20,7 @@ from timberline.functions.crs import with_inverse
 from timberline.functions.geometry import polygon_area, polygon_centroid, project_geometry
 from timberline.functions.names import short_band_name
 from timberline.operators.grid import Grid, load_grid
-from timberline.operators.spatial import CoverLayer, attach_cover, cover_intervals, covered_cells
+from timberline.operators.spatial import CoverLayer, attach_cover, blocked_cells, cover_intervals, covered_cells
 from timberline.operators.table import bands_map, bounded_broadcast
 from timberline.session import work_root
 from timberline.sources.tables import read_table
@@ -62,7 +62,8 @@ class Inputs:
         (``spark.checkpoint.dir``): later branches read them instead of
         re-running the plan, the lineage is cut, and the rows survive the loss
         of the executors that computed them.  Only small derived tables
-        (per polygon, per cluster) go through here, never cell tables.
+        (per cluster) that feed many branches go through here, never cell
+        tables; a table used once or twice is cheaper to recompute than to write.
         """
         memo = self.__dict__.setdefault("_shared", {})
         if name not in memo:
@@ -84,6 +85,18 @@ def forest_cells(terrain: DataFrame) -> DataFrame:
     return distinct_cells(terrain).where(F.col("elevation_m").isNotNull())
 
 
+def cover_cells(terrain: DataFrame, *cols: str, forest_only: bool = False) -> DataFrame:
+    """Distinct terrain cells ready for cover joins: ``col, row, cols..., __blk``.
+
+    Rows repeated on a cell are identical copies, so filtering to forest cells
+    before the deduplication keeps the same cells.  See :func:`blocked_cells`.
+    """
+    t = terrain
+    if forest_only:
+        t = t.where(F.col("elevation_m").isNotNull())
+    return blocked_cells(t.select("col", "row", *cols))
+
+
 def with_centre(cells: DataFrame, grid: Grid, x: str = "x", y: str = "y") -> DataFrame:
     return cells.withColumns({x: grid.centre_x(F.col("col")), y: grid.centre_y(F.col("row"))})
 
@@ -122,8 +135,8 @@ def areas(polys_proj: DataFrame, id_cols: list[str]) -> DataFrame:
 
 
 def cluster_table(inp: Inputs) -> DataFrame:
-    """Distinct clusters with geometry projected to the grid CRS (computed once per job)."""
-    return inp.shared("clusters", lambda: projected(distinct_clusters(inp.table("harvest_clusters")), inp.grid))
+    """Distinct clusters with geometry projected to the grid CRS."""
+    return inp.reused("clusters", lambda: projected(distinct_clusters(inp.table("harvest_clusters")), inp.grid))
 
 
 def cluster_runs(clusters_proj: DataFrame, grid: Grid) -> DataFrame:
@@ -261,7 +274,7 @@ def cluster_pixels(
     else:
         runs = all_cluster_runs(inp)
     if cells is None:
-        cells = distinct_cells(inp.table("terrain_cells")).select("col", "row", "fcid")
+        cells = cover_cells(inp.table("terrain_cells"), "fcid")
     ids = ["cluster_no", "own_group", "haz_code"]
     pairs = covered_cells(cells, runs, ids)
     pairs = pairs.withColumn("fcid", F.coalesce(F.col("fcid"), F.lit(forest.NODATA_CLASS)))
