@@ -157,7 +157,10 @@ def residue_supply_by_hazard(spark: SparkSession, root: str) -> DataFrame:
     rates = rates.select(
         "FCID2018", "treat_name", sum(F.coalesce(F.col(m), F.lit(0.0)) for m in forest.MEASURES).alias("per_acre")
     )
-    j = counts.join(bounded_broadcast(rates), counts["fcid"] == F.col("FCID2018"))
+    j = counts.join(
+        bounded_broadcast(rates, bound_by=inp.table("residue_rates"), extra_rows=len(forest.TREATMENTS)),
+        counts["fcid"] == F.col("FCID2018"),
+    )
     return j.groupBy("haz_code", "treat_name").agg(
         F.sum("n").alias("pixels"), (F.sum(F.col("n") * F.col("per_acre")) * F.lit(CELL_ACRES)).alias("tons")
     )

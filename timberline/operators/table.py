@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound_by: DataFrame | None = None, extra_rows: int = 0
+) -> DataFrame:
     """Mark a dimension table for broadcast only when its row count is within ``max_rows``.
 
-    The count is one small job over a small table.  Above the bound the table
+    The count is one small job.  ``bound_by`` is an input table whose row count
+    plus ``extra_rows`` bounds ``df``'s (a cleaned copy with a few rows
+    added); counting it reads only file metadata.  Above the bound the table
     is returned unmarked and the optimizer plans a shuffle join instead.
     """
-    n = df.count()
+    n = (bound_by.count() + extra_rows) if bound_by is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

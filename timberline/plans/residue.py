@@ -80,14 +80,17 @@ def residue_rates_validation(rates: DataFrame) -> DataFrame:
     return flagged.select("row_name", F.explode("__reasons").alias("reason"))
 
 
-def residue_means(pixels: DataFrame, cents: DataFrame, residue: DataFrame) -> DataFrame:
+def residue_means(
+    pixels: DataFrame, cents: DataFrame, residue: DataFrame, raw_rates: DataFrame | None = None
+) -> DataFrame:
     """Mean residue per cluster and treatment, all-zero rows included.
 
     ``pixels``: ``cluster_no, fcid`` rows (no-data as the no-data class);
-    ``cents``: ``cluster_no, lng, lat``; ``residue``: the clean residue table.
+    ``cents``: ``cluster_no, lng, lat``; ``residue``: the clean residue table,
+    made from ``raw_rates`` when given (whose row count then bounds it).
     """
     counts = pixels.groupBy("cluster_no", "fcid").agg(F.count(F.lit(1)).alias("__n"))
-    res = bounded_broadcast(residue)
+    res = bounded_broadcast(residue, bound_by=raw_rates, extra_rows=len(forest.TREATMENTS))
     paired = counts.join(res, counts["fcid"] == res["FCID2018"])
     aggs = [F.sum("__n").alias("__total")]
     for m in MEASURES:
@@ -108,8 +111,8 @@ def residue_means(pixels: DataFrame, cents: DataFrame, residue: DataFrame) -> Da
 def cluster_residue(inp: Inputs) -> DataFrame:
     """Mean residue per cluster and treatment before attributes and filters."""
     pixels = cluster_pixels(inp).select("cluster_no", "fcid")
-    residue = residue_rates_clean(inp.table("residue_rates"))
-    return residue_means(pixels, cluster_centroids(inp), residue)
+    raw = inp.table("residue_rates")
+    return residue_means(pixels, cluster_centroids(inp), residue_rates_clean(raw), raw)
 
 
 def with_centroid_attributes(inp: Inputs, means: DataFrame, cents: DataFrame | None = None) -> DataFrame:

@@ -37,7 +37,12 @@ class Inputs:
     root: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """One DataFrame per input table and job: the files are listed once, and
+        identical scans in different branches are recognised as the same."""
+        tables = self.__dict__.setdefault("_tables", {})
+        if name not in tables:
+            tables[name] = read_table(self.spark, self.root, name)
+        return tables[name]
 
     @property
     def grid(self) -> Grid:
@@ -221,7 +226,9 @@ def null_bands_map(biomass: DataFrame, fill: float | None = None):
 
 def labels_table(inp: Inputs) -> DataFrame:
     """The small value-to-label table of the regional maps, broadcast when bounded."""
-    return bounded_broadcast(inp.table("forest_code_labels").select("map_name", "value", "regional_d"))
+    return inp.reused(
+        "labels", lambda: bounded_broadcast(inp.table("forest_code_labels").select("map_name", "value", "regional_d"))
+    )
 
 
 def forest_type_mosaic(inp: Inputs, restrict: DataFrame | None = None) -> DataFrame:
