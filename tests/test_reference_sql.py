@@ -64,6 +64,8 @@ CASES = {
     "site_class_distribution_by_county": (
         jobs.site_class_distribution_by_county, pixels.SITE_CLASS_DISTRIBUTION_BY_COUNTY_SQL
     ),
+    "crop_to_extent": (jobs.crop_to_extent, rasters.CROP_TO_EXTENT_SQL),
+    "nearest_cluster": (jobs.nearest_cluster, clusters.NEAREST_CLUSTER_SQL),
 }
 
 

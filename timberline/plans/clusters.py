@@ -429,3 +429,20 @@ CLUSTER_OWNERSHIP_MIX_SQL = _MORE["ownership_mix"]
 CLUSTER_OVERLAP_PAIRS_SQL = _MORE["overlap_pairs"]
 BORDER_LOOKUP_DISAGREEMENTS_SQL = _MORE["border"]
 CLUSTER_SLOPE_MEAN_SQL = _MORE["slope_mean"]
+
+# every other cluster's centroid distance, the nearest kept (ties: smaller id)
+NEAREST_CLUSTER_SQL = f"""
+WITH c AS (SELECT cluster_no, x, y FROM ({CLUSTER_CENTROIDS_SQL})),
+d AS (
+  SELECT a.cluster_no, b.cluster_no AS other, pow(a.x - b.x, 2) + pow(a.y - b.y, 2) AS d2
+  FROM c AS a JOIN c AS b ON a.cluster_no <> b.cluster_no
+  WHERE a.x IS NOT NULL AND b.x IS NOT NULL
+),
+best AS (
+  SELECT cluster_no, other, d2 FROM (
+    SELECT *, row_number() OVER (PARTITION BY cluster_no ORDER BY d2, other) AS k FROM d
+  ) WHERE k = 1
+)
+SELECT c.cluster_no, best.other AS nearest_cluster_no, best.d2
+FROM c LEFT JOIN best ON best.cluster_no = c.cluster_no
+"""

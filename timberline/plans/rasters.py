@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions.names import db_safe_names, short_band_name
-from timberline.functions.projection_sql import albers_inverse_sql
+from timberline.functions.projection_sql import ALBERS_CONSTANTS_SQL, albers_forward_sql, albers_inverse_sql
 from timberline.operators import raster as rops
 from timberline.plans.stages import (
     Inputs,
@@ -255,3 +255,30 @@ def layer_safe_names(bio: DataFrame) -> DataFrame:
     safe = db_safe_names(bio.columns)
     rows = [(i, c, s) for i, (c, s) in enumerate(zip(bio.columns, safe), start=1)]
     return bio.sparkSession.createDataFrame(rows, "position int, raw_name string, safe_name string")
+
+
+def _crop_box_sql(box: tuple[float, float, float, float] = CROP_BOX, steps: int = 200) -> str:
+    """The box's outline, densified and projected, and the cells whose squares meet its bounds."""
+    lon0, lat0, lon1, lat1 = box
+    fx, fy = albers_forward_sql("p.lon", "p.lat")
+    outline = f"""
+    SELECT {lon0} + ({lon1} - {lon0}) * k.range / {steps} AS lon, lat FROM range({steps + 1}) AS k, (VALUES ({lat0}), ({lat1})) AS v(lat)
+    UNION ALL
+    SELECT lon, {lat0} + ({lat1} - {lat0}) * k.range / {steps} AS lat FROM range({steps + 1}) AS k, (VALUES ({lon0}), ({lon1})) AS v(lon)
+    UNION ALL
+    SELECT -120.0 AS lon, lat FROM (VALUES ({lat0}), ({lat1})) AS v(lat) WHERE {lon0} < -120.0 AND -120.0 < {lon1}
+    """
+    return f"""
+    WITH b AS (
+      SELECT MIN({fx}) AS xmin, MAX({fx}) AS xmax, MIN({fy}) AS ymin, MAX({fy}) AS ymax
+      FROM ({outline}) AS p CROSS JOIN ({ALBERS_CONSTANTS_SQL}) AS k
+    ),
+    g AS (SELECT * FROM raster_grids WHERE grid_name = 'fl_ele_30m')
+    SELECT DISTINCT t.col, t.row, t.elevation_m, t.fcid
+    FROM terrain_cells AS t CROSS JOIN b CROSS JOIN g
+    WHERE g.x0 + (t.col + 1) * g.dx >= b.xmin AND g.x0 + t.col * g.dx <= b.xmax
+      AND g.y0 - t.row * g.dy >= b.ymin AND g.y0 - (t.row + 1) * g.dy <= b.ymax
+    """
+
+
+CROP_TO_EXTENT_SQL = _crop_box_sql()
