@@ -159,3 +159,55 @@ def test_cover_of_made_up_shapes(spark):
     assert not any(k[0] == 5 for k in got)
     hole = {(c, r) for i, c, r in got if i == 1}
     assert (4, 15) not in hole and (1, 18) in hole
+
+
+def _star(cx, cy, radii, turn):
+    n = len(radii)
+    pts = [
+        (cx + r * np.cos(turn + 2 * np.pi * k / n), cy + r * np.sin(turn + 2 * np.pi * k / n))
+        for k, r in enumerate(radii)
+    ]
+    return [{"x": float(x), "y": float(y)} for x, y in pts + pts[:1]]
+
+
+def test_cover_runs_match_brute_force_on_random_shapes(spark):
+    """Random star-shaped polygons, some with a hole or a second part, on a 40 x 30 grid."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from timberline.operators.grid import Grid
+    from timberline.operators.spatial import cover_intervals, rasterize
+
+    grid = Grid("g", "EPSG:3310", 0.0, 300.0, 10.0, 10.0, 40, 30)
+    cc, rr = np.meshgrid(np.arange(40), np.arange(30))
+    cols, rows = cc.ravel(), rr.ravel()
+    pts = _centres(grid, cols, rows)
+    shape = st.tuples(
+        st.floats(20, 380), st.floats(20, 280),
+        st.lists(st.floats(3, 90), min_size=3, max_size=12), st.floats(0, 6.28),
+        st.booleans(), st.booleans(),
+    )
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(shape, min_size=1, max_size=4))
+    def check(shapes):
+        feats = []
+        for i, (cx, cy, radii, turn, hole, second) in enumerate(shapes, start=1):
+            part = [_star(cx, cy, radii, turn)]
+            if hole:
+                part.append(_star(cx, cy, [min(radii) * 0.4] * 5, turn))
+            parts = [part]
+            if second:
+                parts.append([_star(cx + 150, cy - 100, radii[:3], turn)])
+            feats.append((i, parts))
+        df = spark.createDataFrame(feats, "id long, geom array<array<array<struct<x:double,y:double>>>>")
+        got = {(r["id"], r["col"], r["row"]) for r in rasterize(cover_intervals(df, grid, ["id"]), ["id"]).collect()}
+        want, near = set(), set()
+        for i, g in feats:
+            parts = [[np.array([[v["x"], v["y"]] for v in r]) for r in p] for p in g]
+            ins, dist = brute.inside(pts, parts)
+            want |= {(i, int(c), int(r)) for c, r in zip(cols[ins], rows[ins])}
+            near |= {(i, int(c), int(r)) for c, r in zip(cols[dist < 1e-6], rows[dist < 1e-6])}
+        assert not ((got ^ want) - near)
+
+    check()

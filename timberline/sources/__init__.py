@@ -1 +1 @@
-"""sources."""
+"""Reading dataset folders and binary GIS files (GeoTIFF, shapefile, DBF), and writing result tables."""

@@ -1 +1,7 @@
-"""streaming."""
+"""Streaming entry points.
+
+Forest inventory inputs (rasters, polygons, residue tables) arrive as whole
+files and every job here is a batch plan; there is no stream to consume.  A
+job's output folder can still feed a ``readStream`` file source downstream,
+since every table is written through Spark's commit protocol.
+"""
