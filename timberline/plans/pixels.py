@@ -28,7 +28,8 @@ from timberline.plans.stages import (
     cluster_table,
     cover_cells,
     forest_cells,
-    forest_type_mosaic,
+    first_map_labels,
+    mosaic_label,
     null_bands_map,
     with_centre_lonlat,
 )
@@ -95,6 +96,8 @@ def regional_pixel_table(inp: Inputs) -> DataFrame:
     The three per-pixel inputs describe the same cells, so they are joined on
     the cell key; their rounded centre coordinates are distinct per cell, which
     makes this the same match as a join on rounded longitude/latitude.  A
+    covered pixel whose first map has no label gets a null ``reg_d``, as it
+    has no mosaic row.  A
     clustered pixel always lies in the biomass pixel table, whose nulls are
     zeros here: a cell without a biomass row gets all 60 layers and the site
     class as 0.
@@ -103,13 +106,17 @@ def regional_pixel_table(inp: Inputs) -> DataFrame:
         subset=["elevation", "county_name", "cluster_no", "land_use", "haz_class"]
     )
     biomass = inp.table("biomass_bands")
-    mosaic = forest_type_mosaic(inp).withColumnRenamed("REGIONAL_D", "reg_d")
     out = base.join(biomass, ["col", "row"], "left").select(
         *base.columns,
         bands_of(biomass, fill=0.0).alias("bands"),
         F.coalesce(F.col("Fl_sit"), F.lit(0)).alias("site_class"),
     )
-    out = out.join(mosaic, ["col", "row"], "left").withColumn("year", F.lit(YEAR))
+    # every pixel here is a forest cell, so its mosaic label follows from the
+    # first covering map alone: no second pass over the terrain table
+    first = first_map_labels(inp).withColumn("__covered", F.lit(True))
+    out = out.join(first, ["col", "row"], "left").select(
+        *out.columns, mosaic_label(F.col("__label")).alias("reg_d"), F.lit(YEAR).alias("year")
+    )
     return with_centre_lonlat(out, inp.grid).select(*REGIONAL_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.functions import forest
@@ -21,7 +21,7 @@ from timberline.functions.geometry import polygon_area, polygon_centroid, projec
 from timberline.functions.names import short_band_name
 from timberline.operators.grid import Grid, load_grid
 from timberline.operators.spatial import CoverLayer, attach_cover, blocked_cells, cover_intervals, covered_cells
-from timberline.operators.table import bands_map, bounded_broadcast
+from timberline.operators.table import bands_map, bounded_broadcast, dedupe_first
 from timberline.session import work_root
 from timberline.sources.tables import read_table
 
@@ -231,6 +231,30 @@ def labels_table(inp: Inputs) -> DataFrame:
     )
 
 
+def first_map_labels(inp: Inputs, restrict: DataFrame | None = None) -> DataFrame:
+    """``col, row, __label`` for every cell some regional map covers with a non-null code.
+
+    The label is that of the first covering map in north, south,
+    north_interior order (null when its code has no label).  With
+    ``restrict`` (a DataFrame of ``col, row``), only those cells.
+    """
+    regional = inp.table("regional_forest_cells").where(F.col("code").isNotNull())
+    if restrict is not None:
+        regional = regional.join(restrict.select("col", "row").distinct(), ["col", "row"], "left_semi")
+    first = dedupe_first(regional.select("col", "row", "map_name", "code"), ["col", "row"], forest.map_priority(F.col("map_name")))
+    labels = labels_table(inp)
+    return first.join(
+        labels,
+        (first["map_name"] == labels["map_name"]) & (first["code"] == labels["value"]),
+        "left",
+    ).select("col", "row", F.col("regional_d").alias("__label"))
+
+
+def mosaic_label(covered_label: Column) -> Column:
+    """The mosaic label of a forest cell from its first-map label row (null when uncovered)."""
+    return F.when(F.col("__covered").isNull(), F.lit(forest.OTHER)).otherwise(covered_label)
+
+
 def forest_type_mosaic(inp: Inputs, restrict: DataFrame | None = None) -> DataFrame:
     """``col, row, REGIONAL_D`` for forest cells, before coordinates are added.
 
@@ -240,23 +264,14 @@ def forest_type_mosaic(inp: Inputs, restrict: DataFrame | None = None) -> DataFr
     (a DataFrame of ``col, row``), only those cells are computed.
     """
     cells = forest_cells(inp.table("terrain_cells")).select("col", "row")
-    regional = inp.table("regional_forest_cells").where(F.col("code").isNotNull())
+    keys = None
     if restrict is not None:
         keys = restrict.select("col", "row").distinct()
         cells = cells.join(keys, ["col", "row"], "left_semi")
-        regional = regional.join(keys, ["col", "row"], "left_semi")
-    first = regional.groupBy("col", "row").agg(
-        F.min_by(F.struct("map_name", "code"), forest.map_priority(F.col("map_name"))).alias("__m")
-    )
-    labels = labels_table(inp)
-    first = first.join(
-        labels,
-        (F.col("__m.map_name") == labels["map_name"]) & (F.col("__m.code") == labels["value"]),
-        "left",
-    ).select("col", "row", F.lit(True).alias("__covered"), F.col("regional_d").alias("__label"))
+    first = first_map_labels(inp, keys).withColumn("__covered", F.lit(True))
     m = cells.join(first, ["col", "row"], "left")
     m = m.where(F.col("__covered").isNull() | F.col("__label").isNotNull())
-    return m.select("col", "row", F.coalesce("__label", F.lit(forest.OTHER)).alias("REGIONAL_D"))
+    return m.select("col", "row", mosaic_label(F.col("__label")).alias("REGIONAL_D"))
 
 
 # ---------------------------------------------------------------- cluster pixels
