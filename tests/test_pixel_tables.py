@@ -16,7 +16,7 @@ from timberline.plans.stages import CELL_GRID
 
 
 def _owner(spark, pts, polys, key, order):
-    """Highest-``order`` polygon containing each point, and the points too close to an edge to judge."""
+    """Highest-``order`` polygon containing each point, and the points too close to an edge to decide."""
     best = np.full(len(pts), None, dtype=object)
     best_order = np.full(len(pts), -np.inf)
     unsure = np.zeros(len(pts), dtype=bool)
