@@ -23,6 +23,7 @@ def build_session(
     Adaptive execution re-plans joins and partition counts from runtime sizes
     (a broadcast happens only when the measured side is below the threshold),
     and skew-join splitting guards the hot forest classes and counties.
+    Checkpoint files of tables no longer referenced are removed by Spark.
     ``min_partition_size`` bounds how far adaptive execution merges small
     shuffle partitions; lower it for small inputs whose per-row work
     (projection, band maps) is CPU-heavy, so that work still spreads over
@@ -37,6 +38,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if driver_memory:
         b = b.config("spark.driver.memory", driver_memory)
