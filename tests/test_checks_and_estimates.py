@@ -88,3 +88,20 @@ def test_saved_projection_inverts_to_the_input(spark, small):
     assert len(j) == vertices(src, "geom").count()
     assert np.max(np.abs(j["lon"] - j["x"])) < 1e-9
     assert np.max(np.abs(j["lat"] - j["y"])) < 1e-9
+
+
+def test_validations_pass_the_valid_rows_on(spark, odd):
+    from timberline.session import dataset_key, work_root
+
+    q = jobs.terrain_cells_validation(spark, odd).toPandas()
+    folder = f"{work_root(spark)}/{dataset_key(odd)}"
+    passed = spark.read.parquet(f"{folder}/terrain_cells_passed").toPandas()
+    terrain = spark.read.parquet(f"{odd}/terrain_cells.parquet").dropDuplicates(["col", "row"]).toPandas()
+    bad = set(zip(q[q["reason"] != "repeated"]["col"], q[q["reason"] != "repeated"]["row"]))
+    assert set(zip(passed["col"], passed["row"])) == set(zip(terrain["col"], terrain["row"])) - bad
+    assert not passed.duplicated(["col", "row"]).any()
+
+    rq = jobs.residue_rates_validation(spark, odd).toPandas()
+    rpassed = spark.read.parquet(f"{folder}/residue_rates_passed").toPandas()
+    rates = spark.read.parquet(f"{odd}/residue_rates.parquet").toPandas()
+    assert set(rpassed["row_name"]) == set(rates["row_name"]) - set(rq["row_name"])

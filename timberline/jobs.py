@@ -49,9 +49,14 @@ def residue_rates_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def residue_rates_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of residue CSV rows with reasons; the clean rows pass on."""
+    """Quarantine of residue CSV rows with reasons, written; the rows passing every check are
+    written beside it (``residue_rates_passed``) for the jobs downstream."""
     inp = _inputs(spark, root)
-    return _written(spark, residue.residue_rates_validation(inp.table("residue_rates")), "residue_rates_quarantine", root)
+    rates = inp.table("residue_rates")
+    quarantine = _written(spark, residue.residue_rates_validation(rates), "residue_rates_quarantine", root)
+    passed = rates.join(quarantine.select("row_name"), "row_name", "left_anti")
+    sinks.write_table(passed, _out(spark, "residue_rates_passed", root))
+    return quarantine
 
 
 def cluster_pixels(spark: SparkSession, root: str) -> DataFrame:
@@ -395,9 +400,15 @@ def exclude_park_land(spark: SparkSession, root: str) -> DataFrame:
 
 
 def terrain_cells_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of failing terrain cells (outside, repeated, conflicting), written."""
-    q = rasters.terrain_cells_checks(_inputs(spark, root))
-    return _written(spark, q, "terrain_cells_quarantine", root)
+    """Quarantine of failing terrain cells (outside, repeated, conflicting), written; one row
+    per valid cell (on the grid, its copies identical) is written beside it
+    (``terrain_cells_passed``)."""
+    inp = _inputs(spark, root)
+    quarantine = _written(spark, rasters.terrain_cells_checks(inp), "terrain_cells_quarantine", root)
+    bad = quarantine.where(F.col("reason") != "repeated").select("col", "row")
+    passed = stages.distinct_cells(inp.table("terrain_cells")).join(bad, ["col", "row"], "left_anti")
+    sinks.write_table(passed, _out(spark, "terrain_cells_passed", root))
+    return quarantine
 
 
 def biomass_band_profile(spark: SparkSession, root: str) -> DataFrame:
