@@ -145,3 +145,30 @@ def test_sample_at_points_and_masks(spark):
     by = spark.createDataFrame([(0, 0)], "col int, row int")
     assert [(r["col"], r["row"]) for r in mask(cells, by).collect()] == [(0, 0)]
     assert sorted((r["col"], r["row"]) for r in mask(cells, by, inverse=True).collect()) == [(3, 2), (9, 9)]
+
+
+def test_region_writes_split_a_hot_region(spark, tmp_path):
+    """A region holding most rows is written by several tasks, each file sorted; rewrites replace only it."""
+    import os
+
+    from timberline.sources.sinks import read_region, write_by_region
+
+    rows = [("big", i, float(i)) for i in range(6000)] + [("small", i, float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "region string, k int, v double").repartition(6)
+    path = str(tmp_path / "out")
+    # at this size adaptive execution would merge all ranges into one task; keep them apart
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_by_region(df, path, "region", [F.col("k").desc()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    big_files = [f for f in os.listdir(os.path.join(path, "region=big")) if f.endswith(".parquet")]
+    assert len(big_files) > 1
+    for f in big_files:
+        ks = [r["k"] for r in spark.read.parquet(os.path.join(path, "region=big", f)).collect()]
+        assert ks == sorted(ks, reverse=True)
+    write_by_region(df.where(F.col("region") == "small").withColumn("v", F.lit(-1.0)), path, "region", ["k"])
+    assert read_region(spark, path, "region", "big", ["k", "v"]).count() == 6000
+    assert {r["v"] for r in read_region(spark, path, "region", "small", ["v"]).collect()} == {-1.0}
