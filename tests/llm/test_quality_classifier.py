@@ -61,4 +61,4 @@ def test_descent_reaches_the_optimum():
 def test_repetition_marks_match_word_lists():
     text = "  a b a c\n\nc d é é   x y z w v x a "
     words = text.split()
-    assert qc.repetition_marks(np.frombuffer(text.encode(), np.uint8)).tolist() == [w in words[max(0, i - 4) : i] for i, w in enumerate(words)]
+    assert qc.repetition_marks(text).tolist() == [w in words[max(0, i - 4) : i] for i, w in enumerate(words)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +31,28 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
 def held_out(doc_id: str):
     """Whether a document belongs to the third of ids that classifiers never learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spreads the bits of 64-bit numbers, one to one."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+_LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash for each word of a text, the same in every process."""
+    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    blank = np.concatenate([[True], (data == 32) | ((data > 8) & (data < 14)), [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    if not len(edges):
+        return np.zeros(0, np.uint64)
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    ends = np.cumsum(lengths)
+    place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
+    factor = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64) << np.uint64(9)) | np.uint64(1)
+    letters = _LETTERS[data[~blank[1:-1]]] * factor[place]
+    return mix(np.add.reduceat(letters, ends - lengths) + lengths.astype(np.uint64))

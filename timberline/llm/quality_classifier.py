@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.llm.common import free_names, held_out, read_table
+from timberline.llm.common import free_names, held_out, read_table, word_hashes
 
 #: Buckets of the hashed n-grams, as a power of two, and the longest n-gram in bytes.
 BUCKET_BITS = 18
@@ -32,17 +32,9 @@ BUCKETS = (1 << BUCKET_BITS) + (1 << MARKS)
 MAX_ROWS = 8_000
 
 
-def repetition_marks(data: np.ndarray) -> np.ndarray:
-    """For each word of a UTF-8 text, whether it equals one of the four words before it."""
-    blank = np.concatenate([[True], data <= 32, [True]])
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
-    if not len(edges):
-        return np.zeros(0, bool)
-    data, edges = data[edges[0] :].astype(np.uint32), edges - edges[0]
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    letters = np.where(data > 32, (data + np.uint32(1)) * (place.astype(np.uint32) * np.uint32(2654435761) ^ (data * data)), 0)
-    word = np.add.reduceat(letters, starts, dtype=np.uint32) ^ (lengths.astype(np.uint32) << np.uint32(20))
+def repetition_marks(text: str | None) -> np.ndarray:
+    """For each word of a text, whether it equals one of the four words before it."""
+    word = word_hashes(text)
     marks = np.zeros(len(word), bool)
     for lag in range(1, 5):
         marks[lag:] |= word[lag:] == word[:-lag]
@@ -66,10 +58,10 @@ class Indicators:
                 gram = (gram[: len(part) - n + 1] << np.uint32(8)) | part[n - 1 :]
                 mixed = (gram + np.uint32(n)) * np.uint32(2654435761)
                 self.seen[(mixed ^ (mixed >> np.uint32(15))) * np.uint32(2246822519) >> np.uint32(32 - BUCKET_BITS)] = True
-            marks = repetition_marks(part)
-            if len(marks) >= MARKS:
-                patterns = np.lib.stride_tricks.sliding_window_view(marks, MARKS) @ (1 << np.arange(MARKS))
-                self.seen[patterns + (1 << BUCKET_BITS)] = True
+        marks = repetition_marks(text)
+        if len(marks) >= MARKS:
+            patterns = np.lib.stride_tricks.sliding_window_view(marks, MARKS) @ (1 << np.arange(MARKS))
+            self.seen[patterns + (1 << BUCKET_BITS)] = True
         found = np.flatnonzero(self.seen)
         self.seen[found] = False
         return found
