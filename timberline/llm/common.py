@@ -33,6 +33,21 @@ def held_out(doc_id: str):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def words_of(text):
+    """The words of a text column, in order."""
+    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+
+
+def neighbours(items, width: int):
+    """For an array column, each element as w0 with the width - 1 elements after it as w1, w2, ...
+
+    Windows that run over the end are left out; an array shorter than the width has one with nulls.
+    """
+    shifted = [F.slice(items, k + 1, F.greatest(F.size(items), F.lit(1))).alias(f"w{k}") for k in range(width)]
+    full = F.greatest(F.size(items) - (width - 1), F.least(F.size(items), F.lit(1)))
+    return F.slice(F.arrays_zip(*shifted), 1, full)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit numbers, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timberline.llm.common import BLANK_RUN, BLANKS, free_names, read_table
+from timberline.llm.common import BLANK_RUN, BLANKS, free_names, neighbours, read_table, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -39,17 +39,6 @@ BOILERPLATE = [
 ]
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-
-
-def _neighbours(items: Column, width: int) -> Column:
-    """Each element with the width - 1 elements after it; incomplete windows at the end are left out."""
-    shifted = [F.slice(items, k + 1, F.greatest(F.size(items), F.lit(1))) for k in range(width)]
-    full = F.greatest(F.size(items) - (width - 1), F.lit(0))
-    return F.slice(F.arrays_zip(*[s.alias(f"w{k}") for k, s in enumerate(shifted)]), 1, full)
-
-
 def has_word(line: Column) -> Column:
     """Whether a line holds anything but blanks."""
     return F.trim(line, F.lit(BLANKS)) != ""
@@ -67,7 +56,7 @@ def line_passes(line: Column) -> Column:
 def _repeated_words(packed: Column, bits: Column) -> Column:
     """Words inside triples that occur twice, from sorted numbers of hash << bits | position."""
     equal = F.filter(
-        _neighbours(packed, 2),
+        neighbours(packed, 2),
         lambda p: F.call_function("shiftrightunsigned", p["w0"].bitwiseXOR(p["w1"]), bits) == 0,
     )
     at = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
@@ -89,7 +78,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     col = F.col
     hashed = F.transform(
-        _neighbours(col(words), 3),
+        neighbours(col(words), 3),
         lambda w, i: F.call_function("shiftleft", F.xxhash64(w), col(bits)).bitwiseOR(i.cast("long")),
     )
     chars = F.length(F.array_join(col(words), ""))
@@ -97,7 +86,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     base_failed = (col(n) < MIN_WORDS) | (100 * col(repeated) > MAX_REPEATED_PERCENT * col(n))
     return (
         docs.withColumn(t, F.coalesce(col(text).cast("string"), F.lit("")))
-        .withColumns({words: _words(col(t)), lines: F.filter(F.split(col(t), "\n"), has_word)})
+        .withColumns({words: words_of(col(t)), lines: F.filter(F.split(col(t), "\n"), has_word)})
         .withColumns(
             {
                 n: F.size(words).cast("long"),
