@@ -58,16 +58,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each word of a text, the same in every process."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash, the start and the length in bytes of each word of UTF-8 bytes, the same in every process."""
     blank = np.concatenate([[True], (data == 32) | ((data > 8) & (data < 14)), [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     if not len(edges):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), edges, edges
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     ends = np.cumsum(lengths)
     place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
     factor = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64) << np.uint64(9)) | np.uint64(1)
     letters = _LETTERS[data[~blank[1:-1]]] * factor[place]
-    return mix(np.add.reduceat(letters, ends - lengths) + lengths.astype(np.uint64))
+    return mix(np.add.reduceat(letters, ends - lengths) + lengths.astype(np.uint64)), starts, lengths
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hashes of a text's words, in order."""
+    return hash_words(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))[0]
