@@ -55,7 +55,7 @@ def test_long_texts_are_hashed_by_parts(monkeypatch):
     whole = rp.window_runs(data)
     monkeypatch.setattr(rp, "PART", 1000)
     parts = rp.window_runs(data)
-    spread = lambda runs: [int(k) for k, _, n in zip(*runs) for _ in range(n)]
+    spread = lambda runs: [int(k) for k, _, n, _ in zip(*runs) for _ in range(n)]
     assert spread(whole) == spread(parts) and len(spread(whole)) == 9000 - 399
 
 

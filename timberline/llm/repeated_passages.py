@@ -5,10 +5,10 @@ apart as in a suffix array: their first 50 bytes give the initial buckets, and a
 the bucket identifiers found 50, 100 and 200 bytes later, each refinement reusing the last one's
 identifiers. Positions alone in their bucket leave the search at once.
 
-To do this in parallel, each window of 400 bytes belongs to the least hash of the 50-byte strings in
-it. Equal windows have equal least hashes, so the runs of windows under one hash can be refined in one
-task, and hashes that occur once drop out before any text is moved. Copies of whole texts are counted
-first and take part once. Hashes too frequent for one task are settled by counting window digests in
+To do this in parallel, each window of 400 bytes gets a key, the hash of 200 bytes in it, chosen by its
+content alone. Equal windows have equal keys, so the runs of windows under one key can be refined in one
+task, and keys that occur once drop out before any text is moved. Copies of whole texts are counted
+first and take part once. Keys too frequent for one task are settled by counting window digests in
 Spark, which splits by digest instead.
 """
 
@@ -27,11 +27,12 @@ from timberline.session import work_root
 #: Bytes that must repeat, and bytes of the initial buckets; the ratio is a power of two.
 LENGTH = 400
 GRAM = 50
-#: Runs that one hash may have before its windows are counted by digest.
+#: Runs that one key may have before its windows are counted by digest.
 GROUP_RUNS = 8_000
-#: Bytes of runs refined together, and windows of a long text hashed together.
+#: Bytes of runs refined together, windows of a long text hashed together, and those of a run.
 CHUNK = 1 << 21
 PART = 1 << 20
+STRETCH = 1 << 14
 
 
 def _pair(left: np.ndarray, step: int) -> np.ndarray:
@@ -51,20 +52,34 @@ def gram_hashes(data: np.ndarray, width: int = GRAM) -> np.ndarray:
     return out
 
 
-def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first window and number of windows of each run of 400-byte windows under one least 50-byte string."""
+def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 400-byte windows with a common key: key, first window, number of windows and of anchors.
+
+    A window is anchored at its least 50-byte string. Its key is the hash of the 200 bytes from 150 before
+    the anchor if they lie in the window, else of the 200 bytes from the anchor, which then do. In periodic
+    text many anchors share a key, and their windows make one run, up to a length of STRETCH.
+    """
     found = []
     for start in range(0, len(data) - LENGTH + 1, PART):
         grams = gram_hashes(data[start : start + PART + LENGTH - 1])
+        wide = _pair(_pair(grams, GRAM), 2 * GRAM)
         low = np.uint64((1 << 21) - 1)
         least, have, span = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1, LENGTH - GRAM + 1
         while have < span:
             step = min(have, span - have)
             least, have = np.minimum(least[:-step], least[step:]), have + step
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        found.append((grams[least[first] & low], first + start, np.diff(first, append=len(least))))
+        anchor, end = (least[first] & low).astype(np.int64), np.append(first[1:], len(least))
+        turn = np.clip(anchor - 3 * GRAM + 1, first, end)
+        keys = np.column_stack([wide[np.maximum(anchor - 3 * GRAM, 0)], wide[np.minimum(anchor, len(wide) - 1)]]).ravel()
+        firsts, counts = np.column_stack([first, turn]).ravel(), np.column_stack([turn - first, end - turn]).ravel()
+        held = counts > 0
+        keys, firsts, counts = keys[held], firsts[held], counts[held]
+        same = (keys[1:] == keys[:-1]) & (firsts[1:] // STRETCH == firsts[:-1] // STRETCH)
+        new = np.flatnonzero(np.concatenate([[True], ~same]))
+        found.append((keys[new], firsts[new] + start, np.add.reduceat(counts, new), np.diff(new, append=len(keys))))
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -105,9 +120,10 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             {
                 "node": batch["node"],
                 "doc_id": batch["doc_id"],
-                "keys": [k.view(np.int64) for k, _, _ in runs],
-                "starts": [s.astype(np.int32) for _, s, _ in runs],
-                "windows": [w.astype(np.int32) for _, _, w in runs],
+                "keys": [r[0].view(np.int64) for r in runs],
+                "starts": [r[1].astype(np.int32) for r in runs],
+                "windows": [r[2].astype(np.int32) for r in runs],
+                "anchors": [r[3].astype(np.int32) for r in runs],
             }
         )
 
@@ -166,22 +182,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     work_root(docs.sparkSession)
     rows = _by_node(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"node binary, doc_id {id_type}, keys array<long>, starts array<int>, windows array<int>"
+    shape = f"node binary, doc_id {id_type}, keys array<long>, starts array<int>, windows array<int>, anchors array<int>"
     texts = (
         rows.mapInPandas(_find_runs, shape)
         .groupBy("node")
         .agg(
             F.min("doc_id").alias("first"),
             F.count("*").alias("copies"),
-            *[F.first(c).alias(c) for c in ("keys", "starts", "windows")],
+            *[F.first(c).alias(c) for c in ("keys", "starts", "windows", "anchors")],
         )
         .checkpoint()
     )
     run = F.struct(F.col("r.keys").alias("key"), F.col("r.starts").alias("start"), F.col("r.windows").alias("windows"))
-    runs = texts.select("node", "first", F.explode(F.arrays_zip("keys", "starts", "windows")).alias("r")).select(
-        "node", "first", F.col("r.keys").alias("key"), run.alias("run")
+    runs = texts.select("node", "first", F.explode(F.arrays_zip("keys", "starts", "windows", "anchors")).alias("r")).select(
+        "node", "first", F.col("r.keys").alias("key"), F.col("r.anchors").alias("anchors"), run.alias("run")
+    )
+    shared = (
+        runs.groupBy("key")
+        .agg(F.count("*").alias("runs"), F.sum("anchors").alias("anchors"))
+        .filter("anchors > 1")
+        .select("key", "runs")
+        .checkpoint()
     )
-    shared = runs.groupBy("key").agg(F.count("*").alias("runs")).filter("runs > 1").checkpoint()
 
     def pieces(keys: DataFrame) -> DataFrame:
         wanted = runs.join(keys.select("key"), "key").groupBy("node", "first").agg(F.collect_list("run").alias("runs"))
@@ -197,7 +219,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     frequent = shared.filter(F.col("runs") > GROUP_RUNS)
     if not frequent.isEmpty():
-        digests = pieces(frequent).mapInPandas(_digest_windows, "digest long, node binary, first int")
+        digests = pieces(frequent).mapInPandas(_digest_windows, "digest long, node binary, first int").checkpoint()
         twice = digests.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
         spans = spans.union(digests.join(twice, "digest").select("node", "first", (F.col("first") + LENGTH).cast("int")))
     whole = texts.filter("copies > 1").select("node", F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end"))
