@@ -84,6 +84,16 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     chars = F.length(F.array_join(col(words), ""))
     left = F.length(F.regexp_replace(F.array_join(col(passing), ""), BLANK_RUN, ""))
     base_failed = (col(n) < MIN_WORDS) | (100 * col(repeated) > MAX_REPEATED_PERCENT * col(n))
+    measures = F.struct(
+        col(n).alias("n_words"),
+        chars.cast("long").alias("word_chars"),
+        F.regexp_count(col(t), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(col(lines)))).cast("long").alias("n_dup_lines"),
+        col(repeated).alias("n_repeat_words"),
+        col(share).alias("removed_share"),
+        base_failed.alias("base_failed"),
+        (~base_failed & (col(share) <= MAX_REMOVED_SHARE)).alias("kept"),
+    )
     return (
         docs.withColumn(t, F.coalesce(col(text).cast("string"), F.lit("")))
         .withColumns({words: words_of(col(t)), lines: F.filter(F.split(col(t), "\n"), has_word)})
@@ -101,21 +111,10 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
                 share: F.when(F.size(passing) == F.size(lines), F.lit(0.0)).otherwise(1 - left / chars),
             }
         )
-        .withColumns(
-            {
-                quality: F.struct(
-                    col(n).alias("n_words"),
-                    chars.cast("long").alias("word_chars"),
-                    F.regexp_count(col(t), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-                    (F.size(lines) - F.size(F.array_distinct(col(lines)))).cast("long").alias("n_dup_lines"),
-                    col(repeated).alias("n_repeat_words"),
-                    col(share).alias("removed_share"),
-                    base_failed.alias("base_failed"),
-                    (~base_failed & (col(share) <= MAX_REMOVED_SHARE)).alias("kept"),
-                ),
-                clean: F.array_join(col(passing), "\n"),
-            }
-        )
+        .withColumn(clean, F.array_join(col(passing), "\n"))
+        # A generator, because a filter on its column is not pushed below it. Pushed down, the filter would
+        # repeat the expressions above for every word.
+        .select("*", F.explode(F.array(measures)).alias(quality))
         .drop(t, words, lines, passing, bits, triples, n, repeated, share)
     )
 
