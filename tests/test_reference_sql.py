@@ -50,6 +50,8 @@ CASES = {
     ),
     "best_treatment_per_cluster": (jobs.best_treatment_per_cluster, residue.BEST_TREATMENT_PER_CLUSTER_SQL),
     "residue_supply_by_hazard": (jobs.residue_supply_by_hazard, residue.RESIDUE_SUPPLY_BY_HAZARD_SQL),
+    "county_treatment_totals": (jobs.county_treatment_totals, residue.COUNTY_TREATMENT_TOTALS_SQL),
+    "cluster_treatment_supply_curve": (jobs.cluster_treatment_supply_curve, residue.SUPPLY_CURVE_SQL),
     "profile_stages": (jobs.profile_stages, residue.PROFILE_STAGES_SQL),
     "county_cluster_summary": (jobs.county_cluster_summary, clusters.COUNTY_CLUSTER_SUMMARY_SQL),
     "polygon_forest_types": (jobs.polygon_forest_types, clusters.POLYGON_FOREST_TYPES_SQL),

@@ -151,16 +151,3 @@ def ring_edges(geom: Column) -> Column:
         )
 
     return F.flatten(F.transform(F.flatten(geom), edges))
-
-
-def bounding_box(geom: Column) -> Column:
-    """``struct(xmin, ymin, xmax, ymax)`` over all vertices."""
-    pts = F.flatten(F.flatten(geom))
-    xs = F.transform(pts, lambda p: p["x"])
-    ys = F.transform(pts, lambda p: p["y"])
-    return F.struct(
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
-    )

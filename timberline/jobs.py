@@ -8,6 +8,8 @@ return the table as read back from the committed output.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from timberline.operators.table import bounded_broadcast
 from timberline.plans import batches, boundaries, clusters, forest_types, pixels, rasters, residue, stages
 from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
+from timberline.sources.tables import input_version
 
 CELL_ACRES = 900.0 / forest.SQUARE_METRES_PER_ACRE
 
@@ -34,8 +37,13 @@ def _out(spark: SparkSession, name: str, root: str) -> str:
     return f"{work_root(spark)}/{dataset_key(root)}/{name}"
 
 
+def _new_out(spark: SparkSession, name: str, root: str) -> str:
+    """A folder of its own for each run, so that a table returned earlier stays readable."""
+    return f"{_out(spark, name, root)}/{uuid.uuid4().hex}"
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str, root: str, sort_by=None) -> DataFrame:
-    path = _out(spark, name, root)
+    path = _new_out(spark, name, root)
     sinks.write_table(df, path, sort_by)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -75,21 +83,25 @@ def residue_by_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Mean residue per cluster and treatment with centroid attributes, written sorted by cluster."""
     inp = _inputs(spark, root)
     df = residue.residue_by_treatment(inp)
-    path = _out(spark, "residue_by_treatment", root)
+    path = _new_out(spark, "residue_by_treatment", root)
     sinks.write_csv(df, path, ["cluster_no", "treatmentid"])
-    return sinks.read_csv(spark, path, df.schema)
+    return sinks.read_written_csv(spark, path, df.schema)
 
 
 def residue_batches_resumable(spark: SparkSession, root: str, batch_size: int = batches.DEFAULT_BATCH_SIZE, start_batch: int = 0) -> DataFrame:
-    """Residue means computed and committed batch by batch; a rerun skips committed batches."""
-    inp = _inputs(spark, root)
-    return batches.run_batches(inp, _out(spark, "residue_batches", root), batch_size, start_batch)
+    """Residue means computed and committed batch by batch; a rerun skips committed batches.
+
+    Changed input files or another batch size start a new set of batches.
+    """
+    out = f"{_out(spark, 'residue_batches', root)}/{input_version(spark, root)}/{batch_size}"
+    return batches.run_batches(_inputs(spark, root), out, batch_size, start_batch)
 
 
 def combine_residue_batches(spark: SparkSession, root: str) -> DataFrame:
     """All committed batches, all-zero rows dropped, sorted by cluster, written as one table."""
     all_batches = residue_batches_resumable(spark, root)
-    return _written(spark, batches.combine_batches(all_batches), "residue_combined", root, ["cluster_no", "treat_name"])
+    order = ["cluster_no", "treat_name"]
+    return _written(spark, batches.combine_batches(all_batches), "residue_combined", root, order).orderBy(*order)
 
 
 def residue_with_elevation(spark: SparkSession, root: str) -> DataFrame:
@@ -156,8 +168,7 @@ def best_treatment_per_cluster(spark: SparkSession, root: str) -> DataFrame:
 def residue_supply_by_hazard(spark: SparkSession, root: str) -> DataFrame:
     """Residue tons per cluster hazard class and treatment over counted pixels."""
     inp = _inputs(spark, root)
-    px = stages.cluster_pixels(inp, with_attrs=True)
-    counts = px.groupBy("cluster_no", "haz_code", "fcid").agg(F.count(F.lit(1)).alias("n"))
+    counts = stages.class_counts(inp)
     rates = residue.residue_rates_clean(inp.table("residue_rates"))
     rates = rates.select(
         "FCID2018", "treat_name", sum(F.coalesce(F.col(m), F.lit(0.0)) for m in forest.MEASURES).alias("per_acre")
@@ -171,6 +182,16 @@ def residue_supply_by_hazard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def county_treatment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Residue tons per county and treatment over the pixels of all clusters."""
+    return residue.county_treatment_totals(_inputs(spark, root))
+
+
+def cluster_treatment_supply_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters ranked by residue tons per hectare for each treatment, with running totals."""
+    return residue.supply_curve(_inputs(spark, root))
+
+
 def unmatched_forest_classes(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return residue.unmatched_forest_classes(inp.table("terrain_cells"), inp.table("residue_rates"))
@@ -195,15 +216,25 @@ def regional_pixel_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def county_pixel_tables(spark: SparkSession, root: str, counties: Sequence[str] | None = None) -> DataFrame:
-    """The regional pixel table written as one output per county; returns the rows written."""
+    """The regional pixel table written as one output per county; returns the rows written.
+
+    Each run writes a folder of its own and then a list of the counties it holds, so a county's output is
+    replaced as a whole, also by none, and the other counties keep theirs.
+    """
     inp = _inputs(spark, root)
     df = pixels.select_counties(pixels.regional_pixel_table(inp), counties)
-    path = _out(spark, "county_pixel_tables", root)
-    sinks.write_by_region(df, path, "county_name", [F.col("cluster_no").desc()])
-    out = spark.read.schema(df.schema).parquet(path)
-    if counties is not None:
-        out = out.where(F.col("county_name").isin(*counties))
-    return out.select(*pixels.REGIONAL_COLUMNS)
+    run = uuid.uuid4().hex
+    store = _county_store(spark, root)
+    sinks.write_by_region(df, f"{store}/{run}", "county_name", [F.col("cluster_no").desc()])
+    names = spark.createDataFrame([(c,) for c in ([None] if counties is None else counties)], "county_name string")
+    names.select("county_name", F.lit(run).alias("run"), F.lit(time.time_ns()).alias("at")).write.mode("append").parquet(
+        f"{store}/runs"
+    )
+    return spark.read.schema(df.schema).parquet(f"{store}/{run}").select(*pixels.REGIONAL_COLUMNS)
+
+
+def _county_store(spark: SparkSession, root: str) -> str:
+    return f"{_out(spark, 'county_pixel_tables', root)}/{input_version(spark, root)}"
 
 
 def _default_county(inp: stages.Inputs) -> str:
@@ -219,12 +250,21 @@ def _default_county(inp: stages.Inputs) -> str:
 
 
 def read_county_partition(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
-    """One county's rows from the per-county outputs (written first when absent)."""
+    """One county's rows from the latest output that holds it (written first when there is none)."""
     inp = _inputs(spark, root)
-    path = _out(spark, "county_pixel_tables", root)
-    if not batches._exists(spark, path):
-        county_pixel_tables(spark, root)
+    store = _county_store(spark, root)
     county = county if county is not None else _default_county(inp)
+
+    def latest() -> str | None:
+        if not batches.exists(spark, f"{store}/runs"):
+            return None
+        runs = spark.read.schema("county_name string, run string, at bigint").parquet(f"{store}/runs")
+        held = runs.where(F.col("county_name").isNull() | (F.col("county_name") == county))  # null: all counties
+        return held.agg(F.max_by("run", "at")).first()[0]
+
+    if latest() is None:
+        county_pixel_tables(spark, root)
+    path = f"{store}/{latest()}"
     schema = pixels.regional_pixel_table(inp).select(*pixels.REGIONAL_COLUMNS).schema
     return sinks.read_region(spark, path, "county_name", county, pixels.REGIONAL_COLUMNS, schema)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions.crs import AlbersEqualArea, forward_point
@@ -47,24 +47,28 @@ def slope_degrees(cells: DataFrame, value: str, grid: Grid) -> DataFrame:
 
 
 def warp_nearest(cells: DataFrame, value: str, src: Grid, dst: Grid) -> DataFrame:
-    """Nearest-neighbour resample onto a coarser grid in the same CRS.
+    """Nearest-neighbour resample onto another grid in the same CRS, finer or coarser.
 
-    A target cell takes the value of the source cell containing its centre.
-    Each source cell finds the target cell containing its own centre and keeps
-    the value only when that target's centre falls back into it, so the work
-    is a filter and a projection, with no join.
+    A target cell takes the value of the source cell containing its centre.  Each source cell lists the
+    target cells near its own square and keeps those whose centre falls into it, so there is no join.
     """
-    sx = src.centre_x(F.col("col"))
-    sy = src.centre_y(F.col("row"))
-    tcol = dst.col_of(sx)
-    trow = dst.row_of(sy)
-    t = cells.select("col", "row", value).withColumns({"__tc": tcol, "__tr": trow})
-    back_col = src.col_of(dst.centre_x(F.col("__tc")))
-    back_row = src.row_of(dst.centre_y(F.col("__tr")))
-    t = t.where(
-        dst.on_grid(F.col("__tc"), F.col("__tr")) & (back_col == F.col("col")) & (back_row == F.col("row"))
+
+    def near(low: Column, high: Column) -> Column:
+        return F.sequence((F.least(low, high) - 1).cast("long"), (F.greatest(low, high) + 1).cast("long"))
+
+    half_x, half_y = src.dx / 2, src.dy / 2
+    x, y = src.centre_x(F.col("col")), src.centre_y(F.col("row"))
+    t = cells.select(
+        F.col("col").alias("__c"),
+        F.col("row").alias("__r"),
+        value,
+        F.explode(near(dst.col_of(x - half_x), dst.col_of(x + half_x))).alias("col"),
+        near(dst.row_of(y - half_y), dst.row_of(y + half_y)).alias("__rows"),
+    ).where(src.col_of(dst.centre_x(F.col("col"))) == F.col("__c"))
+    t = t.select("__c", "__r", value, "col", F.explode("__rows").alias("row")).where(
+        (src.row_of(dst.centre_y(F.col("row"))) == F.col("__r")) & dst.on_grid(F.col("col"), F.col("row"))
     )
-    return t.select(F.col("__tc").cast("int").alias("col"), F.col("__tr").cast("int").alias("row"), value)
+    return t.select(F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"), value)
 
 
 def projected_box(crs: AlbersEqualArea, lon_min: float, lat_min: float, lon_max: float, lat_max: float, steps: int = 200):

@@ -78,7 +78,7 @@ def geometry_checks(clusters: DataFrame) -> DataFrame:
     empty = F.col("geom").isNull() | (F.size(F.col("geom")) == 0)
     open_ring = F.exists(
         rings,
-        lambda r: (F.size(r) > 0) & ~F.element_at(r, 1).eqNullSafe(F.element_at(r, -1)),
+        lambda r: (F.size(r) > 0) & ~F.try_element_at(r, F.lit(1)).eqNullSafe(F.try_element_at(r, F.lit(-1))),
     )
     short_ring = F.exists(rings, lambda r: F.size(r) < 4)
     out_of_range = F.exists(
@@ -88,7 +88,7 @@ def geometry_checks(clusters: DataFrame) -> DataFrame:
     )
     zero_area = F.exists(
         F.coalesce(F.col("geom"), F.array()),
-        lambda part: F.coalesce(polygon_area(F.array(F.array(F.element_at(part, 1)))), F.lit(0.0)) == 0,
+        lambda part: encloses_nothing(F.coalesce(F.try_element_at(part, F.lit(1)), F.array())),
     )
     flagged = counted.join(per_id, "cluster_no").select(
         "cluster_no",
@@ -107,6 +107,18 @@ def geometry_checks(clusters: DataFrame) -> DataFrame:
     return flagged.select("cluster_no", F.explode("__r").alias("reason")).distinct()
 
 
+def encloses_nothing(ring: Column) -> Column:
+    """Whether a ring's area is 0 up to rounding, measured against its extent.
+
+    A ring with a null coordinate has no known area and does not count.
+    """
+    known = ~F.exists(ring, lambda v: v.isNull() | v["x"].isNull() | v["y"].isNull())
+    side = lambda c: F.array_max(F.transform(ring, lambda v: v[c])) - F.array_min(F.transform(ring, lambda v: v[c]))
+    extent = F.pow(F.greatest(side("x"), side("y")), 2)
+    area = F.when(F.size(ring) > 0, F.abs(polygon_area(F.array(F.array(ring)))))
+    return known & (F.coalesce(area, F.lit(0.0)) <= F.coalesce(extent, F.lit(0.0)) * 1e-12)
+
+
 def overlap_pairs(inp: Inputs, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs of clusters sharing covered grid-cell centres, with the shared count.
 
@@ -194,12 +206,12 @@ def forest_types_at_centroids(inp: Inputs) -> DataFrame:
 
 
 def forest_class_share(inp: Inputs) -> DataFrame:
-    """Cells per cluster and forest class; cells outside the mosaic have a null class."""
+    """Cells per cluster and forest class; cells outside the mosaic have the class ``none``."""
     px = cluster_pixels(inp).where(F.col("col").isNotNull())
     cells = px.select("col", "row").distinct()
     mosaic = forest_type_mosaic(inp, restrict=cells)
     j = px.join(mosaic, ["col", "row"], "left")
-    cls = F.when(F.col("REGIONAL_D").isNotNull(), forest.classify_code(F.col("REGIONAL_D")))
+    cls = F.when(F.col("REGIONAL_D").isNotNull(), forest.classify_code(F.col("REGIONAL_D"))).otherwise("none")
     return j.groupBy("cluster_no", cls.alias("forest_class")).agg(F.count(F.lit(1)).alias("cells"))
 
 
@@ -249,13 +261,6 @@ def centroid_lookup(inp: Inputs) -> DataFrame:
     )
 
 
-def covered_pairs(inp: Inputs) -> DataFrame:
-    """``cluster_no, col, row`` for every cluster and covered terrain cell (no placeholder rows)."""
-    cells = cover_cells(inp.table("terrain_cells"))
-    return covered_cells(cells, all_cluster_runs(inp), ["cluster_no"])
-
-
-
 DENSE_CLUSTER_IDS_SQL = """
 SELECT cluster_no, CAST(row_number() OVER (ORDER BY cluster_no) AS BIGINT) AS id
 FROM (SELECT DISTINCT cluster_no FROM harvest_clusters)
@@ -387,7 +392,7 @@ def _more_cluster_sql() -> dict[str, str]:
         """,
         "forest_class_share": f"""
             SELECT p.cluster_no,
-              CASE WHEN m.REGIONAL_D IS NULL THEN NULL ELSE {_FOREST_CLASS.format(c="m.REGIONAL_D")} END AS forest_class,
+              CASE WHEN m.REGIONAL_D IS NULL THEN 'none' ELSE {_FOREST_CLASS.format(c="m.REGIONAL_D")} END AS forest_class,
               COUNT(*) AS cells
             FROM ({_COVERED_CELLS}) AS p LEFT JOIN ({MOSAIC_LABELS_SQL}) AS m ON m.col = p.col AND m.row = p.row
             GROUP BY 1, 2

@@ -14,18 +14,29 @@ count-weighted sum.  A null measure anywhere in a group nulls that measure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.functions import forest
 from timberline.functions.measures import is_decimal, is_missing, parse_measure
+from timberline.operators.spatial import CoverLayer, attach_cover, covered_cells
 from timberline.operators.table import all_zero_or_null, bounded_broadcast
 from timberline.plans.boundaries import polygon_owner_sql
 from timberline.plans.clusters import CLUSTER_CELLS_SQL, CLUSTER_CENTROIDS_SQL
 from timberline.plans.forest_types import MOSAIC_LABELS_SQL
-from timberline.plans.stages import Inputs, centroid_attributes, centroid_cells, cluster_centroids, cluster_pixels
+from timberline.plans.stages import (
+    Inputs,
+    all_cluster_runs,
+    boundary_runs,
+    centroid_attributes,
+    centroid_cells,
+    class_counts,
+    cluster_centroids,
+    cover_cells,
+)
 
 MEASURES = list(forest.MEASURES)
+CELL_ACRES = 900.0 / forest.SQUARE_METRES_PER_ACRE
 RESULT_COLUMNS = ["cluster_no", "lng", "lat", "treat_name", *MEASURES]
 
 
@@ -89,7 +100,15 @@ def residue_means(
     ``cents``: ``cluster_no, lng, lat``; ``residue``: the clean residue table,
     made from ``raw_rates`` when given (whose row count then bounds it).
     """
-    counts = pixels.groupBy("cluster_no", "fcid").agg(F.count(F.lit(1)).alias("__n"))
+    counts = pixels.groupBy("cluster_no", "fcid").agg(F.count(F.lit(1)).alias("n"))
+    return residue_means_of_counts(counts, cents, residue, raw_rates)
+
+
+def residue_means_of_counts(
+    counts: DataFrame, cents: DataFrame, residue: DataFrame, raw_rates: DataFrame | None = None
+) -> DataFrame:
+    """:func:`residue_means` from pixels already counted as ``cluster_no, fcid, n``."""
+    counts = counts.select("cluster_no", "fcid", F.col("n").alias("__n"))
     res = bounded_broadcast(residue, bound_by=raw_rates, extra_rows=len(forest.TREATMENTS))
     paired = counts.join(res, counts["fcid"] == res["FCID2018"])
     aggs = [F.sum("__n").alias("__total")]
@@ -110,9 +129,8 @@ def residue_means(
 
 def cluster_residue(inp: Inputs) -> DataFrame:
     """Mean residue per cluster and treatment before attributes and filters."""
-    pixels = cluster_pixels(inp).select("cluster_no", "fcid")
     raw = inp.table("residue_rates")
-    return residue_means(pixels, cluster_centroids(inp), residue_rates_clean(raw), raw)
+    return residue_means_of_counts(class_counts(inp), cluster_centroids(inp), residue_rates_clean(raw), raw)
 
 
 def with_centroid_attributes(inp: Inputs, means: DataFrame, cents: DataFrame | None = None) -> DataFrame:
@@ -154,6 +172,70 @@ def residue_with_elevation(inp: Inputs, combined: DataFrame) -> DataFrame:
     return finish_residue(df).select(*RESIDUE_TABLE_COLUMNS, "Elevation_m")
 
 
+def treatment_rates(rates: DataFrame) -> DataFrame:
+    """``fcid, treat_name, per_acre``: tons of all five components, one row per class and treatment.
+
+    Each measure is the mean of its readable values over repeated rows, 0 without any.
+    """
+    typed = rates.select(F.col("FCID2018").alias("fcid"), "treat_name", *[parse_measure(F.col(m)).alias(m) for m in MEASURES])
+    per_acre = sum(F.coalesce(F.avg(m), F.lit(0.0)) for m in MEASURES)
+    return typed.groupBy("fcid", "treat_name").agg(per_acre.alias("per_acre"))
+
+
+def county_treatment_totals(inp: Inputs) -> DataFrame:
+    """Tons per county and treatment over all cells that lie in a cluster, each cell counted once.
+
+    Cells are reduced to counts per county and class before they meet the treatments. Cells outside all
+    counties form a group with a null name.
+    """
+    cells = attach_cover(
+        cover_cells(inp.table("terrain_cells"), "fcid"),
+        [
+            CoverLayer("cluster", all_cluster_runs(inp), "cluster_no", {"cluster": "cluster_no"}),
+            CoverLayer("county", boundary_runs(inp, "county"), "fid", {"county_name": "name"}),
+        ],
+    )
+    counts = cells.where("cluster is not null").groupBy("county_name", "fcid").agg(F.count(F.lit(1)).alias("n"))
+    raw = inp.table("residue_rates")
+    rates = bounded_broadcast(treatment_rates(raw), bound_by=raw)
+    names = F.array(*[F.lit(r["treat_name"]) for r in raw.select("treat_name").distinct().collect()])
+    spread = counts.select("county_name", "fcid", "n", F.explode(names.cast("array<string>")).alias("treat_name"))
+    paired = spread.join(rates, ["fcid", "treat_name"], "left")
+    return paired.groupBy("county_name", "treat_name").agg(
+        F.sum("n").alias("pixels"),
+        F.sum(F.when(F.col("fcid").isNotNull() & F.col("per_acre").isNull(), F.col("n")).otherwise(0)).alias("unrated"),
+        (F.sum(F.col("n") * F.coalesce("per_acre", F.lit(0.0))) * CELL_ACRES).alias("tons"),
+    )
+
+
+def supply_curve(inp: Inputs) -> DataFrame:
+    """Tons per cluster and treatment, ranked within the treatment by tons per hectare, with running totals.
+
+    The ranking orders clusters, of which there are far fewer than cells; each treatment is one window.
+    Cells without a class add area but no tons; cells whose class lacks the treatment add neither.
+    """
+    pairs = covered_cells(cover_cells(inp.table("terrain_cells"), "fcid"), all_cluster_runs(inp), ["cluster_no"])
+    counts = pairs.groupBy("cluster_no", "fcid").agg(F.count(F.lit(1)).alias("n"))
+    raw = inp.table("residue_rates")
+    rated = counts.join(bounded_broadcast(treatment_rates(raw), bound_by=raw), "fcid")
+    rated = rated.groupBy("cluster_no", "treat_name").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("per_acre")).alias("sum"))
+    bare = counts.where("fcid is null").select("cluster_no", F.col("n").alias("bare"))
+    tons, hectares = F.col("sum") * CELL_ACRES, (F.col("n") + F.coalesce("bare", F.lit(0))) * F.lit(0.09)
+    found = (
+        rated.join(bare, "cluster_no", "left")
+        .select("cluster_no", "treat_name", tons.alias("tons"), hectares.alias("hectares"))
+        .where("tons != 0")
+        .withColumn("tons_per_hectare", F.round(F.col("tons") / F.col("hectares"), 6))
+    )
+    order = Window.partitionBy("treat_name").orderBy(F.col("tons_per_hectare").desc(), "cluster_no")
+    return found.withColumns(
+        {
+            "supply_rank": F.row_number().over(order).cast("long"),
+            "cumulative_tons": F.sum("tons").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+
+
 def unmatched_forest_classes(terrain: DataFrame, rates: DataFrame) -> DataFrame:
     """Class ids of the raster that the residue table lacks, with their distinct-cell counts."""
     cells = terrain.select("col", "row", "fcid").dropDuplicates(["col", "row"]).where(F.col("fcid").isNotNull())
@@ -317,3 +399,38 @@ RESIDUE_BY_FOREST_TYPE_TREATMENT_SQL = _RESIDUE_SQL["by_forest_type"]
 BEST_TREATMENT_PER_CLUSTER_SQL = _RESIDUE_SQL["best"]
 RESIDUE_SUPPLY_BY_HAZARD_SQL = _RESIDUE_SQL["supply"]
 PROFILE_STAGES_SQL = _RESIDUE_SQL["profile"]
+
+_RATES_SQL = f"""
+SELECT FCID2018 AS fcid, treat_name, {" + ".join(f"COALESCE(AVG({m}), 0)" for m in MEASURES)} AS per_acre
+FROM (SELECT FCID2018, treat_name, {", ".join(_parsed(m) for m in MEASURES)} FROM residue_rates)
+GROUP BY FCID2018, treat_name
+"""
+
+COUNTY_TREATMENT_TOTALS_SQL = f"""
+WITH cells AS (SELECT DISTINCT col, row, fcid FROM ({CLUSTER_CELLS_SQL}) WHERE col IS NOT NULL),
+owner AS ({polygon_owner_sql("SELECT col, row FROM cells", "county")}),
+named AS (
+  SELECT c.fcid, b.name AS county_name FROM cells AS c
+  LEFT JOIN owner AS o ON o.col = c.col AND o.row = c.row LEFT JOIN boundary_polygons AS b ON b.fid = o.fid
+)
+SELECT n.county_name, t.treat_name, COUNT(*) AS pixels,
+       SUM(CASE WHEN n.fcid <> {forest.NODATA_CLASS} AND r.fcid IS NULL THEN 1 ELSE 0 END) AS unrated,
+       SUM(COALESCE(r.per_acre, 0)) * 900 / {forest.SQUARE_METRES_PER_ACRE} AS tons
+FROM named AS n CROSS JOIN (SELECT DISTINCT treat_name FROM residue_rates) AS t
+LEFT JOIN ({_RATES_SQL}) AS r ON r.fcid = n.fcid AND r.treat_name = t.treat_name
+GROUP BY n.county_name, t.treat_name
+"""
+
+SUPPLY_CURVE_SQL = f"""
+WITH sums AS (
+  SELECT c.cluster_no, t.treat_name, SUM(COALESCE(r.per_acre, 0)) * 900 / {forest.SQUARE_METRES_PER_ACRE} AS tons,
+         COUNT(*) * 0.09 AS hectares
+  FROM ({CLUSTER_CELLS_SQL}) AS c CROSS JOIN (SELECT DISTINCT treat_name FROM residue_rates) AS t
+  LEFT JOIN ({_RATES_SQL}) AS r ON r.fcid = c.fcid AND r.treat_name = t.treat_name
+  WHERE c.col IS NOT NULL AND (c.fcid = {forest.NODATA_CLASS} OR r.fcid IS NOT NULL)
+  GROUP BY c.cluster_no, t.treat_name
+),
+rated AS (SELECT *, round(tons / hectares, 6) AS tons_per_hectare FROM sums WHERE tons <> 0)
+SELECT *, row_number() OVER w AS supply_rank, SUM(tons) OVER (w ROWS UNBOUNDED PRECEDING) AS cumulative_tons
+FROM rated WINDOW w AS (PARTITION BY treat_name ORDER BY tons_per_hectare DESC, cluster_no)
+"""

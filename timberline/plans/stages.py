@@ -86,8 +86,11 @@ def distinct_cells(terrain: DataFrame) -> DataFrame:
 
 
 def forest_cells(terrain: DataFrame) -> DataFrame:
-    """Distinct cells with an elevation (the forest mask)."""
-    return distinct_cells(terrain).where(F.col("elevation_m").isNotNull())
+    """Distinct cells with an elevation (the forest mask).
+
+    Repeated rows are identical copies, so filtering first keeps the same cells and moves fewer.
+    """
+    return distinct_cells(terrain.where(F.col("elevation_m").isNotNull()))
 
 
 def cover_cells(terrain: DataFrame, *cols: str, forest_only: bool = False) -> DataFrame:
@@ -183,9 +186,6 @@ def owner_layer(inp: Inputs, out: str = "owner") -> CoverLayer:
     return CoverLayer("ownership", boundary_runs(inp, "ownership"), "fid", {out: "name", f"{out}_fid": "fid"})
 
 
-def drop_cols(df: DataFrame, *names: str) -> DataFrame:
-    return df.drop(*names)
-
 
 # ---------------------------------------------------------------- biomass
 
@@ -288,28 +288,42 @@ def cluster_pixels(
     clusters.  Clusters are small, so the cover join is keyed on row and
     column block; overlapping clusters each get the shared cells.
     """
-    grid = inp.grid
-    cl = cluster_table(inp)
-    if clusters is not None:
-        cl = cl.join(clusters.select("cluster_no"), "cluster_no", "left_semi")
-        runs = cluster_runs(cl, grid)
-    else:
-        runs = all_cluster_runs(inp)
+    ids = ["cluster_no", "own_group", "haz_code"]
     if cells is None:
         cells = cover_cells(inp.table("terrain_cells"), "fcid")
-    ids = ["cluster_no", "own_group", "haz_code"]
-    pairs = covered_cells(cells, runs, ids)
-    pairs = pairs.withColumn("fcid", F.coalesce(F.col("fcid"), F.lit(forest.NODATA_CLASS)))
-    hit = pairs.groupBy("cluster_no").agg(F.count(F.lit(1)).alias("__n"))
-    empty = cl.select(*ids).join(hit, "cluster_no", "left_anti")
-    for c in pairs.columns:
-        if c not in empty.columns:
-            empty = empty.withColumn(c, F.lit(None).cast(pairs.schema[c].dataType))
-    empty = empty.withColumn("fcid", F.lit(forest.NODATA_CLASS))
-    out = pairs.unionByName(empty)
+    cl, runs = _chosen_clusters(inp, clusters)
+    pairs = covered_cells(cells, runs, ["cluster_no"])
+    out = cl.select(*ids).join(pairs, "cluster_no", "left")
+    out = out.withColumn("fcid", F.coalesce(F.col("fcid"), F.lit(forest.NODATA_CLASS)))
     return out if with_attrs else out.drop("own_group", "haz_code")
 
 
+def _chosen_clusters(inp: Inputs, clusters: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The cluster table and its cover runs, for all clusters or those of ``clusters``."""
+    cl = cluster_table(inp)
+    if clusters is None:
+        return cl, all_cluster_runs(inp)
+    cl = cl.join(clusters.select("cluster_no"), "cluster_no", "left_semi")
+    return cl, cluster_runs(cl, inp.grid)
+
+
+def class_counts(inp: Inputs) -> DataFrame:
+    """``cluster_no, haz_code, fcid, n``: pixels of each class per cluster, as in :func:`cluster_pixels`.
+
+    Pixels are counted before the clusters without any join in, so the terrain table is read once and
+    only counts are moved.
+    """
+    cl, runs = _chosen_clusters(inp, None)
+    pairs = covered_cells(cover_cells(inp.table("terrain_cells"), "fcid"), runs, ["cluster_no"])
+    counts = pairs.groupBy("cluster_no", "fcid").agg(F.count(F.lit(1)).alias("n"))
+    return cl.select("cluster_no", "haz_code").join(counts, "cluster_no", "left").select(
+        "cluster_no",
+        "haz_code",
+        F.coalesce("fcid", F.lit(forest.NODATA_CLASS)).alias("fcid"),
+        F.coalesce("n", F.lit(1)).alias("n"),
+    )
+
+
 def cluster_centroids(inp: Inputs) -> DataFrame:
     """``cluster_no, own_group, haz_code, x, y, lng, lat`` per distinct cluster (computed once per job)."""
     return inp.shared(

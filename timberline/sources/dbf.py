@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ def _value(raw: bytes, ftype: str, dtype: T.DataType):
     if text == "" or set(text) <= {"*", "?"}:
         return None
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return int(float(text)) if ftype in "NF" else int(text)
+        return int(text) if text.lstrip("+-").isdigit() else int(Decimal(text))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return float(text)
     if isinstance(dtype, T.BooleanType):

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_WRITTEN = {"escape": '"', "nullValue": "\\N"}
+
 
 def write_table(df: DataFrame, path: str, sort_by: Sequence | None = None, fmt: str = "parquet") -> None:
     """Write (replacing) one table, optionally range-sorted into ordered files."""
@@ -21,10 +23,13 @@ def write_table(df: DataFrame, path: str, sort_by: Sequence | None = None, fmt:
 
 
 def write_csv(df: DataFrame, path: str, sort_by: Sequence | None = None) -> None:
-    """Write a header CSV table; nulls are written as ``NA``."""
+    """Write a header CSV table that :func:`read_written_csv` gives back unchanged.
+
+    Nulls are written as ``\\N``, and blanks and line breaks inside texts stay.
+    """
     if sort_by:
         df = df.orderBy(*sort_by)
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+    df.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_WRITTEN).csv(path)
 
 
 def write_by_region(df: DataFrame, path: str, key: str, sort_by: Sequence | None = None) -> None:
@@ -65,3 +70,8 @@ def read_region(
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """A header CSV with a fixed schema; ``NA`` is null."""
     return spark.read.schema(schema).option("header", True).option("nullValue", "NA").csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table written by :func:`write_csv`, with its schema."""
+    return spark.read.schema(schema).options(header=True, multiLine=True, **_WRITTEN).csv(path)

@@ -7,6 +7,9 @@ columns a job needs, so Parquet column pruning and filter push-down apply.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from timberline.functions.forest import MEASURES
 
 TABLES = (
     "raster_grids",
@@ -19,20 +22,23 @@ TABLES = (
     "boundary_polygons",
 )
 
+#: Declared types of tables that arrive as parsed text, whatever their files say.
+SCHEMAS = {
+    "residue_rates": "row_name string, FCID2018 int, "
+    + "".join(f"{m} string, " for m in MEASURES)
+    + "treat_name string"
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a dataset folder: ``{root}/{name}.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-class Dataset:
-    """Lazy access to the tables of one dataset folder."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+def input_version(spark: SparkSession, root: str) -> str:
+    """A short name that changes with the names, sizes or change times of a dataset's files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    found = files.load(f"{root.rstrip('/')}/{{{','.join(TABLES)}}}.parquet").select("path", "length", "modificationTime")
+    count, mixed = found.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}-{(mixed or 0) & (1 << 64) - 1:016x}"
