@@ -30,7 +30,7 @@ def test_dense_ids_match_rank(spark):
     keys = rng.choice(10**9, size=3000, replace=False).tolist()
     keys = keys + keys[:200]  # repeated ids count once
     df = spark.createDataFrame([(int(k),) for k in keys], "k long")
-    got = {r["k"]: r["id"] for r in dense_ids(df, "k", "id", buckets=16).collect()}
+    got = {r["k"]: r["id"] for r in dense_ids(df, "k", "id", range_rows=20).collect()}
     want = {k: i for i, k in enumerate(sorted(set(keys)), start=1)}
     assert got == want
 

@@ -122,7 +122,6 @@ def profile_stages(spark: SparkSession, root: str) -> DataFrame:
     rates = residue.residue_rates_clean(inp.table("residue_rates"))
     parts = [
         ("clusters", stages.distinct_clusters(inp.table("harvest_clusters"))),
-        ("pixels", stages.cluster_pixels(inp)),
         ("residue", rates),
         ("aggregated", residue.cluster_residue(inp)),
         ("final", residue.residue_by_treatment(inp)),
@@ -131,7 +130,8 @@ def profile_stages(spark: SparkSession, root: str) -> DataFrame:
     for name, df in parts:
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
         out = c if out is None else out.unionByName(c)
-    return out
+    counted = stages.class_counts(inp).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+    return out.unionByName(counted.select(F.lit("pixels").alias("stage"), "rows"))
 
 
 def _residue_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -211,8 +211,8 @@ def pixel_cluster_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regional_pixel_table(spark: SparkSession, root: str) -> DataFrame:
-    df = pixels.regional_pixel_table(_inputs(spark, root))
-    return _written(spark, df, "regional_pixel_table", root, [F.col("cluster_no").desc(), "row", "col"])
+    df = pixels.regional_pixel_table(_inputs(spark, root), [F.col("cluster_no").desc(), "row", "col"])
+    return _written(spark, df, "regional_pixel_table", root)
 
 
 def county_pixel_tables(spark: SparkSession, root: str, counties: Sequence[str] | None = None) -> DataFrame:
@@ -332,14 +332,10 @@ def elevation_band_biomass(spark: SparkSession, root: str) -> DataFrame:
 def biomass_quantiles_by_county(spark: SparkSession, root: str) -> DataFrame:
     df, bands, keys = _county_biomass(spark, root)
     v = F.col(dict(zip(keys, bands))["stem9plusbiomass"])
-    q = df.where(v.isNotNull()).groupBy("county_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx(v, [0.1, 0.5, 0.9], 10000).alias("q")
-    )
-    counties = pixels.county_forest_cells(_inputs(spark, root)).select("county_name").distinct()
-    q = counties.join(q, "county_name", "left")
+    q = df.groupBy("county_name").agg(F.count(v).alias("n"), F.percentile_approx(v, [0.1, 0.5, 0.9], 10000).alias("q"))
     return q.select(
         "county_name",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "n",
         F.col("q")[0].alias("p10"),
         F.col("q")[1].alias("p50"),
         F.col("q")[2].alias("p90"),

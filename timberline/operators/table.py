@@ -49,20 +49,20 @@ def bands_map(columns: Sequence[str], keys: Sequence[str], fill: float | None =
     return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*vals))
 
 
-def dense_ids(df: DataFrame, key: str, id_col: str = "id", buckets: int = 64) -> DataFrame:
+def dense_ids(df: DataFrame, key: str, id_col: str = "id", range_rows: int = 500_000) -> DataFrame:
     """Number the distinct values of ``key`` 1..n in ascending order, without gaps.
 
-    The values are split into ranges at approximate quantiles; each range is
+    The values are split into ranges of about ``range_rows`` at approximate quantiles; each range is
     numbered by a window on its own partition, and the ranges are offset by the
     running total of the sizes of the ranges before them (a table with one row
     per range).  No step puts all rows in one task.
     """
     d = df.select(key).where(F.col(key).isNotNull()).distinct()
-    bounds = sorted(set(d.approxQuantile(key, [i / buckets for i in range(1, buckets)], 0.001)))
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds, start=1):
-        bucket = F.when(F.col(key) > F.lit(b), F.lit(i)).otherwise(bucket)
-    d = d.withColumn("__bucket", bucket)
+    ranges = -(-d.count() // range_rows)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(d.approxQuantile(key, shares, min(0.001, 0.1 / ranges)))) if shares else []
+    known = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
+    d = d.withColumn("__bucket", F.size(F.filter(known, lambda b: b < F.col(key))))
     sizes = d.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__bucket",

@@ -90,7 +90,7 @@ def pixel_cluster_attributes(inp: Inputs) -> DataFrame:
     return with_centre_lonlat(base, inp.grid).select(*PIXEL_CLUSTER_COLUMNS)
 
 
-def regional_pixel_table(inp: Inputs) -> DataFrame:
+def regional_pixel_table(inp: Inputs, order: Sequence | None = None) -> DataFrame:
     """Per clustered pixel: attributes, biomass map (nulls as 0), site class, forest type, year.
 
     The three per-pixel inputs describe the same cells, so they are joined on
@@ -100,22 +100,26 @@ def regional_pixel_table(inp: Inputs) -> DataFrame:
     has no mosaic row.  A
     clustered pixel always lies in the biomass pixel table, whose nulls are
     zeros here: a cell without a biomass row gets all 60 layers and the site
-    class as 0.
+    class as 0.  With ``order`` the rows are sorted before their biomass
+    becomes a map, so the sort moves plain numbers and not 60 names a row.
     """
     base = county_forest_cells(inp, with_cluster=True).dropna(
         subset=["elevation", "county_name", "cluster_no", "land_use", "haz_class"]
     )
     biomass = inp.table("biomass_bands")
-    out = base.join(biomass, ["col", "row"], "left").select(
-        *base.columns,
-        bands_of(biomass, fill=0.0).alias("bands"),
-        F.coalesce(F.col("Fl_sit"), F.lit(0)).alias("site_class"),
-    )
+    out = base.join(biomass, ["col", "row"], "left")
     # every pixel here is a forest cell, so its mosaic label follows from the
     # first covering map alone: no second pass over the terrain table
     first = first_map_labels(inp).withColumn("__covered", F.lit(True))
-    out = out.join(first, ["col", "row"], "left").select(
-        *out.columns, mosaic_label(F.col("__label")).alias("reg_d"), F.lit(YEAR).alias("year")
+    out = out.join(first, ["col", "row"], "left")
+    if order:
+        out = out.orderBy(*order)
+    out = out.select(
+        *base.columns,
+        bands_of(biomass, fill=0.0).alias("bands"),
+        F.coalesce(F.col("Fl_sit"), F.lit(0)).alias("site_class"),
+        mosaic_label(F.col("__label")).alias("reg_d"),
+        F.lit(YEAR).alias("year"),
     )
     return with_centre_lonlat(out, inp.grid).select(*REGIONAL_COLUMNS)
 
