@@ -14,22 +14,24 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from timberline.llm.common import read_table
 
 MARK = "▁"
 #: Words and pairs of pieces that a worker remembers, at most.
-KNOWN_WORDS = 500_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_WORDS = 200_000
+KNOWN_PAIRS = 300_000
 #: Texts encoded together.
-TEXTS = 1000
+TEXTS = 300
 
 
 class PieceCoder:
@@ -120,29 +122,33 @@ def piece_coder(path: str) -> PieceCoder:
     return PieceCoder(path)
 
 
-def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids") -> DataFrame:
-    """Adds the piece ids of a text column as binary, four little-endian bytes each; empty for null and empty texts."""
+def _with_column(docs: DataFrame, column: str, into: str, kind: T.DataType, convert: Callable[[list], list]) -> DataFrame:
+    """Adds (or replaces) a column made from another by convert, which gets the values of a few hundred rows at a time.
+
+    Rows leave a worker in such parts too, so it never holds the results of a whole batch.
+    """
+    kept = docs.drop(into)
+    columns = T.StructType([*kept.schema.fields, T.StructField(into, kind)])
+    shape = to_arrow_schema(columns)
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = piece_coder(model)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series([x for k in range(0, len(texts), TEXTS) for x in coder.encode(texts[k : k + TEXTS])], dtype=object)
+            for first in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(first, TEXTS)
+                new = pa.array(convert(part[column].to_pylist()), shape.field(into).type)
+                yield pa.RecordBatch.from_arrays([*part.columns, new], names=shape.names)
 
-    return docs.withColumn(into, ids(F.col(text).cast("string")))
+    return kept.mapInArrow(add, columns)
 
 
-def decode(docs: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:
-    """Adds the text of a column of piece ids."""
+def encode(docs: DataFrame, model: str, text: str = "text", into: str = "ids") -> DataFrame:
+    """Adds the piece ids of a text column as binary, four little-endian bytes each; empty for null and empty texts."""
+    return _with_column(docs, text, into, T.BinaryType(), lambda texts: piece_coder(model).encode(texts))
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = piece_coder(model)
-        for batch in batches:
-            yield pd.Series([coder.decode(x) for x in batch], dtype=object)
 
-    return docs.withColumn(into, texts(F.col(ids)))
+def decode(docs: DataFrame, model: str, ids: str = "ids", into: str = "text") -> DataFrame:
+    """Adds the text of a column of piece ids."""
+    return _with_column(docs, ids, into, T.StringType(), lambda rows: [piece_coder(model).decode(x) for x in rows])
 
 
 def model_file(name: str = "piece_bpe_32k.model") -> str:
