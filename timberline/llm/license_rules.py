@@ -137,14 +137,16 @@ def with_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -
     """
     (sequence,) = free_names(docs, "_sequence")
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    joined = F.array_join(F.concat(_identifiers(whole, SENTENCE_END), F.array(F.lit("-")), _identifiers(whole, SENTENCE_END + r"|\n")), "|")
+    readings = [_identifiers(whole, SENTENCE_END), F.array(F.lit("-")), _identifiers(whole, SENTENCE_END + r"|\n")]
+    joined = F.array_join(F.concat(*readings), "|")
+    none = F.array().cast("array<string>")
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f"|{'|'.join(ids)}|").alias("ids")) for name, ids in RULES])
     met = F.transform(F.filter(rules, lambda r: F.contains(F.col(sequence), r["ids"])), lambda r: r["name"])
     for inner, outer in WITHIN.items():
         met = F.when(F.array_contains(met, outer), F.array_remove(met, inner)).otherwise(met)
     return (
         docs.withColumn(sequence, F.when(whole.rlike(HINT), F.concat(F.lit("|"), joined, F.lit("|"))).otherwise(F.lit("|")))
-        .withColumn(into, F.when(F.col(sequence) == "|", F.array().cast("array<string>")).otherwise(F.array_sort(F.array_distinct(met))))
+        .withColumn(into, F.when(F.col(sequence) == "|", none).otherwise(F.array_sort(F.array_distinct(met))))
         .drop(sequence)
     )
 

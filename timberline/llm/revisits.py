@@ -88,7 +88,8 @@ def resolve_not_modified(captures: DataFrame, slice_seconds: int = SLICE_SECONDS
         .join(links.filter("outcome = 'resolved'").select("response_id").distinct(), "response_id", "left_semi")
         .dropDuplicates(["response_id"])
     )
-    new = F.filter(F.coalesce("headers", F.array().cast(captures.schema["headers"].dataType)), lambda h: F.lower(h["name"]).isin(UPDATED))
+    own = F.coalesce("headers", F.array().cast(captures.schema["headers"].dataType))
+    new = F.filter(own, lambda h: F.lower(h["name"]).isin(UPDATED))
     names = F.transform(new, lambda h: F.lower(h["name"]))
     merged = F.concat(F.filter("old", lambda h: ~F.array_contains(names, F.lower(h["name"]))), new)
     return (
