@@ -17,10 +17,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from timberline.llm.common import read_table
 
@@ -33,7 +35,7 @@ STRIDE = 64
 #: Tokens gathered before they are packed; what the last sequence holds is packed again with the next ones.
 CHUNK = 1 << 20
 #: Words whose ids a worker keeps between batches, at most.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 #: A comma or full stop that ends a word after a letter or digit.
 CLOSING = re.compile(r"[.,](?=[ \n])(?<=[A-Za-z0-9À-ÖØ-öø-ÿ].)")
 
@@ -124,13 +126,17 @@ def pack(docs: DataFrame, tokenizer: str, room: int = ROOM) -> DataFrame:
     is that id alone. Every id lies in exactly one piece, and the pieces of a sequence leave no gap.
     Repeated rows are packed as often as they occur.
     """
+    columns = T.StructType([docs.schema["doc_id"]])
+    for name in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset"):
+        columns = columns.add(name, T.BinaryType() if name == "ids" else T.LongType())
+    shape = to_arrow_schema(columns)
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []  # document, tokens before these, tokens, all its tokens
 
-        def flush(last: bool) -> Iterator[pd.DataFrame]:
+        def flush(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal sequence, waiting
             if not waiting:
                 return
@@ -155,13 +161,14 @@ def pack(docs: DataFrame, tokenizer: str, room: int = ROOM) -> DataFrame:
                 doc, before, own, total = rest[0]
                 rest[0] = (doc, before + done, own[done:], total)
             waiting = rest
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), shape)], schema=shape)
 
         size = 0
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first : first + 1000]
-                for doc, ids in zip(part["doc_id"].astype(object).where(part["doc_id"].notna(), None), encode(part["text"].tolist())):
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                for doc, ids in zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist())):
                     ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                     waiting.append((doc, 0, ids, len(ids)))
                     size += len(ids)
@@ -170,9 +177,7 @@ def pack(docs: DataFrame, tokenizer: str, room: int = ROOM) -> DataFrame:
                         size = sum(len(w[2]) for w in waiting)
         yield from flush(True)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    shape = f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(packed, shape)
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(packed, columns)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
