@@ -10,6 +10,9 @@ from timberline.llm import line_rules, near_duplicates, packing, quality_classif
 from timberline.llm.common import read_table
 from timberline.session import work_root
 
+#: Bytes of a repeated passage: just over 50 words, even if they have only three letters each.
+PASSAGE = 200
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the line rules, without their failing lines."""
@@ -28,8 +31,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once among them."""
-    return repeated_passages.drop_repeated_text(docs)
+    """Documents without the passages of over 50 words that occur more than once among them."""
+    return repeated_passages.drop_repeated_text(docs, PASSAGE)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

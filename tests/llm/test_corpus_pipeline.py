@@ -33,3 +33,12 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert not any(passage[50:-50] in r["text"] for r in table.collect())
     packed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {r["doc_id"] for r in table.collect()}
+
+
+def test_repeated_passages_of_just_over_50_words_go(spark):
+    rnd = random.Random(6)
+    words = lambda n, letters: " ".join("".join(rnd.choice("abcdefghij") for _ in range(letters)) for _ in range(n))
+    passages = [words(51, 3), words(51, 5)]
+    rows = [(2 * i + k, f"{words(60, 6)} {p} {words(60, 6)}") for i, p in enumerate(passages) for k in range(2)]
+    left = corpus_pipeline.repeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(left) == 4 and not any(p in r["text"] for r in left for p in passages)

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from timberline.llm import repeated_passages as rp
 
 
-def brute(texts: list[str | None]) -> list[tuple[int, int, int, str]]:
+def brute(texts: list[str | None], length: int = 400) -> list[tuple[int, int, int, str]]:
     datas = [(t or "").encode() for t in texts]
-    seen = Counter(d[i : i + 400] for d in datas for i in range(len(d) - 399))
+    seen = Counter(d[i : i + length] for d in datas for i in range(len(d) - length + 1))
     out = []
     for d in datas:
         gone = bytearray(len(d))
-        for i in range(len(d) - 399):
-            if seen[d[i : i + 400]] > 1:
-                gone[i : i + 400] = b"\1" * 400
+        for i in range(len(d) - length + 1):
+            if seen[d[i : i + length]] > 1:
+                gone[i : i + length] = b"\1" * length
         kept = bytes(b for b, g in zip(d, gone) if not g)
         runs = sum(1 for i, g in enumerate(gone) if g and (not i or not gone[i - 1]))
         out.append((len(d), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
@@ -39,13 +39,13 @@ def corpus() -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize("frequent", [8_000, 5])
-def test_matches_window_count(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, length", [(8_000, 400), (5, 400), (8_000, 200), (5, 200)])
+def test_matches_window_count(spark, monkeypatch, frequent, length):
     monkeypatch.setattr(rp, "GROUP_RUNS", frequent)
     texts = corpus()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = rp.remove_repeats(docs).withColumn("sha", F.sha2("kept", 256)).orderBy("doc_id").collect()
-    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["sha"]) for r in rows] == brute(texts)
+    rows = rp.remove_repeats(docs, length).withColumn("sha", F.sha2("kept", 256)).orderBy("doc_id").collect()
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], r["sha"]) for r in rows] == brute(texts, length)
 
 
 def test_long_texts_are_hashed_by_parts(monkeypatch):

@@ -1,12 +1,13 @@
 """Removal of byte strings that occur more than once in a corpus, by bucket-pointer refinement.
 
-Every 400-byte string that starts anywhere else too is removed, wherever it stands. Suffixes are told
-apart as in a suffix array: their first 50 bytes give the initial buckets, and a bucket is refined by
-the bucket identifiers found 50, 100 and 200 bytes later, each refinement reusing the last one's
-identifiers. Positions alone in their bucket leave the search at once.
-
-To do this in parallel, each window of 400 bytes gets a key, the hash of 200 bytes in it, chosen by its
-content alone. Equal windows have equal keys, so the runs of windows under one key can be refined in one
+Every string of a given length, 400 bytes by default, that starts anywhere else too is removed, wherever
+it stands. Suffixes are told apart as in a suffix array: their first eighth of the length gives the initial
+buckets, and a bucket is refined by the bucket identifiers found an eighth, a quarter and half of the length
+later, each refinement reusing the last one's identifiers. Positions alone in their bucket leave the search
+at once.
+
+To do this in parallel, each window of the length gets a key, the hash of half as many bytes in it, chosen by
+its content alone. Equal windows have equal keys, so the runs of windows under one key can be refined in one
 task, and keys that occur once drop out before any text is moved. Copies of whole texts are counted
 first and take part once. Keys too frequent for one task are settled by counting window digests in
 Spark, which splits by digest instead.
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from timberline.llm.common import free_names, mix, read_table
 from timberline.session import work_root
 
-#: Bytes that must repeat, and bytes of the initial buckets; the ratio is a power of two.
+#: Bytes that must repeat, if not given; a multiple of PARTS.
 LENGTH = 400
-GRAM = 50
+#: Strings of the initial buckets in one of the full length; a power of two.
+PARTS = 8
 #: Runs that one key may have before its windows are counted by digest.
 GROUP_RUNS = 8_000
 #: Bytes of runs refined together, windows of a long text hashed together, and those of a run.
@@ -41,7 +43,7 @@ def _pair(left: np.ndarray, step: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def gram_hashes(data: np.ndarray, width: int = GRAM) -> np.ndarray:
+def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the width bytes at each offset, built from those of half the width."""
     if len(data) < width:
         return np.zeros(0, np.uint64)
@@ -52,26 +54,26 @@ def gram_hashes(data: np.ndarray, width: int = GRAM) -> np.ndarray:
     return out
 
 
-def window_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of 400-byte windows with a common key: key, first window, number of windows and of anchors.
+def window_runs(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of the length with a common key: key, first window, number of windows and of anchors.
 
-    A window is anchored at its least 50-byte string. Its key is the hash of the 200 bytes from 150 before
-    the anchor if they lie in the window, else of the 200 bytes from the anchor, which then do. In periodic
-    text many anchors share a key, and their windows make one run, up to a length of STRETCH.
+    A window is anchored at its least string of an eighth of the length, a gram. Its key is the hash of the
+    four grams from three before the anchor if they lie in the window, else of the four from the anchor, which
+    then do. In periodic text many anchors share a key, and their windows make one run, up to a length of STRETCH.
     """
-    found = []
-    for start in range(0, len(data) - LENGTH + 1, PART):
-        grams = gram_hashes(data[start : start + PART + LENGTH - 1])
-        wide = _pair(_pair(grams, GRAM), 2 * GRAM)
+    found, gram = [], length // PARTS
+    for start in range(0, len(data) - length + 1, PART):
+        grams = gram_hashes(data[start : start + PART + length - 1], gram)
+        wide = _pair(_pair(grams, gram), 2 * gram)
         low = np.uint64((1 << 21) - 1)
-        least, have, span = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1, LENGTH - GRAM + 1
+        least, have, span = grams & ~low | np.arange(len(grams), dtype=np.uint64), 1, length - gram + 1
         while have < span:
             step = min(have, span - have)
             least, have = np.minimum(least[:-step], least[step:]), have + step
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         anchor, end = (least[first] & low).astype(np.int64), np.append(first[1:], len(least))
-        turn = np.clip(anchor - 3 * GRAM + 1, first, end)
-        keys = np.column_stack([wide[np.maximum(anchor - 3 * GRAM, 0)], wide[np.minimum(anchor, len(wide) - 1)]]).ravel()
+        turn = np.clip(anchor - 3 * gram + 1, first, end)
+        keys = np.column_stack([wide[np.maximum(anchor - 3 * gram, 0)], wide[np.minimum(anchor, len(wide) - 1)]]).ravel()
         firsts, counts = np.column_stack([first, turn]).ravel(), np.column_stack([turn - first, end - turn]).ravel()
         held = counts > 0
         keys, firsts, counts = keys[held], firsts[held], counts[held]
@@ -91,16 +93,17 @@ def _buckets(values: np.ndarray, open_: np.ndarray) -> np.ndarray:
     return out
 
 
-def repeated_windows(pieces: list[bytes]) -> np.ndarray:
-    """Offsets, in the pieces joined by one byte, at which a 400-byte string starts that starts elsewhere too."""
+def repeated_windows(pieces: list[bytes], length: int = LENGTH) -> np.ndarray:
+    """Offsets, in the pieces joined by one byte, at which a string of the length starts that starts elsewhere too."""
     data = np.frombuffer(b"\0".join(pieces), np.uint8)
     ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
-    grams = gram_hashes(data)
+    gram = length // PARTS
+    grams = gram_hashes(data, gram)
     open_ = np.ones(len(grams), bool)
     for end in ends:
-        open_[max(0, end - GRAM + 1) : end + 1] = False
-    bucket, have = _buckets(grams, np.flatnonzero(open_)), GRAM
-    while have < LENGTH:
+        open_[max(0, end - gram + 1) : end + 1] = False
+    bucket, have = _buckets(grams, np.flatnonzero(open_)), gram
+    while have < length:
         here, later = bucket[:-have], bucket[have:]
         bucket = _buckets(here << np.uint64(32) | later, np.flatnonzero((here > 0) & (later > 0)))
         have *= 2
@@ -113,60 +116,72 @@ def _spans(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[np.concatenate([[0], cut + 1])], at[np.concatenate([cut, [len(at) - 1]])]
 
 
-def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        runs = [window_runs(np.frombuffer(t.encode("utf-8", "replace"), np.uint8)) for t in batch["text"]]
-        yield pd.DataFrame(
-            {
-                "node": batch["node"],
-                "doc_id": batch["doc_id"],
-                "keys": [r[0].view(np.int64) for r in runs],
-                "starts": [r[1].astype(np.int32) for r in runs],
-                "windows": [r[2].astype(np.int32) for r in runs],
-                "anchors": [r[3].astype(np.int32) for r in runs],
-            }
-        )
+def _find_runs(length: int):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            runs = [window_runs(np.frombuffer(t.encode("utf-8", "replace"), np.uint8), length) for t in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "node": batch["node"],
+                    "doc_id": batch["doc_id"],
+                    "keys": [r[0].view(np.int64) for r in runs],
+                    "starts": [r[1].astype(np.int32) for r in runs],
+                    "windows": [r[2].astype(np.int32) for r in runs],
+                    "anchors": [r[3].astype(np.int32) for r in runs],
+                }
+            )
+
+    return find
+
 
+def _cut_pieces(length: int):
+    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for node, text, runs in zip(batch["node"], batch["text"], batch["runs"]):
+                data = text.encode("utf-8", "replace")
+                out += [(r["key"], node, r["start"], data[r["start"] : r["start"] + r["windows"] + length - 1]) for r in runs]
+            yield pd.DataFrame(out, columns=["key", "node", "start", "piece"])
 
-def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for node, text, runs in zip(batch["node"], batch["text"], batch["runs"]):
-            data = text.encode("utf-8", "replace")
-            out += [(r["key"], node, r["start"], data[r["start"] : r["start"] + r["windows"] + LENGTH - 1]) for r in runs]
-        yield pd.DataFrame(out, columns=["key", "node", "start", "piece"])
+    return cut_out
 
 
-def _refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _refine(length: int):
     """Repeated spans of the pieces, which come sorted by key; a key's pieces are refined together."""
 
-    def spans(rows: list[tuple]) -> pd.DataFrame:
-        at = repeated_windows([piece for *_, piece in rows])
-        if not len(at):
-            return pd.DataFrame({"node": [], "first": [], "end": []})
-        first, last = _spans(at)
-        ends = np.cumsum([len(r[-1]) + 1 for r in rows])
-        row = np.searchsorted(ends, first, "right")
-        shift = np.array([r[2] for r in rows])[row] - np.concatenate([[0], ends])[row]
-        return pd.DataFrame({"node": [rows[i][1] for i in row], "first": first + shift, "end": last + shift + LENGTH})
-
-    rows, size = [], 0
-    for batch in batches:
-        for row in zip(batch["key"], batch["node"], batch["start"], batch["piece"]):
-            if size >= CHUNK and row[0] != rows[-1][0]:
-                yield spans(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[-1])
-    if rows:
-        yield spans(rows)
-
-
-def _digest_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for node, start, piece in zip(batch["node"], batch["start"], batch["piece"]):
-            digests = gram_hashes(np.frombuffer(piece, np.uint8), LENGTH).view(np.int64)
-            yield pd.DataFrame({"digest": digests, "node": node, "first": np.arange(start, start + len(digests))})
+    def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def spans(rows: list[tuple]) -> pd.DataFrame:
+            at = repeated_windows([piece for *_, piece in rows], length)
+            if not len(at):
+                return pd.DataFrame({"node": [], "first": [], "end": []})
+            first, last = _spans(at)
+            ends = np.cumsum([len(r[-1]) + 1 for r in rows])
+            row = np.searchsorted(ends, first, "right")
+            shift = np.array([r[2] for r in rows])[row] - np.concatenate([[0], ends])[row]
+            return pd.DataFrame({"node": [rows[i][1] for i in row], "first": first + shift, "end": last + shift + length})
+
+        rows, size = [], 0
+        for batch in batches:
+            for row in zip(batch["key"], batch["node"], batch["start"], batch["piece"]):
+                if size >= CHUNK and row[0] != rows[-1][0]:
+                    yield spans(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row[-1])
+        if rows:
+            yield spans(rows)
+
+    return refine
+
+
+def _digest_windows(length: int):
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, start, piece in zip(batch["node"], batch["start"], batch["piece"]):
+                digests = gram_hashes(np.frombuffer(piece, np.uint8), length).view(np.int64)
+                yield pd.DataFrame({"digest": digests, "node": node, "first": np.arange(start, start + len(digests))})
+
+    return digest
 
 
 def _by_node(docs: DataFrame) -> DataFrame:
@@ -174,17 +189,19 @@ def _by_node(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text.alias("text")).withColumn("node", F.unhex(F.md5("text")))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(node, spans) for the distinct texts that hold repeated strings; node is the MD5 of the text.
 
     Spans are (first, end) in bytes and may overlap. A text with copies is one span if it is long enough.
     """
+    if length <= 0 or length % PARTS:
+        raise ValueError(f"length must be a positive multiple of {PARTS}, not {length}")
     work_root(docs.sparkSession)
     rows = _by_node(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     shape = f"node binary, doc_id {id_type}, keys array<long>, starts array<int>, windows array<int>, anchors array<int>"
     texts = (
-        rows.mapInPandas(_find_runs, shape)
+        rows.mapInPandas(_find_runs(length), shape)
         .groupBy("node")
         .agg(
             F.min("doc_id").alias("first"),
@@ -209,26 +226,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         wanted = runs.join(keys.select("key"), "key").groupBy("node", "first").agg(F.collect_list("run").alias("runs"))
         wanted = wanted.withColumnRenamed("node", "of")
         found = rows.join(wanted, F.col("node") == F.col("of")).filter(F.col("doc_id").eqNullSafe(F.col("first")))
-        return found.select("node", "text", "runs").mapInPandas(_cut_pieces, "key long, node binary, start int, piece binary")
+        return found.select("node", "text", "runs").mapInPandas(_cut_pieces(length), "key long, node binary, start int, piece binary")
 
     spans = (
         pieces(shared.filter(F.col("runs") <= GROUP_RUNS))
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInPandas(_refine, "node binary, first int, end int")
+        .mapInPandas(_refine(length), "node binary, first int, end int")
     )
     frequent = shared.filter(F.col("runs") > GROUP_RUNS)
     if not frequent.isEmpty():
-        digests = pieces(frequent).mapInPandas(_digest_windows, "digest long, node binary, first int").checkpoint()
+        digests = pieces(frequent).mapInPandas(_digest_windows(length), "digest long, node binary, first int").checkpoint()
         twice = digests.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-        spans = spans.union(digests.join(twice, "digest").select("node", "first", (F.col("first") + LENGTH).cast("int")))
+        spans = spans.union(digests.join(twice, "digest").select("node", "first", (F.col("first") + length).cast("int")))
     whole = texts.filter("copies > 1").select("node", F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end"))
     return spans.union(whole).groupBy("node").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
-def cut(data: bytes, spans: list | None) -> tuple[bytes, int, int]:
+def cut(data: bytes, spans: list | None, length: int = LENGTH) -> tuple[bytes, int, int]:
     """The bytes outside all spans, and the number of bytes and of unbroken runs removed."""
-    if spans is None or len(data) < LENGTH:
+    if spans is None or len(data) < length:
         return data, 0, 0
     kept, at, removed, count = [], 0, 0, 0
     for first, end in sorted((s["first"], min(s["end"], len(data))) for s in spans):
@@ -241,13 +258,13 @@ def cut(data: bytes, spans: list | None) -> tuple[bytes, int, int]:
     return b"".join([*kept, data[at:]]), removed, count
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, row, kept, n_bytes, n_removed, n_spans) for every row of docs.
 
     `row` is the whole input row and `kept` the remaining bytes. A null text counts as empty; texts under
-    400 bytes stay whole; repeated rows are copies, so they lose everything from 400 bytes on.
+    the length stay whole; repeated rows are copies, so they lose everything from the length on.
     """
-    spans = repeated_spans(docs).withColumnRenamed("node", "of")
+    spans = repeated_spans(docs, length).withColumnRenamed("node", "of")
     rows = docs.select(
         "doc_id",
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"),
@@ -259,18 +276,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, spans in batches:
             datas = [t.encode("utf-8", "replace") for t in texts]
-            cuts = [(*cut(d, s), len(d)) for d, s in zip(datas, spans)]
+            cuts = [(*cut(d, s, length), len(d)) for d, s in zip(datas, spans)]
             yield pd.DataFrame(cuts, columns=["kept", "n_removed", "n_spans", "n_bytes"])[["kept", "n_bytes", "n_removed", "n_spans"]]
 
     return joined.select("doc_id", "row", without("text", "spans").alias("cut")).select("doc_id", "row", "cut.*")
 
 
-def drop_repeated_text(docs: DataFrame) -> DataFrame:
+def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents without their repeated strings, in the input's columns; those left empty go.
 
     A character cut in two by the edge of a repeated string is dropped.
     """
-    left = remove_repeats(docs).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
+    left = remove_repeats(docs, length).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
     whole = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\uFFFD", ""))
     chars = F.length(text)
