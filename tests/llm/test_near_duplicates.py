@@ -76,6 +76,38 @@ def test_classes_match_all_pairs(spark, monkeypatch, block):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected))
 
 
+def star(copies: int) -> list[str]:
+    """A text and copies of it, each with its own edits, so that they resemble the text but hardly each other."""
+    rnd = random.Random(9)
+    base = [f"w{k}" for k in range(200)]
+    out = [" ".join(base)]
+    for i in range(copies):
+        words = list(base)
+        for at in rnd.sample(range(5, 195, 10), 4):
+            words[at] = f"x{i}y{at}"
+        out.append(" ".join(words))
+    return out
+
+
+def test_large_star_shaped_family_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 20)
+    texts = star(400)
+    assert brute_classes(texts[:40]) == [0] * 40 and len(set(brute_classes(texts[1:40]))) > 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["class_id"] for r in nd.classify(docs).collect()} == {0}
+
+
+def test_blocks_of_a_large_group_are_bounded(spark):
+    rows = [(f"n{i:03}", i, 10, 7, 400, 20) for i in range(400)]
+    members = spark.createDataFrame(rows, "node string, first long, chars int, key long, texts long, blocks int")
+    leaders = members.filter("first = 0").select("key", "blocks", "node", "first")
+    for places in (nd.first_places(members, leaders),):
+        blocks = {}
+        for r in places.collect():
+            blocks.setdefault(r["block"], set()).add(r["first"])
+        assert len(blocks) == 20 and max(map(len, blocks.values())) < 60 and all(0 in b for b in blocks.values())
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (1, None), (2, ""), (3, "a b c"), (3, "a b c"), (4, "d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

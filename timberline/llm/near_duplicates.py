@@ -7,8 +7,10 @@ the pair's hash is a key, and texts that share a key are compared.
 
 Copies of one text are one node throughout. Inside a key's group the texts are searched breadth first:
 a text is compared with those not reached yet, and what it reaches is not compared again. That finds
-the group's components whole while a family of copies costs about one comparison per member. A group
-too large for one task is dealt into blocks by a second key, with one of its texts in every block.
+the group's components whole while a family of copies costs about one comparison per member.
+
+A group too large for one task is dealt into blocks by digest. Every block starts with the group's leader,
+the text whose keys are the most common, which in a family of edited copies is the one they resemble.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm.common import free_names, mix, read_table, word_hashes
@@ -145,6 +147,7 @@ def _link_groups(threshold: float):
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, nodes, texts, found = None, [], [], []
         for batch in batches:
+            # The leader comes first and once more if the block is its own; a link to itself says nothing.
             for key, block, node, text in zip(batch["key"], batch["block"], batch["node"], batch["text"]):
                 if (key, block) != group:
                     if len(nodes) > 1:
@@ -179,42 +182,64 @@ def sketch(docs: DataFrame) -> DataFrame:
     )
 
 
-def near_links(docs: DataFrame, sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Links (a, b) between nodes that connect all texts at or over the threshold."""
-    keyed = sketches.select("node", "first", "chars", "keys", F.explode("keys").alias("key")).withColumn(
-        "second", F.element_at("keys", F.when(F.element_at("keys", 1) == F.col("key"), 2).otherwise(1))
-    )
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.min("node").alias("one"), F.count("*").alias("texts"), F.sum("chars").alias("sum"))
-        .filter("texts > 1")
-    )
-    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("sum") / BLOCK_CHARS)).cast("int")
-    block = F.when(F.col("one") == F.col("node"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("second"), blocks).cast("int"))
-    )
-    places = (
-        keyed.select("node", "first", "key", "second")
-        .join(shared, "key")
-        .select("node", "first", "key", F.explode(block).alias("block"))
-        .groupBy("node", "first")
-        .agg(F.collect_set(F.struct("key", "block")).alias("places"))
-    )
+def _compare(docs: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) inside each (key, block) of places (node, first, key, block, turn), searched by turn."""
+    at = places.groupBy("node", "first").agg(F.collect_set(F.struct("key", "block", "turn")).alias("places"))
     texts = with_nodes(docs.select("doc_id", "text")).withColumnRenamed("node", "of")
     return (
-        texts.join(places, (F.col("of") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first")))
+        texts.join(at, (F.col("of") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first")))
         .select("node", "text", F.explode("places").alias("at"))
-        .select("at.key", "at.block", "node", "text")
+        .select("at.key", "at.block", "at.turn", "node", "text")
         .repartition("key", "block")
-        .sortWithinPartitions("key", "block", "node")
+        .sortWithinPartitions("key", "block", "turn", "node")
         .mapInPandas(_link_groups(threshold), "a string, b string")
     )
 
 
+def _blocks(texts: str, chars: str) -> Column:
+    return F.ceil(F.greatest(F.col(texts) / BLOCK_TEXTS, F.col(chars) / BLOCK_CHARS)).cast("int")
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """(key, blocks, node, first) of the text in each group whose keys are shared by the most texts."""
+    reach = members.groupBy("node").agg(F.sum("texts").alias("reach")).withColumnRenamed("node", "of")
+    best = F.max(F.struct("reach", "node", "first")).alias("best")
+    found = members.join(reach, F.col("node") == F.col("of")).groupBy("key", "blocks").agg(best)
+    return found.select("key", "blocks", "best.node", "best.first")
+
+
+def first_places(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each member of a large group in one block, and the group's leader at the head of every block."""
+    own = members.select("node", "first", "key", _dealt("blocks").alias("block"), F.lit(1).alias("turn"))
+    return own.union(leaders.select("node", "first", "key", _every("blocks").alias("block"), F.lit(0).alias("turn")))
+
+
+def near_components(docs: DataFrame, sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(node, root) for the nodes that are linked, directly or not, to a lesser one at or over the threshold."""
+    keyed = sketches.select("node", "first", "chars", F.explode("keys").alias("key"))
+    groups = keyed.groupBy("key").agg(F.count("*").alias("texts"), F.sum("chars").alias("sum")).filter("texts > 1")
+    groups = groups.select("key", "texts", _blocks("texts", "sum").alias("blocks")).checkpoint()
+    small = keyed.join(groups.filter("blocks <= 1"), "key").select("node", "first", "key", F.lit(0).alias("block"), F.lit(1).alias("turn"))
+    large = groups.filter("blocks > 1")
+    if large.isEmpty():
+        return connected_components(_compare(docs, small, threshold))
+    members = keyed.join(F.broadcast(large), "key").checkpoint()
+    leaders = _leaders(members).checkpoint()
+    return connected_components(_compare(docs, small.union(first_places(members, leaders)), threshold))
+
+
 def text_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(node, first, class_id) for each distinct text; class_id is the least doc_id of its component."""
     sketches = sketch(docs)
-    roots = connected_components(near_links(docs, sketches, threshold))
+    roots = near_components(docs, sketches, threshold)
     rooted = sketches.select("node", "first").join(roots, "node", "left")
     rooted = rooted.select("node", "first", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("class_id"), F.min(F.struct("first", "node")).alias("kept"))
