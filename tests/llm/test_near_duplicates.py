@@ -97,15 +97,17 @@ def test_large_star_shaped_family_stays_whole(spark, monkeypatch):
     assert {r["class_id"] for r in nd.classify(docs).collect()} == {0}
 
 
-def test_blocks_of_a_large_group_are_bounded(spark):
+def test_blocks_of_a_large_group_are_bounded_and_lose_no_pair(spark):
     rows = [(f"n{i:03}", i, 10, 7, 400, 20) for i in range(400)]
     members = spark.createDataFrame(rows, "node string, first long, chars int, key long, texts long, blocks int")
     leaders = members.filter("first = 0").select("key", "blocks", "node", "first")
-    for places in (nd.first_places(members, leaders),):
+    roots = spark.createDataFrame([(f"n{i:03}", "n000") for i in range(1, 390)], "node string, root string")
+    for places in (nd.first_places(members, leaders), nd.second_places(members, leaders, roots)):
         blocks = {}
         for r in places.collect():
             blocks.setdefault(r["block"], set()).add(r["first"])
         assert len(blocks) == 20 and max(map(len, blocks.values())) < 60 and all(0 in b for b in blocks.values())
+    assert all(any({i, j} <= b for b in blocks.values()) for i in range(390, 400) for j in range(400))
 
 
 def test_odd_rows(spark):

@@ -10,7 +10,9 @@ a text is compared with those not reached yet, and what it reaches is not compar
 the group's components whole while a family of copies costs about one comparison per member.
 
 A group too large for one task is dealt into blocks by digest. Every block starts with the group's leader,
-the text whose keys are the most common, which in a family of edited copies is the one they resemble.
+the text whose keys are the most common, which in a family of edited copies is the one they resemble. What
+is then not linked to the group's largest component is compared with all of the group, block by block: of
+two texts in different components one at least is outside the largest, so no link is missed.
 """
 
 from __future__ import annotations
@@ -222,6 +224,31 @@ def first_places(members: DataFrame, leaders: DataFrame) -> DataFrame:
     return own.union(leaders.select("node", "first", "key", _every("blocks").alias("block"), F.lit(0).alias("turn")))
 
 
+def second_places(members: DataFrame, leaders: DataFrame, roots: DataFrame) -> DataFrame:
+    """Blocks in which the members outside their group's largest component meet all members of the group."""
+    rooted = members.join(roots.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    sizes = rooted.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum("chars").alias("sum"))
+    largest = sizes.groupBy("key").agg(
+        F.max(F.struct("n", "root")).alias("largest"), F.max_by("sum", F.struct("n", "root")).alias("held"), F.sum("n").alias("n"), F.sum("sum").alias("sum")
+    )
+    outside = largest.select(
+        "key", F.col("largest.root").alias("main"), (F.col("n") - F.col("largest.n")).alias("n"), (F.col("sum") - F.col("held")).alias("sum")
+    )
+    outside = F.broadcast(outside.filter("n > 0").select("key", "main", _blocks("n", "sum").alias("parts")).checkpoint())
+    # A block is one part of those outside with one block of the whole group.
+    block = (F.col("part") * F.col("blocks") + F.col("of_all")).alias("block")
+    place = lambda rows, turn: rows.select("node", "first", "key", block, F.lit(turn).alias("turn"))
+    apart = rooted.join(outside, "key").filter("root != main").withColumn("part", _dealt("parts"))
+    everyone = members.join(outside, "key").withColumn("of_all", _dealt("blocks"))
+    heads = leaders.join(outside, "key").withColumn("of_all", _every("blocks"))
+    return (
+        place(apart.withColumn("of_all", _every("blocks")), 1)
+        .union(place(everyone.withColumn("part", _every("parts")), 1))
+        .union(place(heads.withColumn("part", _every("parts")), 0))
+    )
+
+
 def near_components(docs: DataFrame, sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(node, root) for the nodes that are linked, directly or not, to a lesser one at or over the threshold."""
     keyed = sketches.select("node", "first", "chars", F.explode("keys").alias("key"))
@@ -233,7 +260,10 @@ def near_components(docs: DataFrame, sketches: DataFrame, threshold: float = THR
         return connected_components(_compare(docs, small, threshold))
     members = keyed.join(F.broadcast(large), "key").checkpoint()
     leaders = _leaders(members).checkpoint()
-    return connected_components(_compare(docs, small.union(first_places(members, leaders)), threshold))
+    links = _compare(docs, small.union(first_places(members, leaders)), threshold)
+    roots = connected_components(links)
+    more = _compare(docs, second_places(members, leaders, roots), threshold)
+    return connected_components(more.union(roots.toDF("a", "b")))
 
 
 def text_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
