@@ -58,3 +58,12 @@ def test_stage_keeps_columns_and_drops_failing_lines(spark):
     assert kept.columns == docs.columns
     assert sorted((r["quality"], r["text"], r["n_chars"]) for r in kept.collect()) == [(q, PROSE, len(PROSE)) for q in "xyz"]
     assert keep_clean_documents(docs.limit(0)).count() == 0
+
+
+def test_phrases_fail_short_lines_only(spark):
+    article = PROSE + " We design in wood, and our privacy policy is short."
+    furniture = ["Sign in", "Click here for more", "Read our privacy policy and terms of use"]
+    prose = [article, "They design in wood.", "We assign interns."]
+    docs = spark.createDataFrame([(1, "\n".join(furniture + prose)), (2, article)], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in keep_clean_documents(docs).collect()}
+    assert kept == {1: "\n".join(prose), 2: article}

@@ -23,6 +23,8 @@ MAX_REPEATED_PERCENT = 50
 MAX_NOISY_WORDS = 0.3
 #: A document is rejected when its failing lines hold more than this share of its characters.
 MAX_REMOVED_SHARE = 0.5
+#: A line fails when phrases of site furniture make up more than this share of its words.
+MAX_FURNITURE = 0.3
 #: Phrases of site furniture, as lower-case text.
 BOILERPLATE = [
     "accept cookies",
@@ -45,12 +47,15 @@ def has_word(line: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether one line reads like prose: few noisy words, no navigation bar, no site furniture."""
+    """Whether one line reads like prose: few noisy words, no navigation bar, not mostly site furniture."""
     words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     noisy = F.regexp_count(line, F.lit(r"(?:[#*$%&|<>]|!!)[^\x20\x09-\x0D]*"))
     prose = ~line.rlike(r"[#*$%&|<>]|!!") | (noisy <= words * MAX_NOISY_WORDS)
     lower = F.lower(line)
-    return prose & ~reduce(Column.__or__, [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE])
+    phrases = F.regexp_extract_all(lower, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"), F.lit(0))
+    furniture = F.regexp_count(F.array_join(phrases, " "), F.lit("[^ ]+"))
+    named = reduce(Column.__or__, [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE])
+    return prose & (~named | (furniture <= words * MAX_FURNITURE))
 
 
 def _repeated_words(packed: Column, bits: Column) -> Column:
