@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from timberline.llm.line_rules import judge_lines, keep_clean_documents
+from pyspark.sql import functions as F
+
+from timberline.llm.line_rules import judge_lines, keep_clean_documents, repeated_words
 
 PROSE = " ".join(f"word{k} and{k}" for k in range(40)) + "."
 
@@ -67,3 +69,9 @@ def test_phrases_fail_short_lines_only(spark):
     docs = spark.createDataFrame([(1, "\n".join(furniture + prose)), (2, article)], "doc_id long, text string")
     kept = {r["doc_id"]: r["text"] for r in keep_clean_documents(docs).collect()}
     assert kept == {1: "\n".join(prose), 2: article}
+
+
+def test_triples_are_told_apart_by_all_bits_of_their_hash(spark):
+    rows = [([(5 - 2**63, 0), (5, 9)],), ([(5, 0), (5, 9)],), ([(5 - 2**63, 4), (5, 0), (5, 2)],)]
+    found = spark.createDataFrame(rows, "triples array<struct<hash: long, at: int>>").select(repeated_words(F.col("triples")).alias("n"))
+    assert [r["n"] for r in found.collect()] == [0, 6, 5]

@@ -58,14 +58,10 @@ def line_passes(line: Column) -> Column:
     return prose & (~named | (furniture <= words * MAX_FURNITURE))
 
 
-def _repeated_words(packed: Column, bits: Column) -> Column:
-    """Words inside triples that occur twice, from sorted numbers of hash << bits | position."""
-    equal = F.filter(
-        neighbours(packed, 2),
-        lambda p: F.call_function("shiftrightunsigned", p["w0"].bitwiseXOR(p["w1"]), bits) == 0,
-    )
-    at = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-    covered = F.transform(equal, lambda p: F.array(*[at(p[w]) + k for w in ("w0", "w1") for k in range(3)]))
+def repeated_words(triples: Column) -> Column:
+    """Words inside triples that occur twice, from sorted structs of a triple's hash and its position."""
+    equal = F.filter(neighbours(triples, 2), lambda p: p["w0"]["hash"] == p["w1"]["hash"])
+    covered = F.transform(equal, lambda p: F.array(*[p[w]["at"] + k for w in ("w0", "w1") for k in range(3)]))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -75,16 +71,16 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     `quality` holds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, removed_share,
     base_failed and kept. A null text counts as an empty one: no words, so base_failed. Lines without
     a word are dropped from `clean_text`; of equal lines the first stays. Repeated rows are judged
-    alike. Word triples are compared by the 64-bit hash left after making room for their position.
+    alike. Word triples are compared by their 64-bit hash.
     """
     quality, clean = free_names(docs, "quality", "clean_text")
-    t, words, lines, passing, bits, triples, n, repeated, share = free_names(
-        docs, "_text", "_words", "_lines", "_passing", "_bits", "_triples", "_n", "_repeated", "_share"
+    t, words, lines, passing, triples, n, repeated, share = free_names(
+        docs, "_text", "_words", "_lines", "_passing", "_triples", "_n", "_repeated", "_share"
     )
     col = F.col
     hashed = F.transform(
         neighbours(col(words), 3),
-        lambda w, i: F.call_function("shiftleft", F.xxhash64(w), col(bits)).bitwiseOR(i.cast("long")),
+        lambda w, i: F.struct(F.xxhash64(w).alias("hash"), i.alias("at")),
     )
     chars = F.length(F.array_join(col(words), ""))
     left = F.length(F.regexp_replace(F.array_join(col(passing), ""), BLANK_RUN, ""))
@@ -105,14 +101,13 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumns(
             {
                 n: F.size(words).cast("long"),
-                bits: F.ceil(F.log2(F.size(words) + 1)).cast("int"),
                 passing: F.array_distinct(F.filter(col(lines), line_passes)),
             }
         )
         .withColumn(triples, F.sort_array(hashed))
         .withColumns(
             {
-                repeated: _repeated_words(col(triples), col(bits)).cast("long"),
+                repeated: repeated_words(col(triples)).cast("long"),
                 share: F.when(F.size(passing) == F.size(lines), F.lit(0.0)).otherwise(1 - left / chars),
             }
         )
@@ -120,7 +115,7 @@ def judge_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         # A generator, because a filter on its column is not pushed below it. Pushed down, the filter would
         # repeat the expressions above for every word.
         .select("*", F.explode(F.array(measures)).alias(quality))
-        .drop(t, words, lines, passing, bits, triples, n, repeated, share)
+        .drop(t, words, lines, passing, triples, n, repeated, share)
     )
 
 
