@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from timberline.llm import license_rules as lr
 
@@ -38,6 +39,33 @@ def test_rules(spark):
     assert lr.with_licenses(docs.limit(0)).count() == 0
 
 
+APACHE = """#   Licensed under the Apache License, Version 2.0 (the "License");
+#   you may not use this file except in compliance with the License.
+#   You may obtain a copy of the License at
+#
+#       http://www.apache.org/licenses/LICENSE-2.0
+#
+#   Unless required by applicable law or agreed to in writing, software
+#   distributed under the License is distributed on an "AS IS" BASIS,
+#   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""
+GPL_2 = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def test_every_rule_finds_its_own_text_and_file_headers(spark):
+    cases = [(" ".join(forms), name) for name, ids in lr.RULES for forms in product(*[lr.SENTENCES[i] for i in ids])]
+    cases += [(APACHE, "Apache-2.0"), (GPL_2, "GPL-2.0"), (GPL_2.replace("version 2", "version 3"), "GPL-3.0"), (MPL, "MPL-2.0")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r["licenses"] for r in lr.with_licenses(docs).orderBy("doc_id").collect()] == [[name] for _, name in cases]
+
+
 def test_every_known_sentence_holds_a_hint():
     assert all(re.search(lr.HINT, form) for forms in lr.SENTENCES.values() for form in forms)
     assert all(i in lr.SENTENCES for _, ids in lr.RULES for i in ids)

@@ -1,7 +1,7 @@
 """Licence notices in documents: known sentences first, then ordered rules over their identifiers.
 
 A text is parted into sentences, each is reduced to lower-case letters and digits, and known licence
-sentences get their identifiers. A licence is reported when the identifiers its rule lists stand next to
+sentences get their identifiers; known sentences are parted in the same way. A licence is reported when the identifiers its rule lists stand next to
 each other in the document's sequence; sentences in between that are not known do not matter. It all
 happens within a document's row, so nothing is shuffled.
 """
@@ -9,12 +9,34 @@ happens within a document's row, so nothing is shuffled.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm.common import free_names, read_table
 
+
+def _gnu_notices(license_: str, version: str) -> list[str]:
+    short = version if "." in version else f"{version}.0"
+    return [
+        f"This work is licensed under the GNU {license_}, version {version}.",
+        f"This program is licensed under the GNU {license_}, version {version}.",
+        f"Licensed under the GNU {license_} v{short}.",
+    ]
+
+
+def _gnu_grants(license_: str, version: str) -> list[str]:
+    """The grant at the head of source files, with either punctuation in use."""
+    return [
+        f"This {work} is free software{colon} you can redistribute it and/or modify it under the terms of the GNU {license_} "
+        f"as published by the Free Software Foundation{comma} either version {version} of the License, or (at your option) "
+        "any later version."
+        for work in ("program", "library")
+        for colon, comma in (":,", ";;")
+    ]
+
+
 #: Sentences of licence texts and notices, by identifier.
 SENTENCES = {
     "mit-name": ["MIT License.", "The MIT License.", "The MIT License (MIT)."],
@@ -63,15 +85,25 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission."
     ],
-    "gpl-3-notice": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License v3.0.",
+    "gpl-3-notice": _gnu_notices("General Public License", "3"),
+    "gpl-free-software": _gnu_grants("General Public License", "3"),
+    "gpl-2-notice": _gnu_notices("General Public License", "2"),
+    "gpl-2-free-software": [
+        *_gnu_grants("General Public License", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation.",
     ],
-    "gpl-free-software": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."
+    "lgpl-2-notice": _gnu_notices("Lesser General Public License", "2.1"),
+    "lgpl-2-free-software": _gnu_grants("Lesser General Public License", "2.1"),
+    "lgpl-3-notice": _gnu_notices("Lesser General Public License", "3"),
+    "lgpl-3-free-software": _gnu_grants("Lesser General Public License", "3"),
+    "agpl-3-notice": _gnu_notices("Affero General Public License", "3"),
+    "agpl-3-free-software": _gnu_grants("Affero General Public License", "3"),
+    "isc-notice": ["Licensed under the ISC License.", "Released under the ISC License."],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {and_} distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        for and_ in ("and/or", "and")
     ],
     "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "cc-by-notice": [
@@ -100,6 +132,16 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("GPL-3.0", ["gpl-3-notice"]),
     ("GPL-3.0", ["gpl-free-software"]),
+    ("GPL-2.0", ["gpl-2-notice"]),
+    ("GPL-2.0", ["gpl-2-free-software"]),
+    ("LGPL-2.1", ["lgpl-2-notice"]),
+    ("LGPL-2.1", ["lgpl-2-free-software"]),
+    ("LGPL-3.0", ["lgpl-3-notice"]),
+    ("LGPL-3.0", ["lgpl-3-free-software"]),
+    ("AGPL-3.0", ["agpl-3-notice"]),
+    ("AGPL-3.0", ["agpl-3-free-software"]),
+    ("ISC", ["isc-notice"]),
+    ("ISC", ["isc-grant"]),
     ("MPL-2.0", ["mpl-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
@@ -113,8 +155,9 @@ WITHIN = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every known sentence holds one of these, so other texts need not be parted.
 HINT = r"(?i)licen[sc]e|rights reserved|redistribution|permission|copyright|software"
-#: Sentences end at closing punctuation before a blank, and at an empty line.
-SENTENCE_END = r"(?<=[.:!?;])[\x20\x09-\x0D]+|\n[\x20\x09-\x0D]*\n"
+#: Sentences end at closing punctuation before a blank, and at a line without letters or digits, such as an
+#: empty line of a comment.
+SENTENCE_END = r"(?<=[.:!?;])[\x20\x09-\x0D]+|\n[^A-Za-z0-9\n]*\n"
 
 
 def plain(sentence: str) -> str:
@@ -122,9 +165,32 @@ def plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def parts(sentence: str) -> list[str]:
+    """What parting a text leaves of a known sentence, which may hold closing punctuation itself."""
+    return [plain(part) for part in re.split(SENTENCE_END, sentence)]
+
+
+#: Identifiers by plain part: the sentence's own if it stays whole, else one for each part.
+PARTS = {parts(form)[0]: name for name, forms in SENTENCES.items() for form in forms if len(parts(form)) == 1}
+for _name, _forms in SENTENCES.items():
+    for _form in _forms:
+        for _part in parts(_form):
+            PARTS.setdefault(_part, f"{_name}-{len(PARTS)}")
+#: Parts without a hint of their own, such as the number after "v.".
+BARE = [part for part in PARTS if not re.search(HINT, part)]
+
+
+def sequences(ids: list[str]) -> list[str]:
+    """The identifier sequences that a rule's sentences can leave, one for each choice of their forms."""
+    ways = [sorted({"|".join(PARTS[p] for p in parts(form)) for form in SENTENCES[i]}) for i in ids]
+    return [f"|{'|'.join(way)}|" for way in product(*ways)]
+
+
 def _identifiers(text: Column, end: str) -> Column:
-    known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (plain(form), name)])
-    sentences = F.filter(F.split(text, end), lambda s: s.rlike(HINT))
+    known = F.create_map(*[F.lit(x) for item in PARTS.items() for x in item])
+    bare = "|".join(part.replace(" ", "[^a-z0-9]+") for part in BARE)
+    hint = rf"{HINT}|^[^a-z0-9]*(?:{bare})[^a-z0-9]*$" if BARE else HINT
+    sentences = F.filter(F.split(text, end), lambda s: s.rlike(hint))
     found = F.transform(sentences, lambda s: F.element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
     return F.filter(found, lambda x: x.isNotNull())
 
@@ -140,7 +206,7 @@ def with_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -
     readings = [_identifiers(whole, SENTENCE_END), F.array(F.lit("-")), _identifiers(whole, SENTENCE_END + r"|\n")]
     joined = F.array_join(F.concat(*readings), "|")
     none = F.array().cast("array<string>")
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f"|{'|'.join(ids)}|").alias("ids")) for name, ids in RULES])
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(way).alias("ids")) for name, ids in RULES for way in sequences(ids)])
     met = F.transform(F.filter(rules, lambda r: F.contains(F.col(sequence), r["ids"])), lambda r: r["name"])
     for inner, outer in WITHIN.items():
         met = F.when(F.array_contains(met, outer), F.array_remove(met, inner)).otherwise(met)
