@@ -91,3 +91,16 @@ def test_clean_table_adds_one_nodata_row_per_treatment(spark, small):
     nod = clean.where(F.col("FCID2018") == NODATA).collect()
     assert sorted(r["treat_name"] for r in nod) == sorted(forest.TREATMENTS)
     assert all(r[m] == 0.0 for r in nod for m in M)
+
+
+@pytest.mark.parametrize("range_rows", [500_000, 7])
+def test_supply_is_ranked_across_ranges(spark, range_rows):
+    rows = [(i, t, float(i % 5 + 1), float(i * 37 % 23)) for i in range(60) for t in ("cut", "thin")]
+    found = spark.createDataFrame(rows, "cluster_no long, treat_name string, tons double, tons_per_hectare double")
+    got = {(r["treat_name"], r["supply_rank"]): (r["cluster_no"], r["cumulative_tons"]) for r in residue.ranked_supply(found, range_rows).collect()}
+    for treatment in ("cut", "thin"):
+        total = 0.0
+        for rank, row in enumerate(sorted((r for r in rows if r[1] == treatment), key=lambda r: (-r[3], r[0])), 1):
+            total += row[2]
+            assert got.pop((treatment, rank)) == (row[0], pytest.approx(total))
+    assert not got

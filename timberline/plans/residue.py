@@ -208,10 +208,43 @@ def county_treatment_totals(inp: Inputs) -> DataFrame:
     )
 
 
+def ranked_supply(found: DataFrame, range_rows: int = 500_000) -> DataFrame:
+    """Adds each cluster's rank and running total of tons within its treatment, by falling tons per hectare.
+
+    Rows are ranked inside ranges of tons per hectare of about ``range_rows``, which are offset by the rows
+    and tons of the ranges before them (a table with one row per range and treatment). Equal values share a range.
+    """
+    ranges = -(-found.count() // range_rows)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted(set(found.approxQuantile("tons_per_hectare", shares, min(0.001, 0.1 / ranges)))) if shares else []
+    known = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
+    found = found.withColumn("__range", F.size(F.filter(known, lambda b: b > F.col("tons_per_hectare"))))
+    sizes = found.groupBy("treat_name", "__range").agg(F.count(F.lit(1)).alias("__n"), F.sum("tons").alias("__sum"))
+    before = Window.partitionBy("treat_name").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "treat_name",
+        "__range",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rows"),
+        F.coalesce(F.sum("__sum").over(before), F.lit(0.0)).alias("__tons"),
+    )
+    order = Window.partitionBy("treat_name", "__range").orderBy(F.col("tons_per_hectare").desc(), "cluster_no")
+    ranked = found.withColumns(
+        {
+            "supply_rank": F.row_number().over(order).cast("long"),
+            "cumulative_tons": F.sum("tons").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    return ranked.join(F.broadcast(offsets), ["treat_name", "__range"]).select(
+        *[c for c in found.columns if c != "__range"],
+        (F.col("supply_rank") + F.col("__rows")).alias("supply_rank"),
+        (F.col("cumulative_tons") + F.col("__tons")).alias("cumulative_tons"),
+    )
+
+
 def supply_curve(inp: Inputs) -> DataFrame:
     """Tons per cluster and treatment, ranked within the treatment by tons per hectare, with running totals.
 
-    The ranking orders clusters, of which there are far fewer than cells; each treatment is one window.
+    The table of clusters and treatments is written once, because its ranking reads it several times.
     Cells without a class add area but no tons; cells whose class lacks the treatment add neither.
     """
     pairs = covered_cells(cover_cells(inp.table("terrain_cells"), "fcid"), all_cluster_runs(inp), ["cluster_no"])
@@ -227,13 +260,7 @@ def supply_curve(inp: Inputs) -> DataFrame:
         .where("tons != 0")
         .withColumn("tons_per_hectare", F.round(F.col("tons") / F.col("hectares"), 6))
     )
-    order = Window.partitionBy("treat_name").orderBy(F.col("tons_per_hectare").desc(), "cluster_no")
-    return found.withColumns(
-        {
-            "supply_rank": F.row_number().over(order).cast("long"),
-            "cumulative_tons": F.sum("tons").over(order.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
+    return ranked_supply(found.checkpoint())
 
 
 def unmatched_forest_classes(terrain: DataFrame, rates: DataFrame) -> DataFrame:
