@@ -1,33 +1,29 @@
-"""GeoTIFF raster tiles to cell tables.
-
-A raster arrives as many GeoTIFF files (tiles of one grid).  Decoding is two
-Spark stages:
-
-1. ``binaryFile`` lists the files; one task per file reads the image file
-   directory and cuts the file into its strips or tiles, one row per segment
-   with the segment's bytes and placement.  Only headers are parsed here.
-2. The segment rows are repartitioned, so a large file's segments spread over
-   many tasks, and ``mapInArrow`` decompresses each segment (none, Deflate or
-   LZW, with optional horizontal differencing) into cells with numpy.
-
-Cells come out as ``name, col, row, value`` on a target :class:`Grid`: the
-file's georeference (model tiepoint and pixel scale) places its pixels, and
-no-data pixels (the GDAL no-data value, or NaN) are left out.  Classic TIFF in
-either byte order, one band per file, unsigned, signed or floating samples.
+"""GeoTIFF rasters to tables of cells or of raster rows.
+
+A raster arrives as one or many GeoTIFF files on one grid. They are read by a Spark data source whose
+partitions are byte ranges: a large file is decoded by many tasks, small ones share a task. A task reads a
+file's directory of strips or tiles and decodes those that start in its range (uncompressed, Deflate or LZW,
+with integer or floating-point differencing).
+
+The source returns parts of raster rows, cut at fixed column blocks of the target :class:`Grid`: the file's
+georeference (model tiepoint and pixel scale) places its pixels, and no-data pixels (the GDAL no-data value, or
+NaN) are null. Classic TIFF in either byte order, one band per file, unsigned, signed or floating samples.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from timberline.operators.grid import Grid
+from timberline.sources.files import byte_ranges, file_system, matching_files
 
 # TIFF tag numbers used here (TIFF 6.0 and the GeoTIFF / GDAL extensions)
 TAG_NAMES = {
@@ -59,41 +55,33 @@ FIELD_TYPES = {
 # compression codes: none, LZW, Deflate (Adobe), Deflate (old)
 NONE, LZW, DEFLATE, DEFLATE_OLD = 1, 5, 8, 32946
 
-SEGMENT_SCHEMA = (
-    "path string, seg int, data binary, col0 int, row0 int, seg_width int, seg_height int, "
-    "img_width int, img_height int, bits int, sample_format int, compression int, predictor int, "
-    "little boolean, nodata double, dcol int, drow int"
-)
-CELL_SCHEMA = "path string, col int, row int, value double"
-SEGMENT_ARROW = pa.schema(
-    [
-        ("path", pa.string()), ("seg", pa.int32()), ("data", pa.binary()), ("col0", pa.int32()),
-        ("row0", pa.int32()), ("seg_width", pa.int32()), ("seg_height", pa.int32()),
-        ("img_width", pa.int32()), ("img_height", pa.int32()), ("bits", pa.int32()),
-        ("sample_format", pa.int32()), ("compression", pa.int32()), ("predictor", pa.int32()),
-        ("little", pa.bool_()), ("nodata", pa.float64()), ("dcol", pa.int32()), ("drow", pa.int32()),
-    ]
-)
-
-
-def read_ifd(buf: bytes) -> dict:
-    """Tags of the first image file directory of a classic TIFF."""
-    order = buf[:2]
+#: Columns of a block; blocks start at multiples of it.
+BLOCK = 256
+#: Most bytes of files that one task reads.
+MOST_BYTES = 32 << 20
+ROW_SCHEMA = "path string, row int, blk int, values array<double>"
+
+
+def read_ifd(read: Callable[[int, int], bytes]) -> dict:
+    """Tags of the first image file directory of a classic TIFF; `read(start, length)` returns bytes of the file."""
+    start = read(0, 8)
+    order = start[:2]
     if order not in (b"II", b"MM"):
         raise ValueError("not a TIFF file")
     e = "<" if order == b"II" else ">"
-    if struct.unpack(e + "H", buf[2:4])[0] != 42:
+    if struct.unpack(e + "H", start[2:4])[0] != 42:
         raise ValueError("only classic TIFF is supported, not BigTIFF")
-    off = struct.unpack(e + "I", buf[4:8])[0]
-    n = struct.unpack(e + "H", buf[off:off + 2])[0]
+    off = struct.unpack(e + "I", start[4:8])[0]
+    n = struct.unpack(e + "H", read(off, 2))[0]
+    entries = read(off + 2, 12 * n)
     tags: dict = {"little": e == "<"}
     for k in range(n):
-        tag, typ, count, value = struct.unpack(e + "HHI4s", buf[off + 2 + 12 * k: off + 14 + 12 * k])
+        tag, typ, count, value = struct.unpack_from(e + "HHI4s", entries, 12 * k)
         if tag not in TAG_NAMES or typ not in FIELD_TYPES:
             continue
         code, size = FIELD_TYPES[typ]
         nbytes = size * count
-        raw = value[:nbytes] if nbytes <= 4 else buf[struct.unpack(e + "I", value)[0]:][:nbytes]
+        raw = value[:nbytes] if nbytes <= 4 else read(struct.unpack(e + "I", value)[0], nbytes)
         if typ == 2:
             vals = raw.rstrip(b"\0").decode("ascii", "replace")
         else:
@@ -109,38 +97,38 @@ def _one(tags: dict, name: str, default=None):
     return v[0] if isinstance(v, list) else v
 
 
-def segments(path: str, buf: bytes, grid: Grid) -> list[tuple]:
-    """One tuple per strip or tile of a file, in :data:`SEGMENT_SCHEMA` order.
-
-    The file's georeference gives its column and row offset on ``grid``.
-    """
-    t = read_ifd(buf)
+def layout(path: str, t: dict, grid: Grid) -> dict:
+    """How a file's pixels are stored, and the grid cell (`dcol`, `drow`) of its first pixel."""
     x0, y0, dx, dy = georeference(t)
     if abs(dx - grid.dx) > 1e-9 * grid.dx or abs(dy - grid.dy) > 1e-9 * grid.dy:
         raise ValueError(f"{path}: pixel size {dx} x {dy} differs from the grid's {grid.dx} x {grid.dy}")
-    place = (round((x0 - grid.x0) / grid.dx), round((grid.y0 - y0) / grid.dy))
-    width, height = _one(t, "width"), _one(t, "height")
     if _one(t, "samples", 1) != 1:
         raise ValueError(f"{path}: only single-band files are supported")
-    bits, fmt = _one(t, "bits", 8), _one(t, "sample_format", 1)
-    comp, pred = _one(t, "compression", NONE), _one(t, "predictor", 1)
-    if comp not in (NONE, LZW, DEFLATE, DEFLATE_OLD):
-        raise ValueError(f"{path}: compression {comp} is not supported (none, LZW, Deflate)")
-    nodata_text = t.get("nodata")
-    nodata = float(nodata_text) if nodata_text not in (None, "") else None
-    common = (width, height, bits, fmt, comp, pred, t["little"], nodata, *place)
-    out = []
+    compression, predictor = _one(t, "compression", NONE), _one(t, "predictor", 1)
+    if compression not in (NONE, LZW, DEFLATE, DEFLATE_OLD):
+        raise ValueError(f"{path}: compression {compression} is not supported (none, LZW, Deflate)")
+    if predictor not in (1, 2, 3):
+        raise ValueError(f"{path}: predictor {predictor} is not supported")
+    return {
+        "width": _one(t, "width"), "height": _one(t, "height"), "bits": _one(t, "bits", 8),
+        "sample_format": _one(t, "sample_format", 1), "compression": compression, "predictor": predictor,
+        "little": t["little"], "nodata": float(t["nodata"]) if t.get("nodata") else None,
+        "dcol": round((x0 - grid.x0) / grid.dx), "drow": round((grid.y0 - y0) / grid.dy),
+    }
+
+
+def segments(t: dict) -> Iterator[tuple[int, int, int, int, int, int]]:
+    """(offset, bytes, first column, first row, width, height) of each strip or tile of a file."""
+    width, height = _one(t, "width"), _one(t, "height")
     if "tile_offsets" in t:
         tw, tl = _one(t, "tile_width"), _one(t, "tile_length")
         across = (width + tw - 1) // tw
-        for i, (o, c) in enumerate(zip(t["tile_offsets"], t["tile_counts"])):
-            out.append((path, i, buf[o:o + c], (i % across) * tw, (i // across) * tl, tw, tl, *common))
+        for i, (offset, size) in enumerate(zip(t["tile_offsets"], t["tile_counts"])):
+            yield offset, size, (i % across) * tw, (i // across) * tl, tw, tl
     else:
-        rps = min(_one(t, "rows_per_strip", height), height)
-        for i, (o, c) in enumerate(zip(t["strip_offsets"], t["strip_counts"])):
-            rows = min(rps, height - i * rps)
-            out.append((path, i, buf[o:o + c], 0, i * rps, width, rows, *common))
-    return out
+        rows = min(_one(t, "rows_per_strip", height), height)
+        for i, (offset, size) in enumerate(zip(t["strip_offsets"], t["strip_counts"])):
+            yield offset, size, 0, i * rows, width, min(rows, height - i * rows)
 
 
 def georeference(t: dict) -> tuple[float, float, float, float]:
@@ -187,65 +175,108 @@ def _dtype(bits: int, fmt: int, little: bool) -> np.dtype:
     return np.dtype(("<" if little else ">") + kind + str(bits // 8))
 
 
-def decode_segment(seg: dict) -> np.ndarray:
-    """The pixel block of one strip or tile as a 2-D array."""
-    raw = seg["data"]
-    if seg["compression"] in (DEFLATE, DEFLATE_OLD):
+def decode_segment(raw: bytes, form: dict, width: int, height: int) -> np.ndarray:
+    """The pixels of one strip or tile as a 2-D array."""
+    if form["compression"] in (DEFLATE, DEFLATE_OLD):
         raw = zlib.decompress(raw)
-    elif seg["compression"] == LZW:
+    elif form["compression"] == LZW:
         raw = lzw_decode(raw)
-    dt = _dtype(seg["bits"], seg["sample_format"], seg["little"])
-    n = seg["seg_width"] * seg["seg_height"]
-    block = np.frombuffer(raw, dtype=dt, count=n).reshape(seg["seg_height"], seg["seg_width"])
-    if seg["predictor"] == 2:
-        block = np.cumsum(block, axis=1, dtype=dt)
-    return block
-
-
-def _cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for seg in batch.to_pylist():
-            block = decode_segment(seg).astype("float64")
-            h = min(seg["seg_height"], seg["img_height"] - seg["row0"])
-            w = min(seg["seg_width"], seg["img_width"] - seg["col0"])
-            block = block[:h, :w]
-            ok = ~np.isnan(block)
-            if seg["nodata"] is not None:
-                ok &= block != seg["nodata"]
-            rr, cc = np.nonzero(ok)
-            dc, dr = seg["dcol"], seg["drow"]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([seg["path"]] * len(rr), pa.string()),
-                    pa.array(cc + seg["col0"] + dc, pa.int32()),
-                    pa.array(rr + seg["row0"] + dr, pa.int32()),
-                    pa.array(block[rr, cc], pa.float64()),
-                ],
-                names=["path", "col", "row", "value"],
-            )
-
-
-def read_raster_tiles(spark: SparkSession, path_glob: str, grid: Grid, partitions: int | None = None) -> DataFrame:
-    """Decode every GeoTIFF matching ``path_glob`` into ``path, col, row, value`` cells of ``grid``.
-
-    The files must share the grid's cell size and be aligned to it; the
-    file's top-left corner fixes its column and row offset on the grid.
+    dt = _dtype(form["bits"], form["sample_format"], form["little"])
+    if form["predictor"] == 3:
+        # Differences of bytes; a row holds first the high bytes of all its numbers, then the next lower ones.
+        planes = np.frombuffer(raw, np.uint8, width * height * dt.itemsize).reshape(height, -1)
+        planes = np.cumsum(planes, axis=1, dtype=np.uint8).reshape(height, dt.itemsize, width)
+        return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(dt.newbyteorder(">"))[:, :, 0]
+    block = np.frombuffer(raw, dtype=dt, count=width * height).reshape(height, width)
+    return np.cumsum(block, axis=1, dtype=dt) if form["predictor"] == 2 else block
+
+
+def row_blocks(pixels: np.ndarray, col: int, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, blocks, values) of pixels whose first one is at (col, row); blocks without data are left out."""
+    before = col % BLOCK
+    wide = np.full((len(pixels), -(-(before + pixels.shape[1]) // BLOCK) * BLOCK), np.nan)
+    wide[:, before : before + pixels.shape[1]] = pixels
+    cut = wide.reshape(len(pixels), -1, BLOCK)
+    r, b = np.nonzero(~np.isnan(cut).all(2))
+    return r + row, b + col // BLOCK, cut[r, b]
+
+
+class ByteRanges(InputPartition):
+    """What one task reads: (file, start, end)."""
+
+    def __init__(self, ranges: list[tuple[str, int, int]]) -> None:
+        self.ranges = ranges
+
+
+class GeoTiffReader(DataSourceReader):
+    def __init__(self, options: dict) -> None:
+        self.path, self.tasks = options["path"], int(options.get("tasks", 1))
+        self.grid = Grid("", "", *(float(options[k]) for k in ("x0", "y0", "dx", "dy")), 0, 0)
+
+    def partitions(self) -> list[ByteRanges]:
+        return [ByteRanges(r) for r in byte_ranges(matching_files(self.path), self.tasks, MOST_BYTES)]
+
+    def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
+        for path, start, end in partition.ranges:
+            system, at = file_system(path)
+            with system.open_input_file(at) as file:
+                tags = read_ifd(lambda offset, size: file.read_at(size, offset))
+                form = layout(path, tags, self.grid)
+                for offset, size, col, row, width, height in segments(tags):
+                    if not start <= offset < end:
+                        continue
+                    pixels = decode_segment(file.read_at(size, offset), form, width, height)
+                    pixels = pixels[: form["height"] - row, : form["width"] - col].astype(float)
+                    if form["nodata"] is not None:
+                        pixels[pixels == form["nodata"]] = np.nan
+                    rows, blocks, values = row_blocks(pixels, col + form["dcol"], row + form["drow"])
+                    flat = pa.array(values.ravel(), pa.float64(), from_pandas=True)
+                    ends = pa.array(np.arange(len(rows) + 1) * BLOCK, pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([path] * len(rows), pa.string()), pa.array(rows, pa.int32()), pa.array(blocks, pa.int32()),
+                            pa.ListArray.from_arrays(ends, flat),
+                        ],
+                        ["path", "row", "blk", "values"],
+                    )
+
+
+class GeoTiffSource(DataSource):
+    """``spark.read.format("geotiff")``: parts of raster rows, from the files whose names match the path's last part."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "geotiff"
+
+    def schema(self) -> str:
+        return ROW_SCHEMA
+
+    def reader(self, schema) -> GeoTiffReader:
+        return GeoTiffReader(dict(self.options))
+
+
+def read_raster_rows(spark: SparkSession, path_glob: str, grid: Grid) -> DataFrame:
+    """``path, row, blk, values`` of every GeoTIFF matching ``path_glob``, a pattern for the names in one folder.
+
+    `values` holds the pixels of the columns from ``blk * BLOCK`` on, null where there is no data; a block
+    without any data has no row, and one that two files or tiles share has a row for each. The files must have the
+    grid's cell size and be aligned to it.
     """
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    names = [f.split(" ")[0] for f in SEGMENT_SCHEMA.split(", ")]
+    spark.dataSource.register(GeoTiffSource)
+    place = {k: repr(getattr(grid, k)) for k in ("x0", "y0", "dx", "dy")}
+    return spark.read.format("geotiff").options(tasks=spark.sparkContext.defaultParallelism, **place).load(path_glob)
+
+
+def read_raster_tiles(spark: SparkSession, path_glob: str, grid: Grid) -> DataFrame:
+    """``path, col, row, value`` for every pixel with data; see :func:`read_raster_rows`."""
+    cells = read_raster_rows(spark, path_glob, grid).select("path", "row", "blk", F.posexplode("values").alias("at", "value"))
+    return cells.filter("value is not null").select("path", (F.col("blk") * BLOCK + F.col("at")).alias("col"), "row", "value")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [s for r in batch.to_pylist() for s in segments(r["path"], r["content"], grid)]
-            if rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, s)) for s in rows], schema=SEGMENT_ARROW)
 
-    segs = files.mapInArrow(split, SEGMENT_SCHEMA)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    segs = segs.repartition(n, "path", "seg")
-    return segs.mapInArrow(_cells_of, CELL_SCHEMA)
+#: A file's band: its name without the numbers of a tile and the ending (``elevation_3_0.tif`` -> ``elevation``).
+BAND_OF_FILE = r"([^/]+?)(_\d+_\d+)?\.tif+$"
 
 
-def with_band(cells: DataFrame, band_from_path: str = r"([^/]+?)(_\d+_\d+)?\.tif+$") -> DataFrame:
-    """Add the band name taken from each file name (``elevation_3_0.tif`` -> ``elevation``)."""
-    return cells.withColumn("band", F.regexp_extract("path", band_from_path, 1))
+def with_band(cells: DataFrame) -> DataFrame:
+    """Add the band name taken from each file name."""
+    return cells.withColumn("band", F.regexp_extract("path", BAND_OF_FILE, 1))
