@@ -6,7 +6,7 @@ import pytest
 
 from frames import assert_same_rows, sql_rows
 from timberline import jobs
-from timberline.plans import boundaries, clusters, forest_types, pixels, rasters, residue
+from timberline.plans import boundaries, clusters, forest_types, hauling, pixels, rasters, residue
 
 CASES = {
     "residue_rates_clean": (jobs.residue_rates_clean, residue.RESIDUE_RATES_CLEAN_SQL),
@@ -52,6 +52,7 @@ CASES = {
     "residue_supply_by_hazard": (jobs.residue_supply_by_hazard, residue.RESIDUE_SUPPLY_BY_HAZARD_SQL),
     "county_treatment_totals": (jobs.county_treatment_totals, residue.COUNTY_TREATMENT_TOTALS_SQL),
     "cluster_treatment_supply_curve": (jobs.cluster_treatment_supply_curve, residue.SUPPLY_CURVE_SQL),
+    "residue_within_haul_distance": (jobs.residue_within_haul_distance, hauling.SUPPLY_BY_SITE_SQL),
     "profile_stages": (jobs.profile_stages, residue.PROFILE_STAGES_SQL),
     "county_cluster_summary": (jobs.county_cluster_summary, clusters.COUNTY_CLUSTER_SUMMARY_SQL),
     "polygon_forest_types": (jobs.polygon_forest_types, clusters.POLYGON_FOREST_TYPES_SQL),

@@ -187,6 +187,21 @@ def with_inverse(df, x: str, y: str, lon: str, lat: str, crs: AlbersEqualArea =
     return df.drop(*[name for name, _ in steps])
 
 
+def with_projected(df, x: str, y: str, new_x: str, new_y: str, source: str, target: str):
+    """Add coordinates in the system ``target`` for those in ``source``; both are codes such as EPSG:4326."""
+    if source.upper() == target.upper():
+        return df.withColumns({new_x: F.col(x), new_y: F.col(y)})
+    if source.upper() != WGS84:
+        df = with_inverse(df, x, y, "__lon", "__lat", crs_by_code(source))
+    else:
+        df = df.withColumns({"__lon": F.col(x), "__lat": F.col(y)})
+    if target.upper() != WGS84:
+        df = with_forward(df, "__lon", "__lat", new_x, new_y, crs_by_code(target))
+    else:
+        df = df.withColumns({new_x: F.col("__lon"), new_y: F.col("__lat")})
+    return df.drop("__lon", "__lat")
+
+
 def forward_point(crs: AlbersEqualArea, lon: float, lat: float) -> tuple[float, float]:
     """Scalar forward projection, for driver-side parameters such as a clip box."""
     n, c, rho0 = crs._consts

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from timberline.functions import forest
 from timberline.functions.geometry import polygon_area
 from timberline.functions.names import db_safe_names, short_band_name
+from timberline.operators.grid import Grid
 from timberline.operators.spatial import CoverLayer, attach_cover
 from timberline.operators.table import bounded_broadcast
-from timberline.plans import batches, boundaries, clusters, forest_types, pixels, rasters, residue, stages
+from timberline.plans import batches, boundaries, clusters, forest_types, hauling, pixels, rasters, residue, stages, units
 from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
 from timberline.sources.tables import input_version
@@ -192,6 +193,11 @@ def cluster_treatment_supply_curve(spark: SparkSession, root: str) -> DataFrame:
     return residue.supply_curve(_inputs(spark, root))
 
 
+def residue_within_haul_distance(spark: SparkSession, root: str, radius_km: float = hauling.RADIUS_KM) -> DataFrame:
+    """Residue that each candidate plant site reaches, by treatment, with the mean haul."""
+    return hauling.supply_by_site(_inputs(spark, root), radius_km)
+
+
 def unmatched_forest_classes(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return residue.unmatched_forest_classes(inp.table("terrain_cells"), inp.table("residue_rates"))
@@ -269,6 +275,11 @@ def read_county_partition(spark: SparkSession, root: str, county: str | None = N
     return sinks.read_region(spark, path, "county_name", county, pixels.REGIONAL_COLUMNS, schema)
 
 
+def delineate_harvest_units(spark: SparkSession, root: str, count: int = units.UNITS) -> DataFrame:
+    """Forest pixels grouped into units by place, elevation and large-stem biomass."""
+    return units.grouped(units.pixel_features(_inputs(spark, root)), count)
+
+
 def single_county_pixel_table(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
     """The regional pixel table for one county with null numbers and bands set to 0, written."""
     inp = _inputs(spark, root)
@@ -383,6 +394,11 @@ def mosaic_overlap_report(spark: SparkSession, root: str) -> DataFrame:
     return forest_types.mosaic_overlap_report(_inputs(spark, root))
 
 
+def contiguous_forest_stands(spark: SparkSession, root: str) -> DataFrame:
+    """Connected stands of one forest class with their first cell and area."""
+    return forest_types.forest_stands(_inputs(spark, root))
+
+
 def forest_type_area_by_county(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     m = stages.forest_type_mosaic(inp)
@@ -415,6 +431,11 @@ def warp_to_coarse_grid(spark: SparkSession, root: str) -> DataFrame:
     return rasters.warp_to_coarse_grid(_inputs(spark, root))
 
 
+def reproject_raster(spark: SparkSession, root: str, target: Grid = rasters.LONLAT_GRID) -> DataFrame:
+    """Elevation and forest class on another grid, by default one in longitude and latitude."""
+    return rasters.reprojected_terrain(_inputs(spark, root), target)
+
+
 def crop_to_extent(spark: SparkSession, root: str, box: tuple[float, float, float, float] = rasters.CROP_BOX) -> DataFrame:
     return rasters.crop_to_extent(_inputs(spark, root), box)
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timberline.functions.crs import AlbersEqualArea, forward_point
+from timberline.functions.crs import AlbersEqualArea, forward_point, with_projected
 from timberline.operators.grid import Grid
 
 # 3x3 window positions, row above first, west to east: a b c / d e f / g h i
@@ -71,6 +71,41 @@ def warp_nearest(cells: DataFrame, value: str, src: Grid, dst: Grid) -> DataFram
     return t.select(F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"), value)
 
 
+def reproject_nearest(cells: DataFrame, src: Grid, dst: Grid) -> DataFrame:
+    """Nearest-neighbour resample onto a grid in any supported coordinate system, finer or coarser.
+
+    A target cell takes all columns of the source cell that contains its centre. Each source cell projects its
+    outline and lists the target cells whose centres may lie under it; these are projected back exactly and kept
+    if they fall into the source cell. So the work follows the source cells, not the size of the target grid, and
+    nothing is joined. ``cells`` is distinct on ``(col, row)``. Source cells may be up to some 10 km wide.
+    """
+    values = [c for c in cells.columns if c not in ("col", "row")]
+    x, y = src.centre_x(F.col("col")), src.centre_y(F.col("row"))
+    df = cells.select(F.col("col").alias("__c"), F.col("row").alias("__r"), *values, x.alias("__x0"), y.alias("__y0"))
+    df = df.withColumns({"__x1": F.col("__x0") + src.dx / 2, "__y1": F.col("__y0") - src.dy / 2})
+    # The middle, the right edge and the lower edge give the cell's outline as a parallelogram.
+    for k, (a, b) in enumerate((("__x0", "__y0"), ("__x1", "__y0"), ("__x0", "__y1"))):
+        df = with_projected(df, a, b, f"__u{k}", f"__v{k}", src.crs, dst.crs)
+
+    def centres(axis: str, start: float, step: float, count: int) -> Column:
+        """Target columns or rows whose centres lie within the outline, with a margin for its curved edges."""
+        half = (F.abs(F.col(f"{axis}1") - F.col(f"{axis}0")) + F.abs(F.col(f"{axis}2") - F.col(f"{axis}0"))) * 1.02
+        middle = (F.col(f"{axis}0") - start) / step - 0.5
+        low = F.greatest(F.ceil(middle - half / abs(step) - 1e-6), F.lit(0)).cast("long")
+        high = F.least(F.floor(middle + half / abs(step) + 1e-6), F.lit(count - 1)).cast("long")
+        return F.when(low <= high, F.sequence(low, high))
+
+    df = df.select("__c", "__r", *values, centres("__u", dst.x0, dst.dx, dst.ncol).alias("__cols"), centres("__v", dst.y0, -dst.dy, dst.nrow).alias("__rows"))
+    # Outer explodes: inner ones add a filter on the sequences, which Spark would push below the projections and
+    # so repeat these many times over.
+    df = df.select("__c", "__r", *values, "__rows", F.explode_outer("__cols").alias("col"))
+    df = df.select("__c", "__r", *values, "col", F.explode_outer("__rows").alias("row")).where("col is not null and row is not null")
+    df = df.withColumns({"__u": dst.centre_x(F.col("col")), "__v": dst.centre_y(F.col("row"))})
+    df = with_projected(df, "__u", "__v", "__x", "__y", dst.crs, src.crs)
+    df = df.where((src.col_of(F.col("__x")) == F.col("__c")) & (src.row_of(F.col("__y")) == F.col("__r")))
+    return df.select(F.col("col").cast("int").alias("col"), F.col("row").cast("int").alias("row"), *values)
+
+
 def projected_box(crs: AlbersEqualArea, lon_min: float, lat_min: float, lon_max: float, lat_max: float, steps: int = 200):
     """The projected rectangle bounding a longitude/latitude box's outline.
 

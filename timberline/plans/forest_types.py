@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timberline.functions import forest
 from timberline.functions.projection_sql import albers_inverse_sql
+from timberline.operators.regions import connected_regions
 from timberline.plans.stages import Inputs, forest_cells, forest_type_mosaic, labels_table, with_centre_lonlat
 
 
@@ -82,6 +83,12 @@ def coverage_flags(inp: Inputs) -> DataFrame:
     )
 
 
+def forest_stands(inp: Inputs) -> DataFrame:
+    """``col, row, forest_class, cells, hectares`` of each connected stand in the mosaic, at its first cell."""
+    mosaic = forest_type_mosaic(inp).select("col", "row", forest.classify_code(F.col("REGIONAL_D")).alias("forest_class"))
+    return connected_regions(mosaic, "forest_class").withColumn("hectares", F.col("cells") * F.lit(0.09))
+
+
 def mosaic_overlap_report(inp: Inputs) -> DataFrame:
     """Shared covered forest cells and label disagreements per pair of regional maps.
 

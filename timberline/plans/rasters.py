@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timberline.functions.crs import WGS84
 from timberline.functions.names import db_safe_names, short_band_name
 from timberline.functions.projection_sql import ALBERS_CONSTANTS_SQL, albers_forward_sql, albers_inverse_sql
 from timberline.operators import raster as rops
+from timberline.operators.grid import Grid
 from timberline.plans.stages import (
     Inputs,
     bands_of,
@@ -87,6 +89,15 @@ FROM targets AS t JOIN cells AS s ON s.col = t.scol AND s.row = t.srow
 """
 
 
+#: Cells of a quarter of a thousandth of a degree over the whole world, about as large as the source cells.
+LONLAT_GRID = Grid("lonlat", WGS84, -180.0, 90.0, 0.00025, 0.00025, 1_440_000, 720_000)
+
+
+def reprojected_terrain(inp: Inputs, target: Grid = LONLAT_GRID) -> DataFrame:
+    """Elevation and forest class on another grid, in the same or another coordinate system."""
+    return rops.reproject_nearest(distinct_cells(inp.table("terrain_cells")), inp.grid, target)
+
+
 def crop_to_extent(inp: Inputs, box: tuple[float, float, float, float] = CROP_BOX) -> DataFrame:
     """Distinct terrain cells whose square meets the projected bounds of a lon/lat box."""
     grid = inp.grid

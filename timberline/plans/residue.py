@@ -241,10 +241,9 @@ def ranked_supply(found: DataFrame, range_rows: int = 500_000) -> DataFrame:
     )
 
 
-def supply_curve(inp: Inputs) -> DataFrame:
-    """Tons per cluster and treatment, ranked within the treatment by tons per hectare, with running totals.
+def cluster_supply(inp: Inputs) -> DataFrame:
+    """Tons, hectares and tons per hectare for each cluster and treatment that yields any.
 
-    The table of clusters and treatments is written once, because its ranking reads it several times.
     Cells without a class add area but no tons; cells whose class lacks the treatment add neither.
     """
     pairs = covered_cells(cover_cells(inp.table("terrain_cells"), "fcid"), all_cluster_runs(inp), ["cluster_no"])
@@ -254,13 +253,20 @@ def supply_curve(inp: Inputs) -> DataFrame:
     rated = rated.groupBy("cluster_no", "treat_name").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("per_acre")).alias("sum"))
     bare = counts.where("fcid is null").select("cluster_no", F.col("n").alias("bare"))
     tons, hectares = F.col("sum") * CELL_ACRES, (F.col("n") + F.coalesce("bare", F.lit(0))) * F.lit(0.09)
-    found = (
+    return (
         rated.join(bare, "cluster_no", "left")
         .select("cluster_no", "treat_name", tons.alias("tons"), hectares.alias("hectares"))
         .where("tons != 0")
         .withColumn("tons_per_hectare", F.round(F.col("tons") / F.col("hectares"), 6))
     )
-    return ranked_supply(found.checkpoint())
+
+
+def supply_curve(inp: Inputs) -> DataFrame:
+    """Supply of each cluster and treatment, ranked within the treatment by tons per hectare, with running totals.
+
+    The table of clusters and treatments is written once, because its ranking reads it several times.
+    """
+    return ranked_supply(cluster_supply(inp).checkpoint())
 
 
 def unmatched_forest_classes(terrain: DataFrame, rates: DataFrame) -> DataFrame:
