@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from timberline.llm import near_duplicates as nd
-from timberline.llm.components import connected_components
+from timberline.llm.common import word_hashes
+from timberline.operators.components import connected_components
 
 
 def edited(rnd: random.Random, words: list[str], edits: int) -> list[str]:
@@ -29,9 +32,8 @@ def corpus(seed: int, families: int = 12, copies: int = 12) -> list[str]:
 
 
 def exact_similarity(a: str, b: str) -> float:
-    """Longest common subsequence of shingles by the plain table, over all shingles."""
-    grams = lambda t: [tuple(w[i : i + 5]) for w in [t.split()] for i in range(max(1, len(w) - 4))]
-    x, y = grams(a), grams(b)
+    """Longest common subsequence of words by the plain table, over all words."""
+    x, y = a.split(), b.split()
     row = np.zeros(len(y) + 1, int)
     for item in x:
         new = row.copy()
@@ -42,7 +44,7 @@ def exact_similarity(a: str, b: str) -> float:
 
 
 def brute_classes(texts: list[str]) -> list[int]:
-    runs = [nd.shingles(t) for t in texts]
+    runs = [word_hashes(t) for t in texts]
     root = list(range(len(texts)))
     find = lambda i: i if root[i] == i else find(root[i])
     for i in range(len(texts)):
@@ -58,8 +60,8 @@ def test_alignment_matches_the_plain_table():
     for _ in range(60):
         base = [f"w{rnd.randrange(40)}" for _ in range(rnd.randrange(5, 90))]
         a, b = " ".join(base), " ".join(edited(rnd, base, rnd.randrange(0, 6)) or ["x"])
-        exact, got = exact_similarity(a, b), nd.aligned_similarity(nd.shingles(a), nd.shingles(b))
-        assert got == pytest.approx(exact) if exact >= 0.8 else got < 0.8
+        exact, got = exact_similarity(a, b), nd.aligned_similarity(word_hashes(a), word_hashes(b))
+        assert 0.8 <= got <= exact + 1e-9 if exact >= 0.8 else got < 0.8
 
 
 @pytest.mark.parametrize("block", [4096, 6])
@@ -83,8 +85,8 @@ def star(copies: int) -> list[str]:
     out = [" ".join(base)]
     for i in range(copies):
         words = list(base)
-        for at in rnd.sample(range(5, 195, 10), 4):
-            words[at] = f"x{i}y{at}"
+        for start in rnd.sample(range(0, 200, 10), 2):
+            words[start : start + 10] = [f"x{i}y{at}" for at in range(start, start + 10)]
         out.append(" ".join(words))
     return out
 
@@ -110,6 +112,24 @@ def test_blocks_of_a_large_group_are_bounded_and_lose_no_pair(spark):
     assert all(any({i, j} <= b for b in blocks.values()) for i in range(390, 400) for j in range(400))
 
 
+def test_edited_copies_of_a_dataset_are_found(spark, data_dir):
+    """Of all pairs of texts with nine tenths of their words in common in the same order, nearly all share a class."""
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    classes = {r["doc_id"]: r["class_id"] for r in nd.classify(docs).collect()}
+    texts = {r["text"]: r["doc_id"] for r in docs.collect() if len((r["text"] or "").split()) >= 10}
+    words = sorted((len(t.split()), i, t, Counter(t.split())) for t, i in texts.items())
+    found = []
+    for k, (size, i, text, bag) in enumerate(words):
+        for other_size, j, other, other_bag in words[k + 1 :]:
+            if size < 0.9 * other_size:
+                break
+            if (bag & other_bag).total() >= 0.9 * other_size:
+                shared = exact_similarity(text, other)
+                if 2 * shared / (1 + shared) * (size + other_size) / 2 >= 0.9 * other_size:
+                    found.append(classes[i] == classes[j])
+    assert len(found) > 30 and np.mean(found) >= 0.9
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c"), (1, None), (2, ""), (3, "a b c"), (3, "a b c"), (4, "d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -1,11 +1,12 @@
 """Near-duplicate documents by Order MinHash, checked by banded alignment.
 
-Two texts are alike when at least `threshold` of their five-word shingles match in an alignment that
-keeps both in order. Shingles are labelled with their occurrence number, so repeats count. Each of
-several hash functions picks the two least labelled shingles of a text and keeps them in text order;
-the pair's hash is a key, and texts that share a key are compared.
+Candidates share a key. The five-word shingles of a text are labelled with their occurrence number, so
+repeats count. Each of several hash functions picks the two least labelled shingles and keeps them in text
+order; the pair's hash is a key. Two candidates are alike when at least `threshold` of their words match in an
+alignment that keeps both in order, so one changed word costs one match, not the five shingles it stands in.
 
-Copies of one text are one node throughout. Inside a key's group the texts are searched breadth first:
+Copies of one text are one node throughout. Similar texts often share several keys; groups with the same
+members are compared once. Inside a group the texts are searched breadth first:
 a text is compared with those not reached yet, and what it reaches is not compared again. That finds
 the group's components whole while a family of copies costs about one comparison per member.
 
@@ -25,12 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberline.llm.common import free_names, mix, read_table, word_hashes
-from timberline.llm.components import connected_components
+from timberline.operators.components import connected_components
 from timberline.session import work_root
 
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Hash functions, each giving one key; a pair at the threshold shares none with probability 0.36 ** KEYS.
+#: Hash functions, each giving one key. Two texts that share a part s of their labelled shingles have no key in
+#: common with a probability of about (1 - s * s) ** KEYS: 0.5 % for one word in twenty changed.
 KEYS = 10
 #: Texts and characters of a key's group that one task compares at once.
 BLOCK_TEXTS = 4096
@@ -77,9 +79,9 @@ def order_minhash(labelled: np.ndarray, keys: int = KEYS) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> float:
-    """Matches of the best in-order alignment over all shingles of both; exact where it is >= threshold.
+    """Matches of an in-order alignment over all items of both; at least the threshold if the best one is.
 
-    The shared start and end are matched first. The rest is aligned inside the band that an alignment
+    The shared start and end are matched first, which may suffice. The rest is aligned inside the band that an alignment
     reaching the threshold can't leave, a row of the table at a time as the bits of one number.
     """
     total = len(a) + len(b)
@@ -112,7 +114,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOL
 
 def linked(texts: list[str], threshold: float = THRESHOLD) -> Iterator[tuple[int, int]]:
     """Links that join the same texts as all pairs at or over the threshold would."""
-    runs = [shingles(t) for t in texts]
+    runs = [word_hashes(t) for t in texts]
     labels = [label_occurrences(r) for r in runs]
     sizes = np.array([len(x) for x in labels])
     known, ids = np.unique(np.concatenate(labels), return_inverse=True)
@@ -252,7 +254,10 @@ def second_places(members: DataFrame, leaders: DataFrame, roots: DataFrame) -> D
 def near_components(docs: DataFrame, sketches: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(node, root) for the nodes that are linked, directly or not, to a lesser one at or over the threshold."""
     keyed = sketches.select("node", "first", "chars", F.explode("keys").alias("key"))
-    groups = keyed.groupBy("key").agg(F.count("*").alias("texts"), F.sum("chars").alias("sum")).filter("texts > 1")
+    # Two hashes over its members tell a group from others of its size.
+    members = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    groups = keyed.groupBy("key").agg(F.count("*").alias("texts"), F.sum("chars").alias("sum"), *members).filter("texts > 1")
+    groups = groups.groupBy("texts", "sum", "members0", "members1").agg(F.min("key").alias("key"))
     groups = groups.select("key", "texts", _blocks("texts", "sum").alias("blocks")).checkpoint()
     small = keyed.join(groups.filter("blocks <= 1"), "key").select("node", "first", "key", F.lit(0).alias("block"), F.lit(1).alias("turn"))
     large = groups.filter("blocks > 1")

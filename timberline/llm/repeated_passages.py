@@ -298,6 +298,7 @@ def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing repeated 400-byte strings leaves of every document."""
+    """What removing repeated 400-byte strings leaves of every document, with the remaining text."""
     found = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), kept)
