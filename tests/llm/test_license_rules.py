@@ -69,3 +69,20 @@ def test_every_rule_finds_its_own_text_and_file_headers(spark):
 def test_every_known_sentence_holds_a_hint():
     assert all(re.search(lr.HINT, form) for forms in lr.SENTENCES.values() for form in forms)
     assert all(i in lr.SENTENCES for _, ids in lr.RULES for i in ids)
+
+
+def test_named_organisations_other_notices_and_spdx_lines(spark):
+    names = lr.SENTENCES["bsd-names"][0]
+    cases = [
+        (BSD + "\n\n" + names.replace("copyright holder", "University of Somewhere, Inc."), ["BSD-3-Clause"]),
+        (BSD + "\n\n" + names.replace("copyright holder nor the names of its", "<ORGANIZATION> nor the names of any"), ["BSD-3-Clause"]),
+        ("This library is licensed under the MIT license.", ["MIT"]),
+        ("The example parser is released under the terms of the Apache License 2.0.", ["Apache-2.0"]),
+        ("Distributed under the GNU General Public License v3.", ["GPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)", ["BSD-3-Clause", "GPL-2.0"]),
+        ("SPDX-License-Identifier: Unheard-Of-1.0", []),
+        ("They said the film is released under the MIT License of old.", []),
+    ]
+    docs = spark.createDataFrame([(i, t, 5) for i, (t, _) in enumerate(cases)], "doc_id long, text string, licenses int")
+    assert [r["licenses"] for r in lr.with_licenses(docs).orderBy("doc_id").collect()] == [c for _, c in cases]

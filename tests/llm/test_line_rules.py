@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from timberline.llm.line_rules import judge_lines, keep_clean_documents, repeated_words
+from timberline.llm.line_rules import judge_lines, keep_clean_documents, line_passes, repeated_words
 
 PROSE = " ".join(f"word{k} and{k}" for k in range(40)) + "."
 
@@ -75,3 +75,43 @@ def test_triples_are_told_apart_by_all_bits_of_their_hash(spark):
     rows = [([(5 - 2**63, 0), (5, 9)],), ([(5, 0), (5, 9)],), ([(5 - 2**63, 4), (5, 0), (5, 2)],)]
     found = spark.createDataFrame(rows, "triples array<struct<hash: long, at: int>>").select(repeated_words(F.col("triples")).alias("n"))
     assert [r["n"] for r in found.collect()] == [0, 6, 5]
+
+
+# Lines made up for the test, as web pages in four languages have them.
+FURNITURE = """Home » News » Sport
+Cookie settings
+Share on Facebook
+Home | About | Contact
+Read more
+Log in / Register
+Home News Sport Weather Travel
+Startseite > Politik > Ausland
+Mehr erfahren
+Datenschutz und Impressum
+Lire la suite
+Accueil › Culture › Cinéma
+Mentions légales
+Inicio · Deportes · Fútbol
+Iniciar sesión
+Suscríbete al boletín
+Click here to sign in""".split("\n")
+SENTENCES = """The committee shares its findings with members.
+She said the cookies were still warm.
+Where did the river turn north?
+A short history of the northern railway
+Er fragte nach dem Weg zur Startseite des Buches.
+Die Suche dauerte drei Tage, bis der Nebel sich hob.
+Über den Wäldern stand der Mond
+Ils partagent le repas avec leurs voisins.
+La recherche a duré trois jours.
+Le soir tombait sur la vallée
+Al inicio nadie quiso contestar la carta.
+El tren salió a las nueve de la noche
+"We leave at dawn," he told them.
+The menu had changed since the summer, and so had the cook, who now came from the coast""".split("\n")
+
+
+def test_furniture_goes_and_sentences_stay(spark):
+    lines = spark.createDataFrame([(x, x in FURNITURE) for x in FURNITURE + SENTENCES], "line string, furniture boolean")
+    wrong = lines.filter(line_passes(F.col("line")) == F.col("furniture"))
+    assert [r["line"] for r in wrong.collect()] == []

@@ -1,9 +1,10 @@
 """Licence notices in documents: known sentences first, then ordered rules over their identifiers.
 
 A text is parted into sentences, each is reduced to lower-case letters and digits, and known licence
-sentences get their identifiers; known sentences are parted in the same way. A licence is reported when the identifiers its rule lists stand next to
-each other in the document's sequence; sentences in between that are not known do not matter. It all
-happens within a document's row, so nothing is shuffled.
+sentences get their identifiers; known sentences are parted in the same way. Sentences that name a project or an
+organisation are known by pattern. A licence is reported when the identifiers its rule lists stand next to each
+other in the document's sequence; sentences in between that are not known do not matter. SPDX lines name their
+licences directly. It all happens within a document's row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -153,6 +154,29 @@ RULES = [
 #: A licence that another one's rule contains is not reported beside it.
 WITHIN = {"BSD-2-Clause": "BSD-3-Clause"}
 
+#: Names of licences in notices, as plain text, by the identifier of the notice.
+NAMED = {
+    "mit-notice": "mit license",
+    "apache-notice": "apache license(?: version)? 2 0",
+    "gpl-3-notice": "gnu general public license(?: version| v)? ?3(?: 0)?",
+    "gpl-2-notice": "gnu general public license(?: version| v)? ?2(?: 0)?",
+    "lgpl-3-notice": "gnu lesser general public license(?: version| v)? ?3(?: 0)?",
+    "lgpl-2-notice": "gnu lesser general public license(?: version| v)? ?2 1",
+    "agpl-3-notice": "gnu affero general public license(?: version| v)? ?3(?: 0)?",
+    "isc-notice": "isc license",
+}
+#: Plain sentences that hold the name of a project or an organisation, by identifier.
+PATTERNS = {
+    "bsd-names": "(?:neither|nor) the names? of .+ may be used to endorse or promote products derived from this software without "
+    "(?:specific )?(?:prior )?written permission",
+} | {
+    name: rf"(?:(?:this|the) (?:\w+ ){{1,4}}is )?(?:licensed|released|distributed|available|made available) under (?:the )?(?:terms of the )?{license_}"
+    for name, license_ in NAMED.items()
+}
+#: A line that names a file's licences by their SPDX identifiers, and what such an identifier may end in.
+SPDX_LINE = r"SPDX-License-Identifier:([^\r\n]*)"
+SPDX_ENDING = r"(?:-only|-or-later|\+)$"
+
 #: Every known sentence holds one of these, so other texts need not be parted.
 HINT = r"(?i)licen[sc]e|rights reserved|redistribution|permission|copyright|software"
 #: Sentences end at closing punctuation before a blank, and at a line without letters or digits, such as an
@@ -191,13 +215,28 @@ def _identifiers(text: Column, end: str) -> Column:
     bare = "|".join(part.replace(" ", "[^a-z0-9]+") for part in BARE)
     hint = rf"{HINT}|^[^a-z0-9]*(?:{bare})[^a-z0-9]*$" if BARE else HINT
     sentences = F.filter(F.split(text, end), lambda s: s.rlike(hint))
-    found = F.transform(sentences, lambda s: F.element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
+
+    def identifier(sentence: Column) -> Column:
+        by_pattern = F.coalesce(*[F.when(sentence.rlike(f"^{pattern}$"), F.lit(name)) for name, pattern in PATTERNS.items()])
+        return F.coalesce(F.element_at(known, sentence), by_pattern)
+
+    plain_ones = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    found = F.transform(plain_ones, identifier)
     return F.filter(found, lambda x: x.isNotNull())
 
 
+def spdx_licenses(text: Column) -> Column:
+    """The licences that a text's SPDX lines name, as far as there are rules for them."""
+    lines = F.array_join(F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1)), " ")
+    named = F.transform(F.regexp_extract_all(lines, F.lit(r"[A-Za-z][\w.+-]*"), F.lit(0)), lambda x: F.regexp_replace(x, SPDX_ENDING, ""))
+    return F.array_intersect(named, F.array(*[F.lit(name) for name in sorted({name for name, _ in RULES})]))
+
+
 def with_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -> DataFrame:
     """Adds the sorted names of the licences whose rules a text meets; an empty array for none and for a null text.
 
+    A column with the name of the new one is replaced.
+
     The text is read twice, with line breaks as blanks and with each line on its own, because notices are
     wrapped in some texts and follow unfinished lines in others.
     """
@@ -212,7 +251,7 @@ def with_licenses(docs: DataFrame, text: str = "text", into: str = "licenses") -
         met = F.when(F.array_contains(met, outer), F.array_remove(met, inner)).otherwise(met)
     return (
         docs.withColumn(sequence, F.when(whole.rlike(HINT), F.concat(F.lit("|"), joined, F.lit("|"))).otherwise(F.lit("|")))
-        .withColumn(into, F.when(F.col(sequence) == "|", none).otherwise(F.array_sort(F.array_distinct(met))))
+        .withColumn(into, F.when(F.col(sequence) == "|", none).otherwise(F.array_sort(F.array_union(met, spdx_licenses(whole)))))
         .drop(sequence)
     )
 

@@ -1,7 +1,8 @@
 """Line-first quality rules: clean a text line by line, then judge what is left.
 
-Every line is tested on its own for symbol noise, shouting, navigation bars and web boilerplate, and
-repeats of an earlier line go too. A document is rejected when its basic counts fail (too few words,
+Every line is tested on its own for symbol noise, shouting, navigation and web boilerplate, and repeats of an
+earlier line go too. A line that ends like a sentence is hardly ever a menu or a button, so the rules for those
+only look at lines without closing punctuation. A document is rejected when its basic counts fail (too few words,
 too many repeated word triples) or when the lines removed held too much of its text. All of it is
 column expressions over one row per document: nothing is shuffled, whatever the sources' sizes.
 """
@@ -39,6 +40,20 @@ BOILERPLATE = [
     "subscribe to our newsletter",
     "terms of use",
 ]
+#: Words and phrases of menus, buttons and notices, which mark a short line without closing punctuation: English,
+#: German, French and Spanish.
+LABELS = [
+    "about us", "add to cart", "contact", "cookies?", "copyright", "facebook", "homepage", "log ?in", "log ?out", "menu",
+    "more info", "newsletter", "next page", "privacy", "read more", "register", "search", "see also", "share", "sign up",
+    "sitemap", "subscribe", "twitter",
+    "abonnieren", "anmelden", "datenschutz", "impressum", "in den warenkorb", "kontakt", "mehr erfahren", "startseite",
+    "suche", "teilen", "weiterlesen",
+    "accueil", "connexion", "en savoir plus", "lire la suite", "mentions légales", "partager", "plan du site",
+    "recherche", "s'abonner", "s'inscrire",
+    "aviso legal", "buscar", "compartir", "iniciar sesión", "inicio", "leer más", "regístrate", "suscríbete",
+]
+#: Most words of a line that such a label marks, and of an item between the separators of a menu.
+LABEL_WORDS, ITEM_WORDS = 6, 4
 
 
 def has_word(line: Column) -> Column:
@@ -46,8 +61,22 @@ def has_word(line: Column) -> Column:
     return F.trim(line, F.lit(BLANKS)) != ""
 
 
+def is_navigation(line: Column, words: Column) -> Column:
+    """Whether a line is a menu, a path of links, or the label of a button or notice.
+
+    That is a line without closing punctuation that has short items between separators, or consists of
+    capitalised words only, four at least, or is short and holds a known label.
+    """
+    separators = F.regexp_count(line, F.lit(r"[»›·•|]|(?<=\s)[>/](?=\s)"))
+    menu = (separators > 0) & (words <= (ITEM_WORDS + 1) * (separators + 1))
+    names = line.rlike(r"^\s*(?:[^\p{L}\s]*\p{Lu}\S*\s*){4,}$")
+    label = (words <= LABEL_WORDS) & line.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(LABELS)})(?![\p{{L}}\p{{N}}])")
+    finished = line.rlike(r"[.!?…:;,][\p{Pe}\p{Pf}\"'*]*\s*$")
+    return F.when(finished, F.lit(False)).otherwise(menu | names | label)
+
+
 def line_passes(line: Column) -> Column:
-    """Whether one line reads like prose: few noisy words, no navigation bar, not mostly site furniture."""
+    """Whether one line reads like prose: few noisy words, no navigation, not mostly site furniture."""
     words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     noisy = F.regexp_count(line, F.lit(r"(?:[#*$%&|<>]|!!)[^\x20\x09-\x0D]*"))
     prose = ~line.rlike(r"[#*$%&|<>]|!!") | (noisy <= words * MAX_NOISY_WORDS)
@@ -55,7 +84,7 @@ def line_passes(line: Column) -> Column:
     phrases = F.regexp_extract_all(lower, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"), F.lit(0))
     furniture = F.regexp_count(F.array_join(phrases, " "), F.lit("[^ ]+"))
     named = reduce(Column.__or__, [F.contains(lower, F.lit(phrase)) for phrase in BOILERPLATE])
-    return prose & (~named | (furniture <= words * MAX_FURNITURE))
+    return prose & (~named | (furniture <= words * MAX_FURNITURE)) & ~is_navigation(line, words)
 
 
 def repeated_words(triples: Column) -> Column:
