@@ -172,3 +172,27 @@ def test_region_writes_split_a_hot_region(spark, tmp_path):
     write_by_region(df.where(F.col("region") == "small").withColumn("v", F.lit(-1.0)), path, "region", ["k"])
     assert read_region(spark, path, "region", "big", ["k", "v"]).count() == 6000
     assert {r["v"] for r in read_region(spark, path, "region", "small", ["v"]).collect()} == {-1.0}
+
+
+def test_slope_does_not_depend_on_tiles(spark):
+    import numpy as np
+
+    from timberline.operators.grid import Grid
+    from timberline.operators.raster import slope_degrees
+
+    grid = Grid("g", "EPSG:3310", 0.0, 0.0, 30.0, 30.0, 50, 50)
+    height = np.random.default_rng(8).normal(500, 40, (21, 23))
+    height[4, 7] = np.nan
+    rows = [(c - 5, r - 3, None if np.isnan(v) else float(v)) for (r, c), v in np.ndenumerate(height)]
+    cells = spark.createDataFrame(rows, "col int, row int, v double")
+    want = {}
+    for r, c in np.argwhere(~np.isnan(height)):
+        near = height[max(r - 1, 0) : r + 2, max(c - 1, 0) : c + 2]
+        if near.size < 9 or np.isnan(near).any():
+            want[c - 5, r - 3] = None
+        else:
+            across, down = near @ [-1, 0, 1] @ [1, 2, 1], [-1, 0, 1] @ near @ [1, 2, 1]
+            want[c - 5, r - 3] = np.degrees(np.arctan(np.hypot(across, down) / 240))
+    for tile in (3, 8, 256):
+        got = {(r["col"], r["row"]): r["slope_deg"] for r in slope_degrees(cells, "v", grid, tile).collect()}
+        assert got.keys() == want.keys() and all(got[k] == v or abs(got[k] - v) < 1e-9 for k, v in want.items())

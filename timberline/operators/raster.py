@@ -1,49 +1,60 @@
 """Grid operators on cell tables keyed by ``(col, row)``.
 
-Neighbourhood and resampling operators are written as "each cell sends its
-value to the cells that need it" followed by one aggregation on the target
-key, so they need one shuffle and no self-join; map-side partial aggregation
-merges the contributions of neighbouring cells that share a partition.
+Slopes are computed in tiles that get a copy of the cells around them, so they need one shuffle and no
+self-join.  In resampling each source cell lists the target cells that it covers, which needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timberline.functions.crs import AlbersEqualArea, forward_point, with_projected
 from timberline.operators.grid import Grid
 
-# 3x3 window positions, row above first, west to east: a b c / d e f / g h i
-WINDOW = ("a", "b", "c", "d", "e", "f", "g", "h", "i")
+#: Rows and columns of the tiles in which slopes are computed.
+SLOPE_TILE = 256
 
 
-def slope_degrees(cells: DataFrame, value: str, grid: Grid) -> DataFrame:
+def _slope_of_tile(grid: Grid, tile: int):
+    """Slopes of one tile's own cells, from its cells and those copied from the tiles around it."""
+
+    def slope(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        left, top = (k * tile - 1 for k in key)
+        v = np.full((tile + 2, tile + 2), np.nan)
+        v[cells["row"] - top, cells["col"] - left] = cells["v"]
+        # The window is a b c / d . f / g h i, from the row above, west to east.
+        a, b, c = (v[:-2, k : k + tile] for k in range(3))
+        d, _, f = (v[1:-1, k : k + tile] for k in range(3))
+        g, h, i = (v[2:, k : k + tile] for k in range(3))
+        p = ((c + 2 * f + i) - (a + 2 * d + g)) / (8 * grid.dx)
+        q = ((g + 2 * h + i) - (a + 2 * b + c)) / (8 * grid.dy)
+        row, col = np.nonzero(~np.isnan(v[1:-1, 1:-1]))
+        degrees = pd.array(np.degrees(np.arctan(np.sqrt(p * p + q * q)))[row, col], "Float64")
+        return pd.DataFrame({"col": col + left + 1, "row": row + top + 1, "slope_deg": degrees})
+
+    return slope
+
+
+def slope_degrees(cells: DataFrame, value: str, grid: Grid, tile: int = SLOPE_TILE) -> DataFrame:
     """Horn's eight-neighbour slope in degrees for every cell with a value.
 
     ``cells`` is distinct on ``(col, row)``.  The slope is null when any of
-    the eight neighbours is missing or null.
+    the eight neighbours is missing or null.  Cells are dealt to square tiles; only those on a tile's border
+    are copied, to the tiles that touch them, so little more than one row per cell is shuffled.
     """
-    src = cells.where(F.col(value).isNotNull()).select("col", "row", F.col(value).alias("__v"))
-    offsets = []
-    for k, name in enumerate(WINDOW):
-        dr, dc = k // 3 - 1, k % 3 - 1
-        # the cell at (col + dc, row + dr) of a target sits in the target's window at `name`
-        offsets.append(F.struct(F.lit(name).alias("pos"), F.lit(-dc).alias("dc"), F.lit(-dr).alias("dr")))
-    sent = src.select("__v", "col", "row", F.explode(F.array(*offsets)).alias("__o")).select(
-        (F.col("col") + F.col("__o.dc")).alias("col"),
-        (F.col("row") + F.col("__o.dr")).alias("row"),
-        F.col("__o.pos").alias("pos"),
-        "__v",
-    )
-    win = sent.groupBy("col", "row").agg(*[F.max(F.when(F.col("pos") == n, F.col("__v"))).alias(n) for n in WINDOW])
-    win = win.where(F.col("e").isNotNull())
-    a, b, c, d, f, g, h, i = (F.col(n) for n in ("a", "b", "c", "d", "f", "g", "h", "i"))
-    p = ((c + 2 * f + i) - (a + 2 * d + g)) / F.lit(8 * grid.dx)
-    q = ((g + 2 * h + i) - (a + 2 * b + c)) / F.lit(8 * grid.dy)
-    return win.select("col", "row", F.degrees(F.atan(F.sqrt(p * p + q * q))).alias("slope_deg"))
+
+    def tiles(c: str) -> Column:
+        """The tiles whose cells have a cell of this column or row as themselves or as a neighbour."""
+        return F.explode(F.array_distinct(F.array(*[F.floor((F.col(c) + k) / tile).cast("int") for k in (-1, 0, 1)])))
+
+    src = cells.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double"))).select("col", "row", F.col(value).cast("double").alias("v"))
+    dealt = src.select("*", tiles("col").alias("__across")).select("*", tiles("row").alias("__down"))
+    return dealt.groupBy("__across", "__down").applyInPandas(_slope_of_tile(grid, tile), "col int, row int, slope_deg double")
 
 
 def warp_nearest(cells: DataFrame, value: str, src: Grid, dst: Grid) -> DataFrame:
