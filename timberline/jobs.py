@@ -20,7 +20,6 @@ from timberline.functions.geometry import polygon_area
 from timberline.functions.names import db_safe_names, short_band_name
 from timberline.operators.grid import Grid
 from timberline.operators.spatial import CoverLayer, attach_cover
-from timberline.operators.table import bounded_broadcast
 from timberline.plans import batches, boundaries, clusters, forest_types, hauling, pixels, rasters, residue, stages, units
 from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
@@ -168,19 +167,7 @@ def best_treatment_per_cluster(spark: SparkSession, root: str) -> DataFrame:
 
 def residue_supply_by_hazard(spark: SparkSession, root: str) -> DataFrame:
     """Residue tons per cluster hazard class and treatment over counted pixels."""
-    inp = _inputs(spark, root)
-    counts = stages.class_counts(inp)
-    rates = residue.residue_rates_clean(inp.table("residue_rates"))
-    rates = rates.select(
-        "FCID2018", "treat_name", sum(F.coalesce(F.col(m), F.lit(0.0)) for m in forest.MEASURES).alias("per_acre")
-    )
-    j = counts.join(
-        bounded_broadcast(rates, bound_by=inp.table("residue_rates"), extra_rows=len(forest.TREATMENTS)),
-        counts["fcid"] == F.col("FCID2018"),
-    )
-    return j.groupBy("haz_code", "treat_name").agg(
-        F.sum("n").alias("pixels"), (F.sum(F.col("n") * F.col("per_acre")) * F.lit(CELL_ACRES)).alias("tons")
-    )
+    return residue.supply_by_hazard(_inputs(spark, root))
 
 
 def county_treatment_totals(spark: SparkSession, root: str) -> DataFrame:

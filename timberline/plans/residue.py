@@ -182,6 +182,20 @@ def treatment_rates(rates: DataFrame) -> DataFrame:
     return typed.groupBy("fcid", "treat_name").agg(per_acre.alias("per_acre"))
 
 
+def supply_by_hazard(inp: Inputs) -> DataFrame:
+    """Counted pixels and tons per hazard class of the cluster and treatment.
+
+    A pixel counts once for each treatment that its class has, a pixel without a class for all of them, with no tons.
+    """
+    raw = inp.table("residue_rates")
+    bare = [(forest.NODATA_CLASS, name, 0.0) for name in forest.TREATMENTS]
+    rates = treatment_rates(raw).unionByName(inp.spark.createDataFrame(bare, "fcid int, treat_name string, per_acre double"))
+    joined = class_counts(inp).join(bounded_broadcast(rates, bound_by=raw, extra_rows=len(bare)), "fcid")
+    return joined.groupBy("haz_code", "treat_name").agg(
+        F.sum("n").alias("pixels"), (F.sum(F.col("n") * F.col("per_acre")) * CELL_ACRES).alias("tons")
+    )
+
+
 def county_treatment_totals(inp: Inputs) -> DataFrame:
     """Tons per county and treatment over all cells that lie in a cluster, each cell counted once.
 
@@ -290,6 +304,12 @@ def _parsed(c: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '{_DECIMAL}') THEN TRY_CAST({t} AS DOUBLE) END AS {c}"
 
 
+_RATES_SQL = f"""
+SELECT FCID2018 AS fcid, treat_name, {" + ".join(f"COALESCE(AVG({m}), 0)" for m in MEASURES)} AS per_acre
+FROM (SELECT FCID2018, treat_name, {", ".join(_parsed(m) for m in MEASURES)} FROM residue_rates)
+GROUP BY FCID2018, treat_name
+"""
+
 RESIDUE_RATES_CLEAN_SQL = f"""
 SELECT DISTINCT CAST(FCID2018 AS INTEGER) AS FCID2018, {", ".join(_parsed(m) for m in MEASURES)}, treat_name
 FROM residue_rates
@@ -378,7 +398,6 @@ def _residue_sql() -> dict[str, str]:
     by_treatment = f"SELECT * EXCLUDE (Elevation_m) FROM ({table})"
     avg_cols = ", ".join(f"AVG({m}) AS {m}" for m in MEASURES)
     total = " + ".join(f"COALESCE({m}, 0)" for m in MEASURES)
-    per_acre = " + ".join(f"COALESCE(r.{m}, 0)" for m in MEASURES)
     acres = 900.0 / forest.SQUARE_METRES_PER_ACRE
     return {
         "means": means,
@@ -406,9 +425,9 @@ def _residue_sql() -> dict[str, str]:
         "supply": f"""
             WITH px AS ({cells}),
             cl AS (SELECT DISTINCT cluster_no, haz_code FROM harvest_clusters),
-            rates AS ({RESIDUE_RATES_CLEAN_SQL})
-            SELECT cl.haz_code, r.treat_name, COUNT(*) AS pixels, SUM({per_acre}) * {acres!r} AS tons
-            FROM px JOIN cl ON cl.cluster_no = px.cluster_no JOIN rates AS r ON r.FCID2018 = px.fcid
+            rates AS ({_RATES_SQL} UNION ALL SELECT {forest.NODATA_CLASS}, t, 0 FROM (VALUES {_TREATMENT_VALUES}) AS v(t))
+            SELECT cl.haz_code, r.treat_name, COUNT(*) AS pixels, SUM(r.per_acre) * {acres!r} AS tons
+            FROM px JOIN cl ON cl.cluster_no = px.cluster_no JOIN rates AS r ON r.fcid = px.fcid
             GROUP BY cl.haz_code, r.treat_name
         """,
         "profile": f"""
@@ -433,12 +452,6 @@ BEST_TREATMENT_PER_CLUSTER_SQL = _RESIDUE_SQL["best"]
 RESIDUE_SUPPLY_BY_HAZARD_SQL = _RESIDUE_SQL["supply"]
 PROFILE_STAGES_SQL = _RESIDUE_SQL["profile"]
 
-_RATES_SQL = f"""
-SELECT FCID2018 AS fcid, treat_name, {" + ".join(f"COALESCE(AVG({m}), 0)" for m in MEASURES)} AS per_acre
-FROM (SELECT FCID2018, treat_name, {", ".join(_parsed(m) for m in MEASURES)} FROM residue_rates)
-GROUP BY FCID2018, treat_name
-"""
-
 COUNTY_TREATMENT_TOTALS_SQL = f"""
 WITH cells AS (SELECT DISTINCT col, row, fcid FROM ({CLUSTER_CELLS_SQL}) WHERE col IS NOT NULL),
 owner AS ({polygon_owner_sql("SELECT col, row FROM cells", "county")}),
