@@ -39,9 +39,9 @@ def corpus() -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize("frequent, length", [(8_000, 400), (5, 400), (8_000, 200), (5, 200)])
-def test_matches_window_count(spark, monkeypatch, frequent, length):
-    monkeypatch.setattr(rp, "GROUP_RUNS", frequent)
+@pytest.mark.parametrize("limit, length", [(1 << 22, 400), (2_000, 400), (1 << 22, 200), (2_000, 200)])
+def test_matches_window_count(spark, monkeypatch, limit, length):
+    monkeypatch.setattr(rp, "GROUP_BYTES", limit)
     texts = corpus()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = rp.remove_repeats(docs, length).withColumn("sha", F.sha2("kept", 256)).orderBy("doc_id").collect()
@@ -59,12 +59,20 @@ def test_long_texts_are_hashed_by_parts(monkeypatch):
     assert spread(whole) == spread(parts) and len(spread(whole)) == 9000 - 399
 
 
+def test_long_runs_of_one_character(spark):
+    """Made-up texts with 5 MB of dashes, which all share one key."""
+    texts = [chr(65 + k) + "-" * 250_000 + chr(65 + k) for k in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = rp.remove_repeats(docs).select("doc_id", "kept", "n_removed", "n_spans").collect()
+    assert sorted((r[0], bytes(r[1]).decode(), r[2], r[3]) for r in rows) == [(k, chr(65 + k) * 2, 250_000, 1) for k in range(20)]
+
+
 def test_stage_keeps_columns(spark):
     rnd = random.Random(8)
     shared = "".join(rnd.choice("abcdefgh ") for _ in range(500))
-    rows = [(1, "é" + shared + " one", 1, "k"), (2, "two " + shared, 2, "k"), (3, shared, 3, "k"), (None, None, None, None), (5, "short", 5, "k")]
+    rows = [(1, "é\uFFFD" + shared + " one", 1, "k"), (2, "two " + shared, 2, "k"), (3, shared, 3, "k"), (None, None, None, None), (5, "short", 5, "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, kept string")
     left = rp.drop_repeated_text(docs)
     assert left.columns == docs.columns
-    assert sorted((r["doc_id"] or 0, r["text"], r["n_chars"]) for r in left.collect()) == [(0, "", 0), (1, "é one", 5), (2, "two ", 4), (5, "short", 5)]
+    assert sorted((r["doc_id"] or 0, r["text"], r["n_chars"]) for r in left.collect()) == [(0, "", 0), (1, "é\uFFFD one", 6), (2, "two ", 4), (5, "short", 5)]
     assert rp.drop_repeated_text(docs.limit(0)).count() == 0

@@ -9,8 +9,8 @@ at once.
 To do this in parallel, each window of the length gets a key, the hash of half as many bytes in it, chosen by
 its content alone. Equal windows have equal keys, so the runs of windows under one key can be refined in one
 task, and keys that occur once drop out before any text is moved. Copies of whole texts are counted
-first and take part once. Keys too frequent for one task are settled by counting window digests in
-Spark, which splits by digest instead.
+first and take part once. Keys with too many bytes for one task are settled by counting in Spark: equal
+runs are repeated as a whole, and the windows of the distinct runs are compared by their digests.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from timberline.session import work_root
 LENGTH = 400
 #: Strings of the initial buckets in one of the full length; a power of two.
 PARTS = 8
-#: Runs that one key may have before its windows are counted by digest.
-GROUP_RUNS = 8_000
+#: Bytes that the runs of one key may have together before they are counted instead of refined in one task.
+GROUP_BYTES = 1 << 22
 #: Bytes of runs refined together, windows of a long text hashed together, and those of a run.
 CHUNK = 1 << 21
 PART = 1 << 20
@@ -184,6 +184,24 @@ def _digest_windows(length: int):
     return digest
 
 
+def _counted_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """(node, first, end) of the repeated strings in pieces of very frequent keys.
+
+    A piece that occurs more than once, such as the middle of a common licence, is repeated from end to end and
+    gives one row for each place. Only one copy of it and the pieces without a copy are cut into windows.
+    """
+    pieces = pieces.select("node", "start", "piece", F.unhex(F.md5("piece")).alias("content")).checkpoint()
+    distinct = pieces.groupBy("content").agg(F.count("*").alias("places"), F.min(F.struct("node", "start")).alias("at"))
+    distinct = distinct.withColumnRenamed("content", "of").checkpoint()
+    end = (F.col("start") + F.length("piece")).cast("int").alias("end")
+    places = pieces.select("content", "node", F.col("start").alias("first"), end)
+    copied = places.join(distinct.filter("places > 1"), F.col("content") == F.col("of")).select("node", "first", "end")
+    one_each = pieces.join(distinct.select("at"), F.struct("node", "start") == F.col("at"), "left_semi")
+    digests = one_each.select("node", "start", "piece").mapInPandas(_digest_windows(length), "digest long, node binary, first int").checkpoint()
+    twice = digests.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    return copied.union(digests.join(twice, "digest").select("node", "first", (F.col("first") + length).cast("int")))
+
+
 def _by_node(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select("doc_id", text.alias("text")).withColumn("node", F.unhex(F.md5("text")))
@@ -214,11 +232,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = texts.select("node", "first", F.explode(F.arrays_zip("keys", "starts", "windows", "anchors")).alias("r")).select(
         "node", "first", F.col("r.keys").alias("key"), F.col("r.anchors").alias("anchors"), run.alias("run")
     )
+    size = F.sum(F.col("run.windows").cast("long") + length)
     shared = (
         runs.groupBy("key")
-        .agg(F.count("*").alias("runs"), F.sum("anchors").alias("anchors"))
+        .agg(size.alias("bytes"), F.sum("anchors").alias("anchors"))
         .filter("anchors > 1")
-        .select("key", "runs")
+        .select("key", "bytes")
         .checkpoint()
     )
 
@@ -229,16 +248,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return found.select("node", "text", "runs").mapInPandas(_cut_pieces(length), "key long, node binary, start int, piece binary")
 
     spans = (
-        pieces(shared.filter(F.col("runs") <= GROUP_RUNS))
+        pieces(shared.filter(F.col("bytes") <= GROUP_BYTES))
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInPandas(_refine(length), "node binary, first int, end int")
     )
-    frequent = shared.filter(F.col("runs") > GROUP_RUNS)
+    frequent = shared.filter(F.col("bytes") > GROUP_BYTES)
     if not frequent.isEmpty():
-        digests = pieces(frequent).mapInPandas(_digest_windows(length), "digest long, node binary, first int").checkpoint()
-        twice = digests.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
-        spans = spans.union(digests.join(twice, "digest").select("node", "first", (F.col("first") + length).cast("int")))
+        spans = spans.union(_counted_spans(pieces(frequent), length))
     whole = texts.filter("copies > 1").select("node", F.lit(0).alias("first"), F.lit(2**31 - 1).alias("end"))
     return spans.union(whole).groupBy("node").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
@@ -258,10 +275,10 @@ def cut(data: bytes, spans: list | None, length: int = LENGTH) -> tuple[bytes, i
     return b"".join([*kept, data[at:]]), removed, count
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """(doc_id, row, kept, n_bytes, n_removed, n_spans) for every row of docs.
 
-    `row` is the whole input row and `kept` the remaining bytes. A null text counts as empty; texts under
+    `row` is the whole input row and `kept` the remaining bytes or, as text, the characters that remain whole. A null text counts as empty; texts under
     the length stay whole; repeated rows are copies, so they lose everything from the length on.
     """
     spans = repeated_spans(docs, length).withColumnRenamed("node", "of")
@@ -272,12 +289,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     joined = rows.withColumn("node", F.unhex(F.md5("text"))).join(spans, F.col("node") == F.col("of"), "left")
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, spans in batches:
             datas = [t.encode("utf-8", "replace") for t in texts]
-            cuts = [(*cut(d, s, length), len(d)) for d, s in zip(datas, spans)]
-            yield pd.DataFrame(cuts, columns=["kept", "n_removed", "n_spans", "n_bytes"])[["kept", "n_bytes", "n_removed", "n_spans"]]
+            cuts = pd.DataFrame([cut(d, s, length) for d, s in zip(datas, spans)], columns=["kept", "n_removed", "n_spans"])
+            cuts.insert(1, "n_bytes", [len(d) for d in datas])
+            if as_text:
+                cuts["kept"] = [k.decode("utf-8", "ignore") for k in cuts["kept"]]
+            yield cuts
 
     return joined.select("doc_id", "row", without("text", "spans").alias("cut")).select("doc_id", "row", "cut.*")
 
@@ -287,13 +307,10 @@ def drop_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A character cut in two by the edge of a repeated string is dropped.
     """
-    left = remove_repeats(docs, length).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-    whole = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") == 0, whole).otherwise(F.regexp_replace(F.make_valid_utf8(whole), "\uFFFD", ""))
-    chars = F.length(text)
-    values = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": text}
+    left = remove_repeats(docs, length, as_text=True).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
+    values = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        values["n_chars"] = chars.cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
     return left.select(*[values[c].alias(c) for c in docs.columns])
 
 
