@@ -62,3 +62,12 @@ def test_repetition_marks_match_word_lists():
     text = "  a b a c\n\nc d é é   x y z w v x a "
     words = text.split()
     assert qc.repetition_marks(text).tolist() == [w in words[max(0, i - 4) : i] for i, w in enumerate(words)]
+
+
+def test_labels_of_one_class():
+    """Texts score below a half if only class 0 is known, above it if only class 1 is."""
+    rows = [np.array([1, 2]), np.array([3])]
+    for label in (0, 1):
+        model = qc.fit(rows, np.full(2, float(label)))
+        assert (model.probability(np.array([model.margin(r) for r in rows])) > 0.5).all() == bool(label)
+    assert qc.fit([], np.zeros(0)).probability(np.zeros(1))[0] == 0.5

@@ -129,11 +129,11 @@ def logistic_curve(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray) -> LinearModel:
-    """A model of labels 0 and 1. Without rows of both classes every text scores 0.5 or more."""
+    """A model of labels 0 and 1. With rows of one class only, every text scores as that class; without any, 0.5."""
     y = np.where(labels > 0, 1.0, -1.0)
     if len(set(y)) < 2:
         zero = np.zeros(BUCKETS, np.float32)
-        return LinearModel(zero, zero, 0.0, 1.0, float((y > 0).any()))
+        return LinearModel(zero, zero, 0.0, 1.0, float(np.sign(y.sum())))
     kept = np.arange(len(y)) % 5 > 0 if min((y > 0).sum(), (y < 0).sum()) >= 50 else np.ones(len(y), bool)
     chosen = [r for r, k in zip(rows, kept) if k]
     ratio = log_count_ratio(chosen, y[kept])

@@ -92,11 +92,13 @@ def resolve_not_modified(captures: DataFrame, slice_seconds: int = SLICE_SECONDS
     new = F.filter(own, lambda h: F.lower(h["name"]).isin(UPDATED))
     names = F.transform(new, lambda h: F.lower(h["name"]))
     merged = F.concat(F.filter("old", lambda h: ~F.array_contains(names, F.lower(h["name"]))), new)
+    # Captures without a response look for a key that no response has, one each, so they do not meet in one task.
+    wanted = F.coalesce("response_id", F.concat(F.lit("\n"), F.coalesce("record_id", F.lit(""))))
     return (
         captures.filter("status = 304")
         .select("record_id", "url", "captured", "headers")
         .join(links, F.col("record_id") == F.col("revisit_id"), "left")
-        .join(full, "response_id", "left")
+        .join(full.withColumnRenamed("response_id", "found"), wanted == F.col("found"), "left")
         .select(
             "record_id",
             "url",
