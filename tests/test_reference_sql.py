@@ -6,7 +6,7 @@ import pytest
 
 from frames import assert_same_rows, sql_rows
 from timberline import jobs
-from timberline.plans import boundaries, clusters, forest_types, hauling, pixels, rasters, residue
+from timberline.plans import boundaries, clusters, forest_types, hauling, hotspots, pixels, rasters, residue
 
 CASES = {
     "residue_rates_clean": (jobs.residue_rates_clean, residue.RESIDUE_RATES_CLEAN_SQL),
@@ -67,6 +67,7 @@ CASES = {
     "site_class_distribution_by_county": (
         jobs.site_class_distribution_by_county, pixels.SITE_CLASS_DISTRIBUTION_BY_COUNTY_SQL
     ),
+    "biomass_hotspots": (jobs.biomass_hotspots, hotspots.BIOMASS_HOTSPOTS_SQL),
     "crop_to_extent": (jobs.crop_to_extent, rasters.CROP_TO_EXTENT_SQL),
     "nearest_cluster": (jobs.nearest_cluster, clusters.NEAREST_CLUSTER_SQL),
 }

@@ -20,7 +20,7 @@ from timberline.functions.geometry import polygon_area
 from timberline.functions.names import db_safe_names, short_band_name
 from timberline.operators.grid import Grid
 from timberline.operators.spatial import CoverLayer, attach_cover
-from timberline.plans import batches, boundaries, clusters, forest_types, hauling, pixels, rasters, residue, stages, units
+from timberline.plans import batches, boundaries, clusters, forest_types, harvest, hauling, hotspots, pixels, rasters, residue, revisions, stages, units
 from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
 from timberline.sources.tables import input_version
@@ -185,6 +185,26 @@ def residue_within_haul_distance(spark: SparkSession, root: str, radius_km: floa
     return hauling.supply_by_site(_inputs(spark, root), radius_km)
 
 
+def choose_plant_sites(spark: SparkSession, root: str, radius_km: float = hauling.RADIUS_KM) -> DataFrame:
+    """The order in which to build plants, by the residue that no earlier one reaches."""
+    return hauling.plants_in_order(_inputs(spark, root), radius_km)
+
+
+def harvest_plan_without_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """The clusters to cut under each treatment so that no cell is cut twice."""
+    return harvest.plan_without_overlap(_inputs(spark, root))
+
+
+def residue_after_map_revision(spark: SparkSession, root: str, revised: DataFrame, name: str) -> DataFrame:
+    """The written batch table brought up to date with a revised forest class map.
+
+    ``revised`` has ``col, row, fcid``; ``name`` tells this revision of the map from others.
+    """
+    table = residue_batches_resumable(spark, root)
+    folder = f"{_out(spark, 'residue_revisions', root)}/{input_version(spark, root)}/{name}"
+    return revisions.revise(_inputs(spark, root), table, revised, folder)
+
+
 def unmatched_forest_classes(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
     return residue.unmatched_forest_classes(inp.table("terrain_cells"), inp.table("residue_rates"))
@@ -276,6 +296,11 @@ def single_county_pixel_table(spark: SparkSession, root: str, county: str | None
     return _written(spark, df, "single_county_pixel_table", root, [F.col("cluster_no").desc(), "row", "col"])
 
 
+def biomass_hotspots(spark: SparkSession, root: str, reach: int = hotspots.REACH) -> DataFrame:
+    """How far the large-stem biomass around each forest pixel exceeds the regional mean."""
+    return hotspots.biomass_hotspots(_inputs(spark, root), reach)
+
+
 def uncounted_forest_cells(spark: SparkSession, root: str) -> DataFrame:
     df = pixels.uncounted_forest_cells(_inputs(spark, root))
     return _written(spark, df, "uncounted_forest_cells", root)

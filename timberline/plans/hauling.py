@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timberline.operators.distance import within_distance
+from timberline.operators.selection import choose_by_gain
 from timberline.plans.clusters import CLUSTER_CENTROIDS_SQL
 from timberline.plans.residue import SUPPLY_CURVE_SQL, cluster_supply
 from timberline.plans.stages import Inputs, cluster_centroids
@@ -35,6 +36,31 @@ def supply_by_site(inp: Inputs, radius_km: float = RADIUS_KM) -> DataFrame:
     )
 
 
+def plants_in_order(inp: Inputs, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Sites chosen one after another for each treatment, each reaching the most tons that no earlier one reaches.
+
+    Clusters reached by the same sites are added up first, so the choice works on areas instead of clusters.
+    """
+    centroids = cluster_centroids(inp).select("cluster_no", "x", "y")
+    reached = within_distance(centroids, plant_sites(centroids), radius_km * 1000, centre=("site_x", "site_y"))
+    site = F.struct(F.col("site_x").alias("x"), F.col("site_y").alias("y"))
+    areas = reached.groupBy("cluster_no").agg(F.sort_array(F.collect_list(site)).alias("places"))
+    supply = cluster_supply(inp).select("cluster_no", F.col("treat_name").alias("scope"), "tons").checkpoint()
+    offers = supply.join(areas, "cluster_no").groupBy("scope", "places").agg(F.count("*").alias("items"), F.sum("tons").alias("gain"))
+    chosen = choose_by_gain(offers)
+    order = Window.partitionBy("scope").orderBy(F.round("gain", 3).desc(), "place")
+    totals = supply.groupBy("scope").agg(F.sum("tons").alias("total"))
+    return chosen.join(totals, "scope").select(
+        F.col("scope").alias("treat_name"),
+        F.row_number().over(order).alias("site_rank"),
+        "place.x",
+        "place.y",
+        F.col("items").alias("clusters"),
+        F.col("gain").alias("added_tons"),
+        (F.sum("gain").over(order.rowsBetween(Window.unboundedPreceding, 0)) / F.col("total")).alias("covered_share"),
+    )
+
+
 SUPPLY_BY_SITE_SQL = f"""
 WITH centroids AS ({CLUSTER_CENTROIDS_SQL}), supply AS ({SUPPLY_CURVE_SQL}),
 sites AS (
