@@ -62,7 +62,7 @@ def test_nearest_neighbour_with_a_dense_spot_and_copies(spark):
     order = rng.permutation(len(pts))
     ids = np.arange(1, len(pts) + 1)[order]
     df = spark.createDataFrame([(int(i), float(x), float(y)) for i, (x, y) in zip(ids, pts)], "id long, x double, y double")
-    got = {r["id"]: (r["nearest_id"], r["d2"]) for r in nearest_neighbour(df, "id", max_tile_points=8).collect()}
+    got = {r["id"]: (r["nearest_id"], r["d2"]) for r in nearest_neighbour(df, "id", leaf_rows=8).collect()}
     d2 = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
     np.fill_diagonal(d2, np.inf)
     for a in range(len(pts)):

@@ -151,3 +151,33 @@ def ring_edges(geom: Column) -> Column:
         )
 
     return F.flatten(F.transform(F.flatten(geom), edges))
+
+
+def directed_edges(geom: Column) -> Column:
+    """All edges that are not vertical, from west to east, as ``array<struct<x1, y1, x2, y2, sign>>``.
+
+    `sign` is 1 where the polygon lies below the edge and -1 where it lies above, however its rings are directed.
+    """
+
+    def edges(ring: Column, number: Column) -> Column:
+        turn = F.signum(_ring_moments(ring)["a"]) * F.when(number == 0, 1.0).otherwise(-1.0)
+
+        def edge(e: Column) -> Column:
+            swap = e["x1"] > e["x2"]
+            pick = lambda a, b: F.when(swap, e[b]).otherwise(e[a])
+            return F.struct(
+                pick("x1", "x2").alias("x1"), pick("y1", "y2").alias("y1"), pick("x2", "x1").alias("x2"), pick("y2", "y1").alias("y2"),
+                F.when(swap, e["turn"]).otherwise(-e["turn"]).alias("sign"),
+            )
+
+        following = F.concat(F.slice(ring, 2, F.greatest(F.size(ring), F.lit(1))), F.slice(ring, 1, 1))
+        return bind(
+            turn,
+            lambda t: F.transform(
+                F.zip_with(ring, following, lambda p, q: F.struct(p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2"), t.alias("turn"))),
+                edge,
+            ),
+        )
+
+    every = F.flatten(F.flatten(F.transform(geom, lambda part: F.transform(part, edges))))
+    return F.filter(every, lambda e: (e["x1"] < e["x2"]) & ~F.isnan(e["x2"] + e["y1"] + e["y2"]) & (e["sign"] != 0))

@@ -20,7 +20,7 @@ from timberline.functions.geometry import polygon_area
 from timberline.functions.names import db_safe_names, short_band_name
 from timberline.operators.grid import Grid
 from timberline.operators.spatial import CoverLayer, attach_cover
-from timberline.plans import batches, boundaries, clusters, forest_types, harvest, hauling, hotspots, pixels, rasters, residue, revisions, stages, units
+from timberline.plans import batches, boundaries, clusters, forest_types, gaps, harvest, hauling, hotspots, pixels, rasters, residue, revisions, stages, units
 from timberline.session import dataset_key, work_root
 from timberline.sources import sinks
 from timberline.sources.tables import input_version
@@ -287,6 +287,16 @@ def delineate_harvest_units(spark: SparkSession, root: str, count: int = units.U
     return units.grouped(units.pixel_features(_inputs(spark, root)), count)
 
 
+def impute_forest_class(spark: SparkSession, root: str) -> DataFrame:
+    """The class of the most similar pixel for each forest pixel without a class."""
+    return gaps.impute_forest_class(_inputs(spark, root))
+
+
+def cluster_boundary_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Hectares that each cluster shares with every county, fire hazard zone and ownership parcel."""
+    return clusters.cluster_boundary_overlay(_inputs(spark, root))
+
+
 def single_county_pixel_table(spark: SparkSession, root: str, county: str | None = None) -> DataFrame:
     """The regional pixel table for one county with null numbers and bands set to 0, written."""
     inp = _inputs(spark, root)

@@ -1,101 +1,22 @@
-"""Exact nearest neighbour between points of one table, by tile joins.
+"""Exact nearest neighbour between points of one table.
 
 Points sharing one location are settled first: each is the nearest of the
 others at distance 0, found with two aggregations on the location.  The
 search then runs over distinct locations only, so no number of copies of a
 point can make a join emit all pairs of a group.
-
-Locations are bucketed into square tiles.  Every unresolved location looks at
-the locations of its own and the eight surrounding tiles; its best candidate
-is final once it is no farther than one tile width, because any location
-outside the 3 x 3 block is at least that far away.  Unresolved locations retry
-with tiles twice as wide, until a tile spans the whole extent and the block
-holds every location.
-
-The first tile width is cut until no tile holds more than a few dozen
-locations, so a dense spot is searched at a fine scale.  After the first
-level every pending location is farther than the previous tile width from all
-others, so only a bounded number of pending locations meet any tile: every
-level is an equi-join whose output grows linearly with the input.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# most locations one tile may hold at the first level of the search
-MAX_TILE_POINTS = 32
-
-
-def _tile(c: str, tile: float):
-    return F.floor(F.col(c) / F.lit(tile)).cast("long")
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint() if df.sparkSession.sparkContext.getCheckpointDir() else df
-
-
-def _first_tile(locs: DataFrame, n: int, span: float, max_points: int) -> float:
-    """A tile width at which no tile holds more than ``max_points`` locations."""
-    tile = max(span * math.sqrt(4.0 / n), span / 2.0**40)
-    while tile > span / 2.0**40:
-        fullest = (
-            locs.groupBy(_tile("__x", tile).alias("tx"), _tile("__y", tile).alias("ty"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.max("n"))
-            .first()[0]
-        )
-        if fullest <= max_points:
-            break
-        tile /= 4.0
-    return tile
-
-
-def _search(locs: DataFrame, stats, max_points: int) -> DataFrame:
-    """``__x, __y, __nk, __d2``: the nearest other location of each location (by id on ties)."""
-    spark = locs.sparkSession
-    empty = spark.createDataFrame([], "__x double, __y double, __nk long, __d2 double")
-    if stats["n"] < 2:
-        return empty
-    span = max(stats["x1"] - stats["x0"], stats["y1"] - stats["y0"], 1e-9)
-    tile = _first_tile(locs, stats["n"], span, max_points)
-    resolved = empty
-    pending = locs.select("__x", "__y")
-    while True:
-        last = tile >= span
-        cand = locs.select(
-            F.col("__x").alias("__cx"), F.col("__y").alias("__cy"), F.col("__k1").alias("__ck"),
-            _tile("__x", tile).alias("__tx"), _tile("__y", tile).alias("__ty"),
-        )
-        probe = pending.select(
-            "__x", "__y",
-            F.explode(F.array(*[
-                F.struct((_tile("__x", tile) + dx).alias("tx"), (_tile("__y", tile) + dy).alias("ty"))
-                for dx in (-1, 0, 1) for dy in (-1, 0, 1)
-            ])).alias("__t"),
-        ).select("__x", "__y", F.col("__t.tx").alias("__tx"), F.col("__t.ty").alias("__ty"))
-        j = probe.join(cand, ["__tx", "__ty"]).where((F.col("__x") != F.col("__cx")) | (F.col("__y") != F.col("__cy")))
-        j = j.select(
-            "__x", "__y", "__ck",
-            ((F.col("__x") - F.col("__cx")) ** 2 + (F.col("__y") - F.col("__cy")) ** 2).alias("__cd2"),
-        )
-        best = j.groupBy("__x", "__y").agg(F.min(F.struct("__cd2", "__ck")).alias("__b"))
-        best = best.select("__x", "__y", F.col("__b.__ck").alias("__nk"), F.col("__b.__cd2").alias("__d2"))
-        if last:
-            return resolved.unionByName(best)
-        done = _checkpointed(best.where(F.col("__d2") <= F.lit(tile * tile)))
-        resolved = resolved.unionByName(done)
-        pending = _checkpointed(pending.join(done.select("__x", "__y"), ["__x", "__y"], "left_anti"))
-        if pending.limit(1).count() == 0:
-            return resolved
-        tile *= 2.0
+from timberline.operators.closest import LEAF_ROWS, closest
+from timberline.session import work_root
 
 
 def nearest_neighbour(
-    points: DataFrame, key: str, x: str = "x", y: str = "y", max_tile_points: int = MAX_TILE_POINTS
+    points: DataFrame, key: str, x: str = "x", y: str = "y", leaf_rows: int = LEAF_ROWS
 ) -> DataFrame:
     """For each point, the other point with the least squared distance.
 
@@ -106,18 +27,13 @@ def nearest_neighbour(
     out_name = f"nearest_{key}"
     pts = points.select(key, F.col(x).alias("__x"), F.col(y).alias("__y"))
     valid = pts.where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
-    locs = _checkpointed(
-        valid.groupBy("__x", "__y").agg(F.min(key).cast("long").alias("__k1"), F.count(F.lit(1)).alias("__copies"))
-    )
+    work_root(points.sparkSession)
+    locs = valid.groupBy("__x", "__y").agg(F.min(key).cast("long").alias("__k1"), F.count(F.lit(1)).alias("__copies")).checkpoint()
     # at a location with copies, the smallest id's neighbour is the second smallest, everyone else's the smallest
     shared = valid.join(locs.where(F.col("__copies") > 1), ["__x", "__y"])
     second = shared.where(F.col(key) != F.col("__k1")).groupBy("__x", "__y").agg(F.min(key).cast("long").alias("__k2"))
-    stats = locs.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("__x").alias("x0"), F.max("__x").alias("x1"),
-        F.min("__y").alias("y0"), F.max("__y").alias("y1"),
-    ).first()
-    far = _search(locs, stats, max_tile_points)
+    places = locs.select("__x", "__y", F.array("__x", "__y").alias("position"), F.col("__k1").alias("__nk"))
+    far = closest(places, places, ["__x", "__y"], ["__nk"], others=True, leaf_rows=leaf_rows).withColumnRenamed("apart", "__d2")
     j = (
         valid.join(locs, ["__x", "__y"])
         .join(second, ["__x", "__y"], "left")

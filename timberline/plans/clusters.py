@@ -14,6 +14,7 @@ from timberline.plans.rasters import SLOPE_DEGREES_SQL
 from timberline.functions.geometry import polygon_area
 from timberline.operators.grid import sample_at_points
 from timberline.operators.nearest import nearest_neighbour
+from timberline.operators.overlay import shared_areas
 from timberline.operators.raster import slope_degrees
 from timberline.operators.spatial import (
     DEFAULT_BLOCK,
@@ -23,7 +24,7 @@ from timberline.operators.spatial import (
     covered_cells,
     points_in_polygons,
 )
-from timberline.operators.table import dense_ids
+from timberline.operators.table import bounded_broadcast, dense_ids
 from timberline.plans.stages import (
     Inputs,
     bands_of,
@@ -145,6 +146,18 @@ def overlap_pairs(inp: Inputs, block: int = DEFAULT_BLOCK) -> DataFrame:
     return j.groupBy("cluster_a", "cluster_b").agg(F.sum(shared).cast("long").alias("shared_cells"))
 
 
+def cluster_boundary_overlay(inp: Inputs) -> DataFrame:
+    """Hectares that each cluster shares with every boundary polygon, from one square metre, and their share of the cluster."""
+    clusters = cluster_table(inp).select(F.struct("cluster_no", polygon_area(F.col("geom")).alias("area")).alias("cluster"), "geom")
+    boundaries = inp.table("boundary_polygons")
+    shared = shared_areas(clusters, projected(boundaries.select("fid", "geom"), inp.grid), "cluster", "fid").filter("area >= 1")
+    named = bounded_broadcast(boundaries.select("fid", "layer", "name", "code"), bound_by=boundaries)
+    return shared.join(named, "fid").select(
+        "cluster.cluster_no", "fid", "layer", "name", "code",
+        (F.col("area") / 10_000).alias("shared_ha"), F.try_divide("area", "cluster.area").alias("share"),
+    )
+
+
 def elevation_stats(inp: Inputs) -> DataFrame:
     cells = cover_cells(inp.table("terrain_cells"), "fcid", "elevation_m")
     px = cluster_pixels(inp, cells)
