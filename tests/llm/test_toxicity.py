@@ -39,7 +39,8 @@ def test_gradient_matches_differences():
     net = tx.Network(np.zeros((3, 4), np.float32))
     net.start()
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
-    x = np.vstack([order.normal(size=(9, 3)), np.zeros(3)])
+    width = 3 + 2 * tx.VECTOR
+    x = np.vstack([order.normal(size=(9, width)), np.zeros(width)])
     forms, y = order.integers(0, 10, size=(6, 5)), np.array([1.0, 0, 1, 0, 1])
     forms[0] = 0
 
@@ -51,13 +52,14 @@ def test_gradient_matches_differences():
 
     found = net.gradient(x, forms, y)
     for name, grad in found.items():
-        place = tuple(order.integers(0, n) for n in grad.shape)
-        old, step = net.weights[name][place], 1e-2
-        net.weights[name][place] = old + step
+        place = (0, 4) if name == "x" else tuple(order.integers(0, n) for n in grad.shape)
+        values, step = x if name == "x" else net.weights[name], 1e-2
+        old = values[place]
+        values[place] = old + step
         high = loss()
-        net.weights[name][place] = old - step
+        values[place] = old - step
         low = loss()
-        net.weights[name][place] = old
+        values[place] = old
         assert grad[place] == pytest.approx((high - low) / 2 / step, rel=0.03, abs=2e-4), name
 
 
@@ -66,3 +68,24 @@ def test_every_word_is_in_a_window():
     forms, text = tx.Network(np.zeros((3, 1))).windows(words)
     assert text.tolist() == [0, 1, 2, 2, 2, 2, 3]
     assert set(words.form[words.begin[2] : words.begin[3]]) == set(forms[:, 2:6].ravel()) - {len(words.word)}
+
+
+def test_vectors_move_against_the_gradient():
+    net, words = tx.Network(np.zeros((3, 1 << tx.TABLE_BITS), np.float32)), tx.read_words(["grumpf oban grumpf"])
+    net.start()
+    before, change = net.inputs(words), np.zeros((2, 2 * tx.VECTOR), np.float32)
+    form = words.form[0]
+    change[form] = 1
+    net.move_vectors(words, change, 0.01)
+    after = net.inputs(words)
+    assert (after[form, 3:] < before[form, 3:]).all() and (after[1 - form] == before[1 - form]).all()
+
+
+def test_long_texts_are_learned_from_pieces(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(tx, "fit", lambda texts, y: seen.extend(texts))
+    long = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(i, long if i == 7 else "short") for i in range(9)], "doc_id long, text string")
+    tx.fit_on_labels(docs, spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, toxic int"), max_chars=1_000)
+    cut = max(seen, key=len)
+    assert 900 < len(cut) <= 1_010 and cut.startswith("w0 w1 ") and "w18" in cut[-100:]

@@ -1,13 +1,13 @@
 """Toxicity of documents: a bidirectional gated recurrent network with attention pooling.
 
-A text is read in overlapping windows of words. Each word enters the network by what its whole form and
-its character sequences tell of the toxic class in the labelled rows: the log-odds of the word and the
-strongest of its 4- and 7-byte sequences, word edges included. One recurrent pass runs forward
-and one backward, attention weighs the words of the window, and a linear layer gives the window's
-margin. A document is as toxic as its most toxic window, so every window is scored.
+A text is read in overlapping windows of words. Each word enters the network by a vector of its whole form and the
+mean vector of its 4-byte character sequences, both learned with the network, and by what its form and its sequences
+tell of the toxic class in the labelled rows: the log-odds of the word and the strongest of its 4- and 7-byte
+sequences, word edges included. One recurrent pass runs forward and one backward, attention weighs the words of the
+window, and a linear layer gives the window's margin. A document is as toxic as its most toxic window, so every window is scored.
 
 Training is numpy throughout, on a bounded sample (`max_rows`, `max_chars`): each pass scores all
-windows of the sample and learns from the strongest window of each document.
+windows of the sample and learns from the strongest window of each document. Scoring reads whole texts.
 """
 
 from __future__ import annotations
@@ -26,13 +26,21 @@ from timberline.llm.quality_classifier import labelled_sample, logistic_curve
 WINDOW = 32
 STEP = 24
 HIDDEN = 8
+#: Learned vectors of words and sequences: their length, and the bits of their table places.
+VECTOR = 6
+VECTOR_BITS = 16
+#: Learning rate of the vectors against that of the weights: a vector is seldom seen, so its steps are longer.
+VECTOR_PACE = 25
 TABLE_BITS = 18
-#: Labelled rows that the network is fitted on, at most, half of each class, and the longest text among them.
+#: Labelled rows that the network is fitted on, at most, half of each class, and the characters learned from each.
+#: Longer texts are learned from pieces spread evenly over the whole text.
 MAX_ROWS = 6_000
 MAX_CHARS = 20_000
+PIECES = 10
 #: Texts and windows handled at once.
 TEXTS = 400
 BATCH = 4096
+_NARROW = np.uint64(TABLE_BITS - VECTOR_BITS)
 
 #: Letters in lower case; bytes of other alphabets stay, all other bytes part words.
 _FOLD = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -98,24 +106,53 @@ class Network:
 
     evidence: np.ndarray
     weights: dict[str, np.ndarray] = field(default_factory=dict)
+    vectors: np.ndarray | None = None  # of words and of 4-byte sequences
+    moved: np.ndarray | None = None  # how much each of them has moved, which slows its next steps
     slope: float = 1.0
     shift: float = 0.0
 
     def start(self, seed: int = 5) -> None:
         order = np.random.default_rng(seed)
-        shapes = {"in": (3, 3 * HIDDEN), "rec": (HIDDEN, 3 * HIDDEN), "bias": (3 * HIDDEN,)}
+        shapes = {"in": (3 + 2 * VECTOR, 3 * HIDDEN), "rec": (HIDDEN, 3 * HIDDEN), "bias": (3 * HIDDEN,)}
         for way in ("f", "b"):
             for name, shape in shapes.items():
                 self.weights[f"{name}_{way}"] = (order.normal(size=shape) * (0 if name == "bias" else 0.5)).astype(np.float32)
         self.weights["attend"] = (order.normal(size=2 * HIDDEN) * 0.3).astype(np.float32)
         self.weights["out"] = (order.normal(size=2 * HIDDEN) * 0.3).astype(np.float32)
         self.weights["out_bias"] = np.zeros(1, np.float32)
+        self.vectors = (order.normal(size=(2, 1 << VECTOR_BITS, VECTOR)) * 0.1).astype(np.float32)
+        self.moved = np.full((2, 1 << VECTOR_BITS, 1), 1e-8, np.float32)
 
     def inputs(self, words: Words) -> np.ndarray:
-        """Three numbers for each form, and a last row of zeros for places beyond a short text."""
+        """Three log-odds and two learned vectors for each form, and a last row of zeros for places beyond a short text."""
         columns = [self.evidence[0][words.word]]
         columns += [np.maximum.reduceat(self.evidence[k][g], first) if len(first) else np.zeros(0) for k, (g, first) in enumerate(words.grams, 1)]
-        return np.vstack([np.column_stack(columns), np.zeros(3)]).astype(np.float32)
+        known = np.column_stack([np.column_stack(columns), *self.learned(words)])
+        return np.vstack([known, np.zeros(known.shape[1])]).astype(np.float32)
+
+    def learned(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The vector of each whole form, and the mean vector of its 4-byte sequences."""
+        grams, first = words.grams[0]
+        places, count = grams >> _NARROW, np.diff(np.append(first, len(grams)))
+        means = np.add.reduceat(self.vectors[1][places], first) / count[:, None] if len(first) else np.zeros((0, VECTOR))
+        return self.vectors[0][words.word >> _NARROW], means
+
+    def move_vectors(self, words: Words, change: np.ndarray, rate: float) -> None:
+        """One step of the vectors of all forms, against the gradient of their inputs."""
+        seen = np.flatnonzero(change.any(axis=1))
+        grams, first = words.grams[0]
+        count = np.diff(np.append(first, len(grams)))
+        own = np.repeat(np.arange(len(first)), count)
+        some = np.isin(own, seen)
+        for k, (places, steps) in enumerate([
+            (words.word[seen], change[seen, :VECTOR]),
+            (grams[some], change[own[some], VECTOR:] / count[own[some], None]),
+        ]):
+            at, to = np.unique(places >> _NARROW, return_inverse=True)
+            total = np.zeros((len(at), VECTOR), np.float32)
+            np.add.at(total, to, steps)
+            self.moved[k][at] += np.square(total).mean(axis=1, keepdims=True)
+            self.vectors[k][at] -= rate * total / np.sqrt(self.moved[k][at])
 
     def recur(self, way: str, gates: np.ndarray, forms: np.ndarray, keep: list | None = None) -> np.ndarray:
         """States after each word, for forms of shape (words, windows)."""
@@ -170,7 +207,7 @@ class Network:
         return np.concatenate(out) if out else np.zeros(0)
 
     def gradient(self, x: np.ndarray, forms: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean logistic loss over windows with labels y."""
+        """Gradients of the mean logistic loss over windows with labels y, by weight; `x` is that of the inputs."""
         w, kept, states = self.weights, {"f": [], "b": []}, []
         for way in "fb":
             gates = x @ w[f"in_{way}"] + w[f"bias_{way}"]
@@ -182,6 +219,7 @@ class Network:
         from_pool = error[:, None] * w["out"]
         lean = attention * np.einsum("twh,wh->tw", states - pooled, from_pool)
         grad["attend"] = np.einsum("tw,twh->h", lean, states)
+        grad["x"] = np.zeros_like(x)
         from_states = attention[:, :, None] * from_pool + lean[:, :, None] * w["attend"]
         for way, part in (("f", slice(0, HIDDEN)), ("b", slice(HIDDEN, None))):
             rec, back = w[f"rec_{way}"], 0
@@ -193,6 +231,7 @@ class Network:
                 inner, outer = np.concatenate([dz, dr, dn * r], axis=1), np.concatenate([dz, dr, dn], axis=1)
                 total["rec"] += h.T @ inner
                 total["in"] += x[forms[t]].T @ outer
+                np.add.at(grad["x"], forms[t], outer @ w[f"in_{way}"].T)
                 total["bias"] += outer.sum(axis=0)
                 back = dh * z + inner @ rec.T
             grad |= {f"{name}_{way}": value for name, value in total.items()}
@@ -218,13 +257,13 @@ def fit(texts: list[str], y: np.ndarray, passes: int = 12, seed: int = 5) -> Net
             chosen = [i for i in range(first, min(first + TEXTS, len(own))) if half[i] == side]
             if chosen:
                 words = read_words([own[i] for i in chosen])
-                x = Network(other[0] if side else other[1]).inputs(words)
-                parts.append((words, x, *net.windows(words), labels[chosen]))
+                parts.append((words, other[0] if side else other[1], *net.windows(words), labels[chosen]))
     order, moments, step = np.random.default_rng(seed), {}, 0
     for number in range(passes):
         rate = 0.02 if number < passes * 2 / 3 else 0.005
         for k in order.permutation(len(parts)):
-            _, x, forms, text, label = parts[k]
+            words, evidence, forms, text, label = parts[k]
+            x = Network(evidence, vectors=net.vectors).inputs(words)
             heads = np.searchsorted(text, np.arange(len(label)))
             gates = {way: x @ net.weights[f"in_{way}"] + net.weights[f"bias_{way}"] for way in "fb"}
             margin = np.concatenate(
@@ -237,7 +276,10 @@ def fit(texts: list[str], y: np.ndarray, passes: int = 12, seed: int = 5) -> Net
             top = ranked[heads]
             for _ in range(4):
                 step += 1
-                for name, g in net.gradient(x, forms[:, top], label.astype(np.float32)).items():
+                grad = net.gradient(x, forms[:, top], label.astype(np.float32))
+                net.move_vectors(words, grad.pop("x")[:-1, 3:], VECTOR_PACE * rate)
+                x[:-1, 3:] = np.column_stack(net.learned(words))
+                for name, g in grad.items():
                     m, v = moments.get(name, (0, 0))
                     m, v = moments[name] = (0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g)
                     net.weights[name] -= (rate * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
@@ -248,7 +290,10 @@ def fit(texts: list[str], y: np.ndarray, passes: int = 12, seed: int = 5) -> Net
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_chars: int = MAX_CHARS) -> Network | None:
     """Fits the network on a bounded sample of the labelled documents."""
-    rows = labelled_sample(docs.filter(F.length("text") <= max_chars), labels, "toxic", max_rows).collect()
+    rows = labelled_sample(docs, labels, "toxic", max_rows)
+    start = lambda k: (F.length("text") * k / PIECES).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda k: F.substring("text", start(k), F.lit(max_chars // PIECES)))
+    rows = rows.withColumn("text", F.when(F.length("text") > max_chars, F.concat_ws(" ", pieces)).otherwise(F.col("text"))).collect()
     rows.sort(key=lambda r: (str(r["_id"])[::-1], r["text"] or ""))
     return fit([r["text"] for r in rows], np.array([r["_label"] for r in rows], int))
 
