@@ -73,10 +73,8 @@ def test_every_word_is_in_a_window():
 def test_vectors_move_against_the_gradient():
     net, words = tx.Network(np.zeros((3, 1 << tx.TABLE_BITS), np.float32)), tx.read_words(["grumpf oban grumpf"])
     net.start()
-    before, change = net.inputs(words), np.zeros((2, 2 * tx.VECTOR), np.float32)
-    form = words.form[0]
-    change[form] = 1
-    net.move_vectors(words, change, 0.01)
+    before, form = net.inputs(words), words.form[0]
+    net.move_vectors(words, np.array([form]), np.ones((1, 2 * tx.VECTOR), np.float32), 0.01)
     after = net.inputs(words)
     assert (after[form, 3:] < before[form, 3:]).all() and (after[1 - form] == before[1 - form]).all()
 

@@ -75,6 +75,14 @@ def read_words(texts: list[str | None]) -> Words:
     return Words(form, begin, known >> shift, grams)
 
 
+def sequences(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vector places of the 4-byte sequences of chosen forms, where each form's begin, and how many it has."""
+    grams, first = words.grams[0]
+    count = np.diff(np.append(first, len(grams)))[chosen]
+    begin = np.cumsum(count) - count
+    return grams[np.repeat(first[chosen] - begin, count) + np.arange(count.sum())] >> _NARROW, begin, count
+
+
 def log_odds(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Log-odds of the toxic class as far as they are certain: two standard errors nearer to 0.
 
@@ -130,25 +138,19 @@ class Network:
         known = np.column_stack([np.column_stack(columns), *self.learned(words)])
         return np.vstack([known, np.zeros(known.shape[1])]).astype(np.float32)
 
-    def learned(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The vector of each whole form, and the mean vector of its 4-byte sequences."""
-        grams, first = words.grams[0]
-        places, count = grams >> _NARROW, np.diff(np.append(first, len(grams)))
-        means = np.add.reduceat(self.vectors[1][places], first) / count[:, None] if len(first) else np.zeros((0, VECTOR))
-        return self.vectors[0][words.word >> _NARROW], means
-
-    def move_vectors(self, words: Words, change: np.ndarray, rate: float) -> None:
-        """One step of the vectors of all forms, against the gradient of their inputs."""
-        seen = np.flatnonzero(change.any(axis=1))
-        grams, first = words.grams[0]
-        count = np.diff(np.append(first, len(grams)))
-        own = np.repeat(np.arange(len(first)), count)
-        some = np.isin(own, seen)
-        for k, (places, steps) in enumerate([
-            (words.word[seen], change[seen, :VECTOR]),
-            (grams[some], change[own[some], VECTOR:] / count[own[some], None]),
-        ]):
-            at, to = np.unique(places >> _NARROW, return_inverse=True)
+    def learned(self, words: Words, chosen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of chosen forms, or of all, and the mean vectors of their 4-byte sequences."""
+        chosen = np.arange(len(words.word)) if chosen is None else chosen
+        places, begin, count = sequences(words, chosen)
+        means = np.add.reduceat(self.vectors[1][places], begin) / count[:, None] if len(begin) else np.zeros((0, VECTOR))
+        return self.vectors[0][words.word[chosen] >> _NARROW], means
+
+    def move_vectors(self, words: Words, chosen: np.ndarray, change: np.ndarray, rate: float) -> None:
+        """One step of the vectors of chosen forms, against the gradient of their inputs."""
+        places, _, count = sequences(words, chosen)
+        of_sequences = np.repeat(change[:, VECTOR:] / count[:, None], count, axis=0)
+        for k, (moving, steps) in enumerate([(words.word[chosen] >> _NARROW, change[:, :VECTOR]), (places, of_sequences)]):
+            at, to = np.unique(moving, return_inverse=True)
             total = np.zeros((len(at), VECTOR), np.float32)
             np.add.at(total, to, steps)
             self.moved[k][at] += np.square(total).mean(axis=1, keepdims=True)
@@ -219,7 +221,7 @@ class Network:
         from_pool = error[:, None] * w["out"]
         lean = attention * np.einsum("twh,wh->tw", states - pooled, from_pool)
         grad["attend"] = np.einsum("tw,twh->h", lean, states)
-        grad["x"] = np.zeros_like(x)
+        into = np.zeros((*forms.shape, x.shape[1]), np.result_type(x))
         from_states = attention[:, :, None] * from_pool + lean[:, :, None] * w["attend"]
         for way, part in (("f", slice(0, HIDDEN)), ("b", slice(HIDDEN, None))):
             rec, back = w[f"rec_{way}"], 0
@@ -231,10 +233,12 @@ class Network:
                 inner, outer = np.concatenate([dz, dr, dn * r], axis=1), np.concatenate([dz, dr, dn], axis=1)
                 total["rec"] += h.T @ inner
                 total["in"] += x[forms[t]].T @ outer
-                np.add.at(grad["x"], forms[t], outer @ w[f"in_{way}"].T)
+                into[t] += outer @ w[f"in_{way}"].T
                 total["bias"] += outer.sum(axis=0)
                 back = dh * z + inner @ rec.T
             grad |= {f"{name}_{way}": value for name, value in total.items()}
+        grad["x"] = np.zeros_like(x)
+        np.add.at(grad["x"], forms.ravel(), into.reshape(-1, x.shape[1]))
         return grad
 
 
@@ -274,11 +278,12 @@ def fit(texts: list[str], y: np.ndarray, passes: int = 12, seed: int = 5) -> Net
             )
             ranked = np.lexsort((-margin, text))
             top = ranked[heads]
+            read = np.setdiff1d(forms[:, top], [len(words.word)])
             for _ in range(4):
                 step += 1
                 grad = net.gradient(x, forms[:, top], label.astype(np.float32))
-                net.move_vectors(words, grad.pop("x")[:-1, 3:], VECTOR_PACE * rate)
-                x[:-1, 3:] = np.column_stack(net.learned(words))
+                net.move_vectors(words, read, grad.pop("x")[read, 3:], VECTOR_PACE * rate)
+                x[read, 3:] = np.column_stack(net.learned(words, read))
                 for name, g in grad.items():
                     m, v = moments.get(name, (0, 0))
                     m, v = moments[name] = (0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g)
