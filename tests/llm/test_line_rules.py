@@ -115,3 +115,10 @@ def test_furniture_goes_and_sentences_stay(spark):
     lines = spark.createDataFrame([(x, x in FURNITURE) for x in FURNITURE + SENTENCES], "line string, furniture boolean")
     wrong = lines.filter(line_passes(F.col("line")) == F.col("furniture"))
     assert [r["line"] for r in wrong.collect()] == []
+
+
+def test_long_lines_of_names(spark):
+    names = " ".join(f"Name{k}" for k in range(30_000))
+    lines = [names, names + " end", "A" * 100_000, "A" * 40 + "b c", "New York City", "New York City Hall", "(New) \"York\" City Hall of"]
+    got = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("n", line_passes(F.col("line")).alias("ok"))
+    assert [r["ok"] for r in got.orderBy("n").collect()] == [False, True, False, True, True, False, True]

@@ -52,6 +52,9 @@ LABELS = [
     "recherche", "s'abonner", "s'inscrire",
     "aviso legal", "buscar", "compartir", "iniciar sesión", "inicio", "leer más", "regístrate", "suscríbete",
 ]
+#: A line of capitalised words only, with four capitals at least. Every quantifier over runs of words is possessive:
+#: one that can backtrack recurses for each word, and a long line then overflows the stack.
+NAMES = r"^\s*+(?=(?:\P{Lu}*+\p{Lu}){4})(?:[^\p{L}\s]*+\p{Lu}\S*+\s*+)++$"
 #: Most words of a line that such a label marks, and of an item between the separators of a menu.
 LABEL_WORDS, ITEM_WORDS = 6, 4
 
@@ -65,11 +68,11 @@ def is_navigation(line: Column, words: Column) -> Column:
     """Whether a line is a menu, a path of links, or the label of a button or notice.
 
     That is a line without closing punctuation that has short items between separators, or consists of
-    capitalised words only, four at least, or is short and holds a known label.
+    capitalised words only, with four capitals at least, or is short and holds a known label.
     """
     separators = F.regexp_count(line, F.lit(r"[»›·•|]|(?<=\s)[>/](?=\s)"))
     menu = (separators > 0) & (words <= (ITEM_WORDS + 1) * (separators + 1))
-    names = line.rlike(r"^\s*(?:[^\p{L}\s]*\p{Lu}\S*\s*){4,}$")
+    names = line.rlike(NAMES)
     label = (words <= LABEL_WORDS) & line.rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(LABELS)})(?![\p{{L}}\p{{N}}])")
     finished = line.rlike(r"[.!?…:;,][\p{Pe}\p{Pf}\"'*]*\s*$")
     return F.when(finished, F.lit(False)).otherwise(menu | names | label)
