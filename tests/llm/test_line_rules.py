@@ -122,3 +122,11 @@ def test_long_lines_of_names(spark):
     lines = [names, names + " end", "A" * 100_000, "A" * 40 + "b c", "New York City", "New York City Hall", "(New) \"York\" City Hall of"]
     got = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("n", line_passes(F.col("line")).alias("ok"))
     assert [r["ok"] for r in got.orderBy("n").collect()] == [False, True, False, True, True, False, True]
+
+
+def test_document_of_one_long_line(spark):
+    register = " ".join(f"Name{k} {k}" for k in range(30_000))  # made up: a list of names without a line break
+    people = " ".join(f"Name{k}" for k in range(30_000))
+    docs = spark.createDataFrame([(1, register), (2, people), (3, people + " came.")], "doc_id long, text string")
+    got = {r["doc_id"]: r["quality"] for r in judge_lines(docs).collect()}
+    assert [(got[k]["n_words"], got[k]["kept"]) for k in (1, 2, 3)] == [(60_000, True), (30_000, False), (30_001, True)]
