@@ -211,3 +211,20 @@ def test_cover_runs_match_brute_force_on_random_shapes(spark):
         assert not ((got ^ want) - near)
 
     check()
+
+
+def test_highest_runs_settle_overlaps_before_cells(spark):
+    """Made-up runs: many copies of one stretch, random overlaps, and a gap, over three column blocks."""
+    from timberline.operators.spatial import highest_runs
+
+    rng = np.random.default_rng(4)
+    rows = [(k, 0, 10, 700) for k in range(2000)]
+    rows += [(k, 1, int(lo), int(lo + n)) for k, (lo, n) in enumerate(zip(rng.integers(0, 500, 60), rng.integers(0, 90, 60)))]
+    runs = spark.createDataFrame(rows, "fid long, row int, col_lo int, col_hi int")
+    got = [(r["row"], r["col_lo"], r["col_hi"], r["fid"]) for r in highest_runs(runs, "fid", 3).collect()]
+    assert sorted(g for g in got if g[0] == 0) == [(0, 10, 255, 1999), (0, 256, 511, 1999), (0, 512, 700, 1999)]
+    want = {}
+    for fid, row, lo, hi in rows:
+        want.update({(row, c): max(fid, want.get((row, c), -1)) for c in range(lo, hi + 1)})
+    cells = [((row, c), fid) for row, lo, hi, fid in got for c in range(lo, hi + 1)]
+    assert len(cells) == len(want) and dict(cells) == want

@@ -15,12 +15,14 @@ from timberline.functions.geometry_sql import (
     vertices_sql,
 )
 from timberline.functions.projection_sql import albers_inverse_sql
-from timberline.operators.spatial import CoverLayer, attach_cover, rasterize
+from timberline.operators.grid import Grid
+from timberline.operators.spatial import CoverLayer, attach_cover, highest_runs, rasterize
 from timberline.plans.forest_types import MOSAIC_LABELS_SQL
 from timberline.plans.stages import Inputs, boundary_runs, cover_cells, projected
 
 LAYERS = ("county", "fire_hazard", "ownership")
 CELL_HECTARES = 0.09
+CELLS_PER_TASK = 1_000_000
 
 
 def layer_value(layer: str):
@@ -28,14 +30,18 @@ def layer_value(layer: str):
     return F.col("code").cast("string") if layer == "fire_hazard" else F.col("name")
 
 
+def tasks_for(grid: Grid) -> int:
+    """Tasks that share out the cells of a whole grid."""
+    return 1 + grid.ncol * grid.nrow // CELLS_PER_TASK
+
+
 def rasterize_boundaries(inp: Inputs) -> DataFrame:
     """Every grid cell covered by each layer, with the highest covering fid and its value."""
     out = None
     for layer in LAYERS:
-        runs = boundary_runs(inp, layer).withColumn("value", layer_value(layer))
-        cells = rasterize(runs.select("fid", "value", "row", "col_lo", "col_hi"), ["fid", "value"])
-        best = cells.groupBy("col", "row").agg(F.max_by(F.struct("fid", "value"), "fid").alias("__w"))
-        best = best.select(F.lit(layer).alias("layer"), "col", "row", "__w.fid", "__w.value")
+        runs = boundary_runs(inp, layer).withColumn("top", F.struct("fid", layer_value(layer).alias("value")))
+        best = rasterize(highest_runs(runs, "top", tasks_for(inp.grid)), ["top"])
+        best = best.select(F.lit(layer).alias("layer"), "col", "row", "top.fid", "top.value")
         out = best if out is None else out.unionByName(best)
     return out
 
