@@ -106,3 +106,21 @@ def test_imputed_classes_of_a_dataset(spark, odd):
     assert len(got) == cells["fcid"].isna().sum() and got["fcid"].notna().all()
     donors = got.merge(cells, left_on=["donor_col", "donor_row"], right_on=["col", "row"], suffixes=("", "_there"))
     assert (donors["fcid"] == donors["fcid_there"]).all() and len(donors) == len(got)
+
+
+def test_county_areas_count_no_cell_twice(spark, small, monkeypatch):
+    """Counties are counted by runs: no step lists their cells."""
+    from timberline.operators import spatial
+    from timberline.plans import boundaries, stages
+
+    inp = stages.Inputs(spark, small)
+    cells = boundaries.rasterize_boundaries(inp).where("layer = 'county'").groupBy("fid").count()
+    want = {r["fid"]: r["count"] for r in cells.collect()}
+
+    def listed(*_):
+        raise AssertionError("cells were listed")
+
+    monkeypatch.setattr(spatial, "rasterize", listed)
+    monkeypatch.setattr(boundaries, "rasterize", listed)
+    got = {r["fid"]: r["cells"] for r in boundaries.county_area_check(inp).collect()}
+    assert {k: n for k, n in got.items() if n} == want

@@ -50,10 +50,8 @@ def county_area_check(inp: Inputs) -> DataFrame:
     """Polygon area versus the area of grid cells assigned to each county."""
     counties = projected(inp.table("boundary_polygons").where(F.col("layer") == "county"), inp.grid)
     area = counties.select("fid", "name", (polygon_area(F.col("geom")) / F.lit(10000.0)).alias("polygon_ha"))
-    runs = boundary_runs(inp, "county")
-    cells = rasterize(runs.select("fid", "row", "col_lo", "col_hi"), ["fid"])
-    owner = cells.groupBy("col", "row").agg(F.max("fid").alias("fid"))
-    counts = owner.groupBy("fid").agg(F.count(F.lit(1)).alias("cells"))
+    owned = highest_runs(boundary_runs(inp, "county"), "fid", tasks_for(inp.grid))
+    counts = owned.groupBy("fid").agg(F.sum(F.col("col_hi") - F.col("col_lo") + 1).alias("cells"))
     j = area.join(counts, "fid", "left").fillna(0, ["cells"])
     return j.select("fid", "name", "polygon_ha", "cells", (F.col("cells") * F.lit(CELL_HECTARES)).alias("cell_ha"))
 
