@@ -34,7 +34,7 @@ def test_round_trip_against_the_tokenizer(spark, monkeypatch, chunk):
     monkeypatch.setattr(packing, "CHUNK", chunk)
     monkeypatch.setattr(packing, "KNOWN_WORDS", 100)
     rnd = random.Random(2)
-    text = lambda n: "".join(rnd.choice(["The ", "river ", "don't ", "x\t", "\n", "É, ", "end. ", "42 ", "<|endoftext|> ", "日本 ", "  "]) for _ in range(n))
+    text = lambda n: "".join(rnd.choice(["The ", "river ", "don't ", "x\t", "\n", "É, ", "end. ", "42 ", "so*** ", "(é);-) ", "it's!\n", "<|endoftext|> ", "日本 ", "  "]) for _ in range(n))
     rows = [(i, text(rnd.randrange(400))) for i in range(150)] + [(150, None), (151, ""), (152, "word" * 4000), (153, text(9000)), (None, "x")]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, length int").repartition(2)
     pieces = packing.pack(docs, packing.tokenizer_file()).toPandas()

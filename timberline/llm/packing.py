@@ -35,9 +35,9 @@ STRIDE = 64
 #: Tokens gathered before they are packed; what the last sequence holds is packed again with the next ones.
 CHUNK = 1 << 20
 #: Words whose ids a worker keeps between batches, at most.
-KNOWN_WORDS = 200_000
-#: A comma or full stop that ends a word after a letter or digit.
-CLOSING = re.compile(r"[.,](?=[ \n])(?<=[A-Za-z0-9À-ÖØ-öø-ÿ].)")
+KNOWN_WORDS = 400_000
+#: Punctuation that ends a word after a letter or digit; apostrophes may belong to the word.
+CLOSING = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[A-Za-z0-9À-ÖØ-öø-ÿ].)[!-&(-/:-@\[-`{-~]*(?=[ \n])")
 
 
 class WordTokenizer:
@@ -57,7 +57,7 @@ class WordTokenizer:
         self.sentence_ends = np.array(sorted(i for t, i in self.model.get_vocab().items() if ends.fullmatch(t)), np.uint32)
 
     def words(self, text: str | None) -> list[str]:
-        """The blank-separated words in lower case, with a comma or full stop after a letter as a word of its own.
+        """The blank-separated words in lower case, with the punctuation after a word as a word of its own.
 
         The tokenizer parts the same places and ignores case too, so its ids stay the same. It does not
         know the Greek final sigma that lower() writes, so texts with a capital sigma keep their case.
