@@ -52,3 +52,21 @@ def test_round_trip_against_the_tokenizer(spark, monkeypatch, chunk):
         sizes.append(group["length"].sum())
     assert max(sizes) <= 2048 and len(sizes) <= sum(sizes) / 2048 * 1.01 + 2
     assert packing.pack(docs.limit(0), packing.tokenizer_file()).count() == 0
+
+
+def test_a_waiting_worker_keeps_few_words(monkeypatch):
+    monkeypatch.setattr(packing, "LASTING_WORDS", 1000)
+    encode = packing.WordTokenizer(packing.tokenizer_file())
+    model, asked = encode.model, []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            asked.append(len(words))
+            return model.encode_batch_fast(words, **options)
+
+    encode.model = Counted()
+    text = " ".join(f"name{k}" for k in range(10_000))
+    right = model.encode(text, add_special_tokens=False).ids
+    assert encode([text])[0].tolist() == right and max(asked) <= packing.ENCODED_AT_ONCE
+    encode.forget_rare_words()
+    assert len(encode.known) == 1000 and encode([text])[0].tolist() == right

@@ -15,6 +15,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,11 @@ INSIDE_SENTENCE = 16
 STRIDE = 64
 #: Tokens gathered before they are packed; what the last sequence holds is packed again with the next ones.
 CHUNK = 1 << 20
-#: Words whose ids a worker keeps between batches, at most.
+#: Words whose ids a worker keeps between batches, at most, and between partitions.
 KNOWN_WORDS = 400_000
+LASTING_WORDS = 200_000
+#: Words encoded at once. The tokenizer's answer takes about a kilobyte a word, so a large one would swell the worker.
+ENCODED_AT_ONCE = 4096
 #: Punctuation that ends a word after a letter or digit; apostrophes may belong to the word.
 CLOSING = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[A-Za-z0-9À-ÖØ-öø-ÿ].)[!-&(-/:-@\[-`{-~]*(?=[ \n])")
 
@@ -68,14 +72,20 @@ class WordTokenizer:
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
         new = list(set().union(*split).difference(self.known))
-        found = [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update(zip(new, found))
+        for first in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[first : first + ENCODED_AT_ONCE]
+            found = self.model.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(part, found))
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
         if len(self.known) > KNOWN_WORDS:
             for word in new:
                 del self.known[word]
         return ids
 
+    def forget_rare_words(self) -> None:
+        """Keeps the words met first, which are the common ones: a worker may wait long for its next partition."""
+        self.known = dict(islice(self.known.items(), LASTING_WORDS))
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -176,6 +186,7 @@ def pack(docs: DataFrame, tokenizer: str, room: int = ROOM) -> DataFrame:
                         yield from flush(False)
                         size = sum(len(w[2]) for w in waiting)
         yield from flush(True)
+        encode.forget_rare_words()
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(packed, columns)
 
