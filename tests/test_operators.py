@@ -11,6 +11,7 @@ from timberline.operators.grid import Grid
 from timberline.operators.nearest import nearest_neighbour
 from timberline.operators.raster import disaggregate, slope_degrees, warp_nearest
 from timberline.operators.table import dense_ids
+from timberline.sources.geotiff import with_band
 
 
 def test_short_band_names():
@@ -196,3 +197,23 @@ def test_slope_does_not_depend_on_tiles(spark):
     for tile in (3, 8, 256):
         got = {(r["col"], r["row"]): r["slope_deg"] for r in slope_degrees(cells, "v", grid, tile).collect()}
         assert got.keys() == want.keys() and all(got[k] == v or abs(got[k] - v) < 1e-9 for k, v in want.items())
+
+
+def test_band_comes_from_the_file_name_alone(spark):
+    bands = {
+        "/data/a_1_2.tif/elevation_3_0.tif": "elevation",
+        "hdfs://store/x/Total_2016_10_4.tiff": "Total_2016",
+        "Fl_sit.tif": "Fl_sit",
+        "/data/_1_2.tif": "_1_2",
+        "/data/two words_7.tif": "two words_7",
+        "/data/a.tif_1_2.tif": "a.tif",
+        "/data/elevation.tif/notes.txt": "",
+        "/data/.tif": "",
+        "/data/": "",
+        "": "",
+        None: None,
+    }
+    found = with_band(spark.createDataFrame([(path,) for path in bands], "path string"))
+    assert {r["path"]: r["band"] for r in found.collect()} == bands
+    # the pattern is not searched in the folders, which every row would pay for
+    assert "regexp_extract(path#" not in found._jdf.queryExecution().optimizedPlan().toString()

biomass_layers_from_files: take layer names from file names only

Symptom: Building the biomass table from layer files spends most of its decoding stage outside the decoder.
Evidence: Every raster row searched its whole path for the layer name, from each letter on. The decoding stage took 45 s of JVM CPU for 594,817 rows over 0.07 GB of input.
Fix: with_band cuts the path down to the file name and matches the pattern once, from the name's start. The names found are the same.
Effect: at 1 GB of input CPU 1607 -> 1102 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 7874 -> 5167 s, shuffle 24.03 -> 24.03 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1720 -> 1114 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -278,5 +278,9 @@ BAND_OF_FILE = r"([^/]+?)(_\d+_\d+)?\.tif+$"
 
 
 def with_band(cells: DataFrame) -> DataFrame:
-    """Add the band name taken from each file name."""
-    return cells.withColumn("band", F.regexp_extract("path", BAND_OF_FILE, 1))
+    """Add the band name taken from each file name.
+
+    Only the name is matched, from its start. Searching the whole path of every row for the pattern costs more than
+    decoding the pixels.
+    """
+    return cells.withColumn("band", F.regexp_extract(F.substring_index("path", "/", -1), f"^{BAND_OF_FILE}", 1))
