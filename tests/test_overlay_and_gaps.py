@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from timberline import jobs
 from timberline.functions.geometry import GEOMETRY
@@ -100,6 +101,23 @@ def test_closest_matches_brute_force(spark, case):
     assert got == {i: (int(apart[i].argmin()), float(apart[i].min())) for i in range(len(rows))}
 
 
+def test_bounding_the_search_moves_positions_only(spark, monkeypatch):
+    moved, apply = [], PandasCogroupedOps.applyInPandas
+
+    def noted(self, *args):
+        moved.append(set(self._gd2._df.columns) - {"_leaf", "_task"})
+        return apply(self, *args)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", noted)
+    rows = spark.createDataFrame([(1, [0.0, 0.0]), (1, [0.0, 0.0]), (2, [9.0, 1.0])], "id int, position array<double>")
+    known = [(7, "b", [1.0, 0.0]), (5, "c", [-1.0, 0.0]), (5, "a", [0.0, 1.0]), (4, "d", [9.0, 3.0]), (3, "e", [9.0, 3.0])]
+    there = spark.createDataFrame(known, "donor int, kind string, position array<double>")
+    got = closest(rows, there, ["id"], ["donor", "kind"], leaf_rows=2).collect()
+    # of equally near rows the one smallest in the carried columns is taken; rows with the same key give one row
+    assert sorted(map(tuple, got)) == [(1, 1.0, 5, "a"), (2, 4.0, 3, "e")]
+    assert moved == [{"position"}, {"position", "donor", "kind"}]
+
+
 def test_imputed_classes_of_a_dataset(spark, odd):
     got = jobs.impute_forest_class(spark, odd).toPandas()
     cells = spark.read.parquet(f"{odd}/terrain_cells.parquet").where("elevation_m is not null").dropDuplicates(["col", "row"]).toPandas()

@@ -117,14 +117,17 @@ def closest(rows: DataFrame, known: DataFrame, keys: list[str], carry: list[str]
             yield pd.Series(found, dtype=object)
 
     def visit(visits: DataFrame, found: list[str]) -> DataFrame:
-        """The nearest known row in the leaf that each row visits; busy leaves are copied to several tasks."""
+        """The distance to the nearest known row in the leaf that each row visits, and the columns `found` of that row.
+
+        Known rows move with no other columns than these. Busy leaves are copied to several tasks.
+        """
         tasks = visits.groupBy("_leaf").agg(F.ceil(F.count(F.lit(1)) / VISITS).cast("int").alias("_tasks"))
         visits = visits.join(F.broadcast(tasks), "_leaf").withColumn("_task", F.pmod(F.xxhash64(*keys), "_tasks").cast("int")).drop("_tasks")
-        copies = known.join(F.broadcast(tasks), "_leaf").withColumn("_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))).drop("_tasks")
+        copies = known.select("_leaf", "position", *found).join(F.broadcast(tasks), "_leaf").withColumn("_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))).drop("_tasks")
         fields = [visits.schema[k] for k in [*keys, "position"]] + [T.StructField("apart", T.DoubleType())] + [known.schema[c] for c in found]
 
         def search(own: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-            there = there.sort_values(carry, ignore_index=True)
+            there = there.sort_values(found, ignore_index=True) if found else there
             matrix = lambda df: np.stack(df["position"]) if len(df) else np.zeros((0, width))
             best, apart = least(matrix(own), matrix(there), others)
             out = own[[*keys, "position"]].assign(apart=apart)
